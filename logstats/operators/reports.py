@@ -63,10 +63,16 @@ def pattern_counts(lines: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS
     fewer than three tokens and matching rows with an invalid time are skipped
     (or fail the job, per ``settings.on_malformed``).
     """
+    counts = pattern_counts_indexed(lines, settings, by, level)
+    return with_interval_labels(counts, settings).select(*by, "interval_first", "interval_last", "n")
+
+
+def pattern_counts_indexed(lines: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS,
+                           by: tuple[str, ...] = ("level",), level: str | None = None) -> DataFrame:
+    """``pattern_counts`` keyed by ``interval_index`` (null outside the grid) instead of labels."""
     recs = _readable_matches(lines, settings, level)
     k = LF.interval_index(F.col("time_ns"), settings.grid).alias("interval_index")
-    counts = recs.groupBy(*[F.col(c) for c in by], k).agg(F.count(F.lit(1)).alias("n"))
-    return with_interval_labels(counts, settings).select(*by, "interval_first", "interval_last", "n")
+    return recs.groupBy(*[F.col(c) for c in by], k).agg(F.count(F.lit(1)).alias("n"))
 
 
 def error_counts(lines: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
