@@ -7,6 +7,7 @@ from logstats.functions.lines import (
     level_occurrences,
     level_token,
     message_token,
+    record_fields,
     split_tokens,
     time_text,
 )
@@ -40,6 +41,7 @@ __all__ = [
     "matches",
     "message_token",
     "minute_label",
+    "record_fields",
     "split_tokens",
     "time_of_day_ns",
     "time_text",

@@ -20,6 +20,24 @@ def clean_line(value: Column) -> Column:
     return F.rtrim(no_cr)
 
 
+def record_fields(clean: Column) -> dict[str, Column]:
+    """``is_record``, ``time_text``, ``level`` and ``message`` of a cleaned line, without splitting it.
+
+    Equal to taking tokens 1, 3 and the last of the single-space split, but
+    computed with byte-level substring searches, which is several times
+    cheaper than building the token array of a long line.
+    """
+    first_space = F.instr(clean, " ")
+    second_space = F.call_function("locate", F.lit(" "), clean, first_space + 1)
+    has_three = (first_space > 0) & (second_space > 0)
+    return {
+        "is_record": has_three,
+        "time_text": F.substring_index(clean, " ", 1),
+        "level": F.when(has_three, F.substring_index(F.substring_index(clean, " ", 3), " ", -1)),
+        "message": F.substring_index(clean, " ", -1),
+    }
+
+
 def split_tokens(value: Column) -> Column:
     """Tokens of a raw line; an empty line gives ``['']``."""
     return F.split(clean_line(value), " ", -1)

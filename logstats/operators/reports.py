@@ -18,17 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logstats import functions as LF
-from logstats.operators.records import with_records
+from logstats.operators.records import with_fields, with_records, with_time
 from logstats.settings import DEFAULT_SETTINGS, LEVELS, ReportSettings
 
 
-def report_fields(lines: DataFrame, pattern: str) -> DataFrame:
-    """Records plus ``matched`` (message matches) and ``time_ns`` (null when the time is invalid)."""
-    recs = with_records(lines)
-    return recs.withColumns({
-        "matched": LF.matches(F.col("message"), pattern),
-        "time_ns": LF.time_of_day_ns(F.col("time_text")),
-    })
+def report_fields(lines: DataFrame, pattern: str, timed: bool = True) -> DataFrame:
+    """Record fields plus ``matched`` (the message matches) and, when ``timed``, ``time_ns``."""
+    recs = with_time(lines) if timed else with_fields(lines)
+    return recs.withColumn("matched", LF.matches(F.col("message"), pattern))
 
 
 def _guard(df: DataFrame, bad: Column, settings: ReportSettings, what: str) -> DataFrame:
@@ -40,7 +37,7 @@ def _guard(df: DataFrame, bad: Column, settings: ReportSettings, what: str) -> D
 
 def _readable_matches(lines: DataFrame, settings: ReportSettings, level: str | None) -> DataFrame:
     recs = report_fields(lines, settings.pattern)
-    recs = _guard(recs, ~LF.is_record(F.col("tokens")), settings, "fewer than three tokens")
+    recs = _guard(recs, ~F.col("is_record"), settings, "fewer than three tokens")
     recs = recs.filter(F.col("matched"))
     if level is not None:
         recs = recs.filter(F.col("level") == F.lit(level))
@@ -82,8 +79,8 @@ def error_counts(lines: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS)
 
 def record_counts(lines: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """All records with a valid time, matching or not, per level and interval."""
-    recs = with_records(lines).withColumn("time_ns", LF.time_of_day_ns(F.col("time_text")))
-    recs = recs.filter(LF.is_record(F.col("tokens")) & F.col("time_ns").isNotNull())
+    recs = with_time(lines)
+    recs = recs.filter(F.col("is_record") & F.col("time_ns").isNotNull())
     k = LF.interval_index(F.col("time_ns"), settings.grid).alias("interval_index")
     counts = recs.groupBy("level", k).agg(F.count(F.lit(1)).alias("n"))
     return with_interval_labels(counts, settings).select("level", "interval_first", "interval_last", "n")
@@ -113,8 +110,8 @@ def level_token_counts(lines: DataFrame, levels=LEVELS, by: tuple[str, ...] = ()
 def matching_known_records(lines: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS,
                            levels=LEVELS) -> DataFrame:
     """Records with a known level whose message matches, with ``match_length``; times are ignored."""
-    recs = report_fields(lines, settings.pattern)
-    recs = _guard(recs, ~LF.is_record(F.col("tokens")), settings, "fewer than three tokens")
+    recs = report_fields(lines, settings.pattern, timed=False)
+    recs = _guard(recs, ~F.col("is_record"), settings, "fewer than three tokens")
     recs = recs.filter(LF.known_level(F.col("level"), levels) & F.col("matched"))
     return recs.withColumn("match_length",
                            F.length(F.regexp_extract(F.col("message"), settings.pattern, 0)).cast("long"))
@@ -136,8 +133,8 @@ def report_summary(lines: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS
     ``max_match_length`` over matching known-level records, ``n_short`` lines
     under three tokens, and one token count column per known level.
     """
-    recs = report_fields(lines, settings.pattern)
-    is_rec = LF.is_record(F.col("tokens"))
+    recs = with_records(report_fields(lines, settings.pattern))
+    is_rec = F.col("is_record")
     hit = is_rec & F.col("matched")
     length = F.when(hit & LF.known_level(F.col("level"), levels),
                     F.length(F.regexp_extract(F.col("message"), settings.pattern, 0)))

@@ -23,7 +23,7 @@ def out_of_bounds_summary(spark: SparkSession, data_dir: str,
     recs = R.report_fields(log_lines(spark, data_dir, ["value"]), settings.pattern)
     grid = settings.grid
     outside = F.col("time_ns").isNotNull() & ~LF.in_grid(F.col("time_ns"), grid)
-    recs = recs.filter(LF.is_record(F.col("tokens")) & F.col("matched") & outside)
+    recs = recs.filter(F.col("is_record") & F.col("matched") & outside)
     start_ns = grid.start_minute * LF.NANOS_PER_MINUTE
     return recs.groupBy("level").agg(
         F.count(F.lit(1)).alias("n"),
@@ -158,7 +158,7 @@ def pattern_match_rate_by_interval(spark: SparkSession, data_dir: str,
                                    settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Share of records with a valid time whose message matches, per in-bounds interval."""
     recs = R.report_fields(log_lines(spark, data_dir, ["value"]), settings.pattern)
-    recs = recs.filter(LF.is_record(F.col("tokens")) & F.col("time_ns").isNotNull())
+    recs = recs.filter(F.col("is_record") & F.col("time_ns").isNotNull())
     k = LF.interval_index(F.col("time_ns"), settings.grid)
     counts = recs.withColumn("interval_index", k).filter(F.col("interval_index").isNotNull()) \
         .groupBy("interval_index").agg(F.count(F.lit(1)).alias("n_records"),

@@ -50,7 +50,7 @@ def matches_outside_message(spark: SparkSession, data_dir: str,
                             settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Records whose text (tokens after the level) holds a match while the message does not, per level."""
     recs = O.parse_log_records(log_lines(spark, data_dir, ["value"]))
-    recs = recs.filter(LF.is_record(F.col("tokens")))
+    recs = recs.filter(F.col("is_record"))
     text = F.array_join(F.slice(F.col("tokens"), 4, F.size("tokens") - 3), " ")
     hit = text.rlike(settings.pattern) & ~LF.matches(F.col("message"), settings.pattern)
     return recs.filter(hit).groupBy("level").agg(F.count(F.lit(1)).alias("n"))
@@ -66,8 +66,8 @@ GROUP BY level
 
 def unknown_level_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose level token is not a known level, counted by that token."""
-    recs = O.parse_log_records(log_lines(spark, data_dir, ["value"]))
-    recs = recs.filter(LF.is_record(F.col("tokens")) & ~LF.known_level(F.col("level")))
+    recs = O.with_fields(log_lines(spark, data_dir, ["value"]))
+    recs = recs.filter(F.col("is_record") & ~LF.known_level(F.col("level")))
     return recs.groupBy("level").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -82,7 +82,7 @@ def first_and_last_match_by_level(spark: SparkSession, data_dir: str,
                                   settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Earliest and latest time of day (ns) of matching records with a valid time, per level."""
     recs = R.report_fields(log_lines(spark, data_dir, ["value"]), settings.pattern)
-    recs = recs.filter(LF.is_record(F.col("tokens")) & F.col("matched") & F.col("time_ns").isNotNull())
+    recs = recs.filter(F.col("is_record") & F.col("matched") & F.col("time_ns").isNotNull())
     return recs.groupBy("level").agg(
         F.min("time_ns").alias("first_ns"), F.max("time_ns").alias("last_ns"), F.count(F.lit(1)).alias("n"))
 
@@ -100,8 +100,8 @@ def approx_distinct_messages_by_level(spark: SparkSession, data_dir: str, rsd: f
     The sketch is mergeable, so each task keeps one small register array per
     level and no message crosses the network.
     """
-    recs = O.parse_log_records(log_lines(spark, data_dir, ["value"]))
-    recs = recs.filter(LF.is_record(F.col("tokens")) & LF.known_level(F.col("level")))
+    recs = O.with_fields(log_lines(spark, data_dir, ["value"]))
+    recs = recs.filter(F.col("is_record") & LF.known_level(F.col("level")))
     return recs.groupBy("level").agg(
         F.approx_count_distinct("message", rsd).cast("double").alias("n_distinct"),
         F.count(F.lit(1)).alias("n_records"))
@@ -123,8 +123,8 @@ def approx_match_length_quantiles(spark: SparkSession, data_dir: str, accuracy:
 
 def message_frequency_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent messages per known level; ties at the edge are all kept."""
-    recs = O.parse_log_records(log_lines(spark, data_dir, ["value"]))
-    recs = recs.filter(LF.is_record(F.col("tokens")) & LF.known_level(F.col("level")))
+    recs = O.with_fields(log_lines(spark, data_dir, ["value"]))
+    recs = recs.filter(F.col("is_record") & LF.known_level(F.col("level")))
     counts = recs.groupBy("level", "message").agg(F.count(F.lit(1)).alias("n"))
     return top_k_with_ties(counts, ["level"], "n", k, bounded_groups=True) \
         .select("level", "message", "n", "rank")
@@ -149,8 +149,8 @@ def stratified_sample_by_level(spark: SparkSession, data_dir: str, fraction: flo
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError(f"fraction must be within [0, 1], got {fraction}")
-    recs = O.parse_log_records(log_lines(spark, data_dir, ["file_id", "line_no", "value"]))
-    recs = recs.filter(LF.is_record(F.col("tokens"))).select("file_id", "line_no", "level", "value")
+    recs = O.with_fields(log_lines(spark, data_dir, ["file_id", "line_no", "value"]))
+    recs = recs.filter(F.col("is_record")).select("file_id", "line_no", "level", "value")
     return recs.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 

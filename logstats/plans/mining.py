@@ -41,15 +41,15 @@ def message_template(clean_line: Column) -> Column:
 
 
 def with_templates(lines: DataFrame) -> DataFrame:
-    recs = O.parse_log_records(lines)
-    return recs.withColumn("template", message_template(LF.clean_line(F.col("value"))))
+    recs = O.with_fields(lines)
+    return recs.withColumn("template", message_template(F.col("_line")))
 
 
 def message_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per (level, template), with one example line each; level is null for lines that
     are not records (stack frames, blank lines)."""
     recs = with_templates(log_lines(spark, data_dir, ["value"]))
-    level = F.when(LF.is_record(F.col("tokens")), F.col("level"))
+    level = F.when(F.col("is_record"), F.col("level"))
     return recs.groupBy(level.alias("level"), "template").agg(
         F.count(F.lit(1)).alias("n_lines"), F.min("value").alias("example"))
 

@@ -103,7 +103,7 @@ def assign_time_interval(spark: SparkSession, data_dir: str,
                          settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Records with a valid time and their interval of the grid (null labels outside it)."""
     recs = O.parse_time_of_day(log_lines(spark, data_dir, _IDS))
-    recs = recs.filter(LF.is_record(F.col("tokens")) & F.col("time_ns").isNotNull())
+    recs = recs.filter(F.col("is_record") & F.col("time_ns").isNotNull())
     return O.assign_time_interval(recs, settings.grid) \
         .select("file_id", "line_no", "interval_index", "interval_first", "interval_last")
 
@@ -120,7 +120,7 @@ def out_of_bounds_records(spark: SparkSession, data_dir: str,
                           settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Matching records whose valid time falls outside the grid, with the grid's effective bounds."""
     recs = R.report_fields(log_lines(spark, data_dir, _IDS), settings.pattern)
-    recs = recs.filter(LF.is_record(F.col("tokens")) & F.col("matched"))
+    recs = recs.filter(F.col("is_record") & F.col("matched"))
     return O.out_of_bounds_records(recs, settings.grid) \
         .select("file_id", "line_no", "time_text", "grid_start", "grid_end")
 
@@ -134,7 +134,7 @@ FROM parsed WHERE len(tokens) >= 3 AND matched AND time_ns IS NOT NULL AND k IS
 def all_matches_in_message(spark: SparkSession, data_dir: str,
                            pattern: str = DEFAULT_SETTINGS.pattern) -> DataFrame:
     """Every non-overlapping match in each record's message, numbered from 1."""
-    recs = O.parse_log_records(log_lines(spark, data_dir, _IDS)).filter(LF.is_record(F.col("tokens")))
+    recs = O.with_fields(log_lines(spark, data_dir, _IDS)).filter(F.col("is_record"))
     return O.all_matches_in_message(recs, pattern) \
         .select("file_id", "line_no", "seq", "match_text", "match_length")
 

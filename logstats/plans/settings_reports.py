@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logstats import functions as LF
-from logstats.operators.records import parse_log_records
+from logstats.operators.records import with_time
 from logstats.settings import (
     DEFAULT_END,
     DEFAULT_INTERVAL_MINUTES,
@@ -126,8 +126,8 @@ def pattern_counts_for_settings(spark: SparkSession, lines: DataFrame, settings:
     schema = "setting_id int, level string, interval_first string, interval_last string, n bigint"
     if not blocks:
         return spark.createDataFrame([], schema)
-    recs = parse_log_records(lines).withColumn("time_ns", LF.time_of_day_ns(F.col("time_text")))
-    recs = recs.filter(LF.is_record(F.col("tokens")) & F.col("time_ns").isNotNull())
+    recs = with_time(lines)
+    recs = recs.filter(F.col("is_record") & F.col("time_ns").isNotNull())
     grids = {b["setting_id"]: Grid.parse(b["start_time"], b["end_time"], b["interval_minutes"]) for b in blocks}
     keys = [
         F.when(LF.matches(F.col("message"), b["pattern"]),

@@ -156,7 +156,7 @@ def shard_health_summary(spark: SparkSession, data_dir: str,
     with a copy count; the per-shard sums then weight by it.
     """
     recs = R.report_fields(log_lines(spark, data_dir, ["file_id", "line_no", "value"]), settings.pattern)
-    is_rec = LF.is_record(F.col("tokens"))
+    is_rec = F.col("is_record")
     flags = recs.select(
         "file_id", "line_no",
         (~is_rec).cast("long").alias("short"),
@@ -215,7 +215,7 @@ def level_transitions_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     are not records are skipped); pairs are counted over all shards.
     """
     lines = log_lines(spark, data_dir, ["file_id", "line_no", "value"])
-    recs = O.parse_log_records(lines).filter(LF.is_record(F.col("tokens"))).select("file_id", "line_no", "level")
+    recs = O.with_fields(lines).filter(F.col("is_record")).select("file_id", "line_no", "level")
     blocked = distinct_lines_in_blocks(recs)
     prev = running_max(blocked, F.struct(F.col("line_no"), F.col("level")), "prev", inclusive=False)
     pairs = prev.filter(F.col("prev").isNotNull()).select(F.col("prev.level").alias("from_level"),
@@ -242,7 +242,7 @@ def stack_trace_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = log_lines(spark, data_dir, ["file_id", "line_no", "value"])
     recs = O.parse_time_of_day(lines)
-    starts = LF.is_record(F.col("tokens")) & F.col("time_ns").isNotNull()
+    starts = F.col("is_record") & F.col("time_ns").isNotNull()
     recs = recs.select("file_id", "line_no", F.when(starts, F.col("level")).alias("start_level"),
                        starts.alias("is_start"))
     blocked = distinct_lines_in_blocks(recs)
@@ -352,8 +352,8 @@ def late_file_restatement(spark: SparkSession, data_dir: str, on_time_days: int
     plus ``on_time_days``; ``restated`` marks days whose count grew later.
     """
     lines = log_lines(spark, data_dir, ["file_id", "value"])
-    recs = R.report_fields(lines, settings.pattern)
-    recs = recs.filter(LF.is_record(F.col("tokens")) & F.col("matched") & LF.known_level(F.col("level")))
+    recs = R.report_fields(lines, settings.pattern, timed=False)
+    recs = recs.filter(F.col("is_record") & F.col("matched") & LF.known_level(F.col("level")))
     per_shard = recs.groupBy("file_id", "level").agg(F.count(F.lit(1)).alias("n"))
     files = log_files(spark, data_dir, ["file_id", "log_date", "arrived_at"]).filter(F.col("log_date").isNotNull())
     deadline = (F.unix_date("log_date").cast("long") + on_time_days) * MICROS_PER_DAY
@@ -394,7 +394,7 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str, output_path:
 
 def malformed_reason(recs: DataFrame) -> DataFrame:
     """Add ``reason``: ``short``, ``bad_time`` or null, for rows from ``report_fields``."""
-    reason = F.when(~LF.is_record(F.col("tokens")), F.lit("short")) \
+    reason = F.when(~F.col("is_record"), F.lit("short")) \
         .when(F.col("matched") & F.col("time_ns").isNull(), F.lit("bad_time"))
     return recs.withColumn("reason", reason)
 
