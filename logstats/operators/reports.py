@@ -53,23 +53,31 @@ def with_interval_labels(df: DataFrame, settings: ReportSettings, k_col: str = "
 
 
 def pattern_counts(lines: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS,
-                   by: tuple[str, ...] = ("level",), level: str | None = None) -> DataFrame:
+                   by: tuple[str, ...] = ("level",), level: str | None = None,
+                   distinct_on: tuple[str, ...] | None = None) -> DataFrame:
     """Count matching records per ``by`` columns and interval.
 
     ``by`` defaults to the level token as written (any string).  Rows with
     fewer than three tokens and matching rows with an invalid time are skipped
     (or fail the job, per ``settings.on_malformed``).
     """
-    counts = pattern_counts_indexed(lines, settings, by, level)
+    counts = pattern_counts_indexed(lines, settings, by, level, distinct_on)
     return with_interval_labels(counts, settings).select(*by, "interval_first", "interval_last", "n")
 
 
 def pattern_counts_indexed(lines: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS,
-                           by: tuple[str, ...] = ("level",), level: str | None = None) -> DataFrame:
-    """``pattern_counts`` keyed by ``interval_index`` (null outside the grid) instead of labels."""
+                           by: tuple[str, ...] = ("level",), level: str | None = None,
+                           distinct_on: tuple[str, ...] | None = None) -> DataFrame:
+    """``pattern_counts`` keyed by ``interval_index`` (null outside the grid) instead of labels.
+
+    With ``distinct_on`` (for example ``("file_id", "line_no")``), rows equal in
+    those columns count once.  Only the ids of matching records are shuffled
+    for that, never the raw lines.
+    """
     recs = _readable_matches(lines, settings, level)
     k = LF.interval_index(F.col("time_ns"), settings.grid).alias("interval_index")
-    return recs.groupBy(*[F.col(c) for c in by], k).agg(F.count(F.lit(1)).alias("n"))
+    n = F.count_distinct(*[F.col(c) for c in distinct_on]) if distinct_on else F.count(F.lit(1))
+    return recs.groupBy(*[F.col(c) for c in by], k).agg(n.cast("long").alias("n"))
 
 
 def error_counts(lines: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstats import functions as LF
 from logstats.operators import records as O
 from logstats.operators import reports as R
 from logstats.settings import DEFAULT_SETTINGS, ReportSettings

@@ -8,7 +8,6 @@ text folders is done by :mod:`logstats.plans.run_reports`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logstats.operators import reports as R
 from logstats.plans.sql_common import FIRST_LABEL_SQL, LAST_LABEL_SQL, PARSED_LINES_SQL
@@ -120,12 +119,12 @@ def pattern_counts_without_redeliveries(spark: SparkSession, data_dir: str,
                                         settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The interval match report counting each shard line once, even if its shard came twice.
 
-    Copies are removed on ``(file_id, line_no)`` before parsing; the dedup
-    shuffles only ids and the raw value, and partial aggregation keeps
-    re-delivered copies from crossing the network twice.
+    Copies of a line are identical, so they fall into the same group; each
+    group counts its distinct ``(file_id, line_no)``.  Only the ids of
+    matching records are shuffled for that, never the raw lines.
     """
-    lines = log_lines(spark, data_dir, ["file_id", "line_no", "value"]).dropDuplicates(["file_id", "line_no"])
-    return R.pattern_counts(lines, settings)
+    lines = log_lines(spark, data_dir, ["file_id", "line_no", "value"])
+    return R.pattern_counts(lines, settings, distinct_on=("file_id", "line_no"))
 
 
 PATTERN_COUNTS_WITHOUT_REDELIVERIES_SQL = PARSED_LINES_SQL.replace(

@@ -40,8 +40,7 @@ def _work(spark: SparkSession, work_dir: str | None, name: str) -> str:
     return (work_dir or fresh_path(spark, name)).rstrip("/")
 
 
-def _aggregate_stream(spark: SparkSession, result: DataFrame, work: str, schema: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+def _aggregate_stream(spark: SparkSession, result: DataFrame, work: str, schema: str) -> DataFrame:
     run_available(result.writeStream, f"{work}/checkpoint", sink=snapshot_sink(f"{work}/snapshots"))
     return read_latest_snapshot(spark, f"{work}/snapshots", schema)
 

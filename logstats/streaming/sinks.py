@@ -15,7 +15,6 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logstats.sources import fs
 from logstats.sources.tables import LOG_LINES_SCHEMA
@@ -79,7 +78,3 @@ def run_available(query_writer, checkpoint: str, sink: Callable[[DataFrame, int]
         q = w.format(fmt).start(path)
     q.awaitTermination()
     return q
-
-
-def nonnull(df: DataFrame, col: str) -> DataFrame:
-    return df.filter(F.col(col).isNotNull())
