@@ -115,9 +115,8 @@ def merge_counts(spark: SparkSession, lines: DataFrame, files: DataFrame, work_d
         shards = _next_shards(listed, done, files_per_batch)
         if shards.isEmpty():
             break
-        batch_lines = lines.select("file_id", "line_no", "value").join(shards, on="file_id", how="left_semi") \
-            .dropDuplicates(["file_id", "line_no"])
-        fresh = R.pattern_counts_indexed(batch_lines, settings)
+        batch_lines = lines.select("file_id", "line_no", "value").join(shards, on="file_id", how="left_semi")
+        fresh = R.pattern_counts_indexed(batch_lines, settings, distinct_on=("file_id", "line_no"))
         if versions:
             old = spark.read.parquet(f"{root}/{_BATCH}{versions[-1]}/counts")
             keys = (old["level"] == fresh["level"]) & old["interval_index"].eqNullSafe(fresh["interval_index"])
