@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from logstats import functions as LF
 from logstats.operators import records as O
 from logstats.operators import reports as R
-from logstats.operators.report_text import partition_sorted
-from logstats.plans.run_reports import REPORT_ORDER, report_text_lines
+from logstats.plans.run_reports import REPORT_ORDER, report_text_lines, write_report_folders
 from logstats.plans.shards import MICROS_PER_DAY, malformed_reason
 from logstats.session import fresh_path
 from logstats.settings import DEFAULT_SETTINGS, REPORT_FOLDERS, ReportSettings
 from logstats.sources.tables import log_files
-from logstats.sources.text import read_lines, write_text
+from logstats.sources.text import read_lines
 from logstats.streaming.sinks import (
     latest_snapshot_path,
     publish_snapshot,
@@ -114,12 +113,9 @@ def _reports_sink(root: str, settings: ReportSettings):
         summary = summary.persist()
         try:
             texts = report_text_lines(R.reports_from_summary(summary, settings))
-
-            def write(path: str) -> None:
-                for name in REPORT_ORDER:
-                    write_text(partition_sorted(texts[name], settings.num_output_files),
-                               f"{path}/{REPORT_FOLDERS[name]}")
-            publish_snapshot(spark, root, batch_id, write)
+            folders = {REPORT_FOLDERS[name]: texts[name] for name in REPORT_ORDER}
+            publish_snapshot(spark, root, batch_id,
+                             lambda path: write_report_folders(spark, folders, path, settings.num_output_files))
         finally:
             summary.unpersist()
     return sink
