@@ -209,10 +209,11 @@ WHERE max_before > time_ns
 
 
 def level_transitions_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often a record of one level is followed, within a shard, by a record of another level.
+    """How often a record of one level is followed, within a shard, by a record of a given level.
 
     Every record is paired with the previous record of its shard (lines that
-    are not records are skipped); pairs are counted over all shards.
+    are not records are skipped); pairs are counted over all shards, a level
+    followed by itself included, so the counts form the full transition table.
     """
     lines = log_lines(spark, data_dir, ["file_id", "line_no", "value"])
     recs = O.with_fields(lines).filter(F.col("is_record")).select("file_id", "line_no", "level")
@@ -220,15 +221,14 @@ def level_transitions_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     prev = running_max(blocked, F.struct(F.col("line_no"), F.col("level")), "prev", inclusive=False)
     pairs = prev.filter(F.col("prev").isNotNull()).select(F.col("prev.level").alias("from_level"),
                                                           F.col("level").alias("to_level"))
-    counts = pairs.groupBy("from_level", "to_level").agg(F.count(F.lit(1)).alias("n"))
-    return counts.filter(F.col("from_level") != F.col("to_level"))
+    return pairs.groupBy("from_level", "to_level").agg(F.count(F.lit(1)).alias("n"))
 
 
 LEVEL_TRANSITIONS_BY_FILE_SQL = _dedup_parsed_sql() + """
 SELECT from_level, to_level, count(*) AS n FROM (
   SELECT lag(level) OVER (PARTITION BY file_id ORDER BY line_no) AS from_level, level AS to_level
   FROM parsed WHERE len(tokens) >= 3)
-WHERE from_level IS NOT NULL AND from_level <> to_level
+WHERE from_level IS NOT NULL
 GROUP BY from_level, to_level
 """
 
