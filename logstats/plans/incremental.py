@@ -54,7 +54,7 @@ def _next_shards(files: DataFrame, done: DataFrame | None, batch_size: int) -> D
 
 
 def ingest_new_files(spark: SparkSession, lines: DataFrame, files: DataFrame, work_dir: str,
-                     files_per_batch: int = 64, max_batches: int | None = None) -> DataFrame:
+                     files_per_batch: int = 1000, max_batches: int | None = None) -> DataFrame:
     """Append lines of not yet ingested shards to ``work_dir/lines``; return the whole lines table.
 
     ``work_dir/plans/batch_id=N`` lists the shards of batch N and is committed
@@ -90,7 +90,7 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, files: DataFrame, wo
 
 
 def incremental_file_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                            files_per_batch: int = 64, max_batches: int | None = None) -> DataFrame:
+                            files_per_batch: int = 1000, max_batches: int | None = None) -> DataFrame:
     """Ingest every listed shard of ``log_lines`` in arrival order into an append-only lines table."""
     work = (work_dir or fresh_path(spark, "ingest")).rstrip("/")
     return ingest_new_files(spark, log_lines(spark, data_dir), log_files(spark, data_dir), work,
@@ -98,7 +98,7 @@ def incremental_file_ingest(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def merge_counts(spark: SparkSession, lines: DataFrame, files: DataFrame, work_dir: str,
-                 settings: ReportSettings = DEFAULT_SETTINGS, files_per_batch: int = 64,
+                 settings: ReportSettings = DEFAULT_SETTINGS, files_per_batch: int = 1000,
                  max_batches: int | None = None) -> DataFrame:
     """Merge interval match counts of newly arrived shards into ``work_dir/versions``; return the counts.
 
@@ -141,7 +141,7 @@ def merge_counts(spark: SparkSession, lines: DataFrame, files: DataFrame, work_d
 
 
 def merge_new_files_into_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                                files_per_batch: int = 64, max_batches: int | None = None,
+                                files_per_batch: int = 1000, max_batches: int | None = None,
                                 settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Keep the interval match counts of all listed shards current, merging shards as they arrive."""
     work = (work_dir or fresh_path(spark, "merged_counts")).rstrip("/")

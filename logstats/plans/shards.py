@@ -68,9 +68,14 @@ GROUP BY file_id
 
 
 def line_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full UTC timestamps of records: the shard's ``log_date`` at midnight plus the time of day."""
-    lines = distinct_lines(log_lines(spark, data_dir, ["file_id", "line_no", "value"]))
-    recs = O.parse_time_of_day(lines).filter(F.col("time_ns").isNotNull())
+    """Full UTC timestamps of records: the shard's ``log_date`` at midnight plus the time of day.
+
+    Lines are parsed first and re-delivered copies removed on the narrow
+    parsed rows, so the de-duplication never shuffles raw line text.
+    """
+    lines = log_lines(spark, data_dir, ["file_id", "line_no", "value"])
+    recs = O.parse_time_of_day(lines).filter(F.col("time_ns").isNotNull()) \
+        .select("file_id", "line_no", "time_ns", "level").dropDuplicates(["file_id", "line_no"])
     days = log_files(spark, data_dir, ["file_id", "log_date"]).filter(F.col("log_date").isNotNull())
     joined = recs.join(days, on="file_id", how="inner")
     micros = F.unix_date("log_date").cast("long") * MICROS_PER_DAY + LF.times.idiv(F.col("time_ns"), F.lit(1000))
@@ -273,14 +278,16 @@ def error_spike_hours(spark: SparkSession, data_dir: str, threshold_sd: float =
     population standard deviations.
 
     Days are all listed ``log_date`` values and cells without records count 0.
-    Lines are counted per shard and hour first; the (day, hour) frame has 24
-    rows per listed day and is built from the manifest, not from the lines.
+    Lines are counted per shard and hour first, each distinct line number once
+    (re-delivered copies are identical, so only ids of ``ERROR`` records are
+    shuffled); the (day, hour) frame has 24 rows per listed day and is built
+    from the manifest, not from the lines.
     """
-    lines = distinct_lines(log_lines(spark, data_dir, ["file_id", "line_no", "value"]))
+    lines = log_lines(spark, data_dir, ["file_id", "line_no", "value"])
     recs = O.parse_time_of_day(lines)
     recs = recs.filter((F.col("level") == "ERROR") & F.col("time_ns").isNotNull())
     hour = LF.times.idiv(F.col("time_ns"), F.lit(3_600_000_000_000)).cast("int")
-    per_shard = recs.groupBy("file_id", hour.alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    per_shard = recs.groupBy("file_id", hour.alias("hour")).agg(F.count_distinct("line_no").alias("n"))
     files = log_files(spark, data_dir, ["file_id", "log_date"]).filter(F.col("log_date").isNotNull())
     per_cell = per_shard.join(files, on="file_id").groupBy("log_date", "hour").agg(F.sum("n").alias("n"))
     cells = files.select("log_date").distinct().withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
