@@ -9,8 +9,9 @@ into blocks of ``block_rows`` consecutive line numbers:
    of its shard (one row per block, so even a huge shard is few rows);
 3. the two are combined, so each line sees the maximum over all earlier lines.
 
-Re-delivered copies are removed on (shard, block, line) so that the removal
-reuses the same hash partitioning as the windows and adds no shuffle.
+Re-delivered copies are removed on (shard, block, line) before the rows are
+grouped by block; the removal aggregates map-side first, so even a line that
+was delivered a huge number of times sends one copy per task over the network.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ DEFAULT_BLOCK_ROWS = 1 << 16
 
 def distinct_lines_in_blocks(lines: DataFrame, shard: str = "file_id", order: str = "line_no",
                              block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """One row per (shard, line), hash-partitioned by (shard, block) and tagged with ``_blk``."""
+    """One row per (shard, line), tagged with its block ``_blk``."""
     blocked = lines.withColumn("_blk", idiv(F.col(order), F.lit(block_rows)))
-    return blocked.repartition(shard, "_blk").dropDuplicates([shard, "_blk", order])
+    return blocked.dropDuplicates([shard, "_blk", order])
 
 
 def running_max(lines: DataFrame, value: Column, out: str, inclusive: bool,

@@ -28,24 +28,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-spread rows over the cluster when the scan yields fewer splits than there are cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows evenly over the cluster when the scan yields fewer splits than there are cores.
 
     A Parquet file is split by row groups, so a small table written as one
     row group is read by a single task and every CPU-heavy parse after it
-    would run on one core.  Large inputs already have many splits and are
-    left alone, so this never adds a shuffle at scale.
+    would run on one core.  Rows are dealt out by their position, not by
+    their content, so many identical lines still land on many tasks.  Large
+    inputs already have many splits and are left alone, so this never adds a
+    shuffle at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, F.col(key))
+    return df.repartition(cores, F.monotonically_increasing_id())
 
 
 def log_lines(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """The ``log_lines`` table, spread over the cluster when it comes in too few splits."""
-    return spread(read_table(spark, data_dir, "log_lines", columns or ["file_id", "line_no", "host", "value"]),
-                  "value")
+    return spread(read_table(spark, data_dir, "log_lines", columns or ["file_id", "line_no", "host", "value"]))
 
 
 def log_files(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
