@@ -34,11 +34,35 @@ def test_stream_restart_equals_batch(spark, small_dir, tmp_path):
         counts = streaming.stream_pattern_counts_by_level_interval(spark, str(arrivals), work + "-a1",
                                                                    max_files_per_trigger=1)
         dedup = streaming.stream_dedup_lines(spark, str(arrivals), work + "-dedup", max_files_per_trigger=1)
+        quarantined = streaming.stream_quarantine_malformed_lines(spark, str(arrivals), work + "-q",
+                                                                  max_files_per_trigger=1)
+        tokens = streaming.stream_level_token_counts(spark, str(arrivals), work + "-levels", max_files_per_trigger=1)
     final = streaming.stream_run_all_reports(spark, str(arrivals), work)
     assert rows_of(final) == rows_of(run_reports.run_all_reports(spark, small_dir))
     assert rows_of(counts) == rows_of(reports.pattern_counts_by_level_interval(spark, small_dir))
     assert rows_of(dedup) == rows_of(shards.distinct_lines(
         spark.read.parquet(f"{small_dir}/log_lines.parquet")))
+    assert rows_of(quarantined) == rows_of(shards.quarantine_malformed_lines(spark, small_dir))
+    assert rows_of(tokens) == rows_of(reports.level_token_counts(spark, small_dir))
+
+
+def test_event_windows_close_behind_the_watermark(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    out = streaming.stream_error_counts_by_event_window(spark, small_dir, str(tmp_path / "w"))
+    lines = shards.line_timestamps(spark, small_dir)
+    raw = spark.read.parquet(f"{small_dir}/log_lines.parquet")
+    # every delivered row counts (the stream does not remove copies), so rebuild from all rows
+    timed = raw.join(lines.select("file_id", "line_no", "ts", "level"), ["file_id", "line_no"]) \
+        .filter(F.col("level") == "ERROR")
+    horizon = timed.agg(F.max("ts")).first()[0]
+    expected = timed.groupBy(F.window("ts", "1 hour").alias("w"), "host").count() \
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "host",
+                F.col("count").alias("n"))
+    got = rows_of(out)
+    closed = rows_of(expected.filter(F.col("window_end") <= F.lit(horizon) - F.expr("INTERVAL 2 HOURS")))
+    assert closed and all(got[k] == v for k, v in closed.items())
+    assert set(got) <= set(rows_of(expected))
 
 
 def test_incremental_restarts(spark, odd_dir, scratch):
