@@ -410,3 +410,57 @@ QUARANTINE_MALFORMED_LINES_SQL = PARSED_LINES_SQL + """
 SELECT file_id, line_no, value, CASE WHEN len(tokens) < 3 THEN 'short' ELSE 'bad_time' END AS reason
 FROM parsed WHERE len(tokens) < 3 OR (matched AND time_ns IS NULL)
 """
+
+
+def pattern_counts_by_service_interval(spark: SparkSession, data_dir: str,
+                                       settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The interval match report per application: matching records per service, level and interval.
+
+    ``service`` comes from the manifest (null when the shard is unlisted or
+    its service unknown).  Counts are aggregated per shard first, so only one
+    row per shard, level and interval meets the manifest in the join.
+    """
+    lines = log_lines(spark, data_dir, ["file_id", "value"])
+    per_shard = R.pattern_counts_indexed(lines, settings, by=("file_id", "level"))
+    services = log_files(spark, data_dir, ["file_id", "service"])
+    per_service = per_shard.join(services, on="file_id", how="left") \
+        .groupBy("service", "level", "interval_index").agg(F.sum("n").cast("long").alias("n"))
+    return R.with_interval_labels(per_service, settings).select(
+        "service", "level", "interval_first", "interval_last", "n")
+
+
+PATTERN_COUNTS_BY_SERVICE_INTERVAL_SQL = PARSED_LINES_SQL + f"""
+SELECT f.service, p.level, CASE WHEN k IS NOT NULL THEN {FIRST_LABEL_SQL} END AS interval_first,
+       CASE WHEN k IS NOT NULL THEN {LAST_LABEL_SQL} END AS interval_last, count(*) AS n
+FROM parsed p LEFT JOIN log_files f ON p.file_id = f.file_id
+WHERE len(tokens) >= 3 AND matched AND time_ns IS NOT NULL
+GROUP BY f.service, p.level, k
+"""
+
+
+def error_share_by_host_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shipping host and calendar day: records, ``ERROR`` records and their share.
+
+    Each distinct (file_id, line_no) counts once; lines are counted per shard
+    before the manifest supplies the day, and copies are told apart by their
+    ids only.  Shards without a listed ``log_date`` are left out.
+    """
+    lines = log_lines(spark, data_dir, ["file_id", "line_no", "host", "value"])
+    recs = O.with_fields(lines).filter(F.col("is_record"))
+    per_line = recs.select("file_id", "line_no", "host", (F.col("level") == "ERROR").alias("is_error")) \
+        .dropDuplicates(["file_id", "line_no"])
+    per_shard = per_line.groupBy("file_id", "host").agg(
+        F.count(F.lit(1)).alias("n_records"), F.count_if("is_error").alias("n_errors"))
+    days = log_files(spark, data_dir, ["file_id", "log_date"]).filter(F.col("log_date").isNotNull())
+    per_day = per_shard.join(days, on="file_id").groupBy("host", "log_date").agg(
+        F.sum("n_records").cast("long").alias("n_records"), F.sum("n_errors").cast("long").alias("n_errors"))
+    return per_day.withColumn("error_share", F.col("n_errors") / F.col("n_records"))
+
+
+ERROR_SHARE_BY_HOST_DAY_SQL = _dedup_parsed_sql() + """
+SELECT p.host, f.log_date, count(*) AS n_records, count(*) FILTER (WHERE p.level = 'ERROR') AS n_errors,
+       count(*) FILTER (WHERE p.level = 'ERROR') / count(*) AS error_share
+FROM parsed p JOIN log_files f ON p.file_id = f.file_id
+WHERE len(tokens) >= 3 AND f.log_date IS NOT NULL
+GROUP BY p.host, f.log_date
+"""
