@@ -21,7 +21,8 @@ def get_session(app_name: str = "logstats", master: str | None = None,
     """Build (or reuse) a session with the settings the jobs are written for.
 
     AQE coalesces shuffle partitions and splits skewed ones at run time; the
-    session time zone is UTC because shard dates and arrival times are UTC.
+    session time zone is UTC because shard dates and arrival times are UTC;
+    streaming state goes to RocksDB because de-duplication keeps every key.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -30,6 +31,9 @@ def get_session(app_name: str = "logstats", master: str | None = None,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # Stream state (seen line keys, report summaries) lives in RocksDB, off the JVM heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if master:
         builder = builder.master(master)

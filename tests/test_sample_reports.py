@@ -115,3 +115,21 @@ def test_resume_replaces_partial_and_keeps_finished(spark, scratch):
     run_reports(spark, lines, other)
     assert sorted(map(tuple, read_written_reports(spark, scratch).collect())) == \
         sorted(map(tuple, read_written_reports(spark, other).collect()))
+
+
+def test_command_line_run(spark, tmp_path, scratch):
+    from logstats.plans.run_reports import main
+
+    src = tmp_path / "shards"
+    src.mkdir()
+    rows = sample_lines(spark).collect()
+    for shard in sorted({r.shard for r in rows}):
+        (src / shard).write_text("".join(r.value + "\n" for r in rows if r.shard == shard))
+    main(["--input", str(src), "--output", scratch, "--num-output-files", "2"])
+    got = sorted(r.line for r in read_written_reports(spark, scratch).collect())
+    other = scratch + "-api"
+    run_reports(spark, sample_lines(spark), other)
+    assert got == sorted(r.line for r in read_written_reports(spark, other).collect())
+    with pytest.raises(ValueError):
+        main(["--input", str(src), "--output", scratch + "-bad", "--interval-minutes", "ten"])
+    assert main(["--input", str(src), "--output", scratch, "--resume"]) is None
