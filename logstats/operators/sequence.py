@@ -5,8 +5,8 @@ one shard may hold a large share of all lines.  Instead every shard is cut
 into blocks of ``block_rows`` consecutive line numbers:
 
 1. inside each (shard, block) a window computes the running maximum;
-2. a small table of per-block maxima gets a running maximum over the blocks
-   of its shard (one row per block, so even a huge shard is few rows);
+2. the table of per-block maxima (one row per block) gets its own running
+   maximum over the blocks of its shard, by the same procedure one level up;
 3. the two are combined, so each line sees the maximum over all earlier lines.
 
 Re-delivered copies are removed on (shard, block, line) before the rows are
@@ -33,20 +33,28 @@ def distinct_lines_in_blocks(lines: DataFrame, shard: str = "file_id", order: st
 
 def running_max(lines: DataFrame, value: Column, out: str, inclusive: bool,
                 shard: str = "file_id", order: str = "line_no",
-                block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                block_rows: int = DEFAULT_BLOCK_ROWS, levels: int = 1) -> DataFrame:
     """Add ``out``: the greatest ``value`` over earlier lines of the same shard (and the line itself
     when ``inclusive``); null when there is none.  Nulls in ``value`` are ignored.
 
-    ``lines`` should come from :func:`distinct_lines_in_blocks` (it needs ``_blk``).
+    The maxima of earlier blocks come from the same procedure applied to the
+    table of block maxima, ``levels`` times over, so with the default of one
+    extra level no task ever orders more than ``block_rows`` rows of a shard
+    (up to ``block_rows ** 3`` lines per shard); at the last level a window
+    runs over the remaining blocks of each shard.
     """
-    if "_blk" not in lines.columns:
-        lines = lines.withColumn("_blk", idiv(F.col(order), F.lit(block_rows)))
+    tag = f"_rm{levels}"
+    blk, v, local, before = f"{tag}_blk", f"{tag}_v", f"{tag}_local", f"{tag}_before"
+    lines = lines.withColumn(blk, idiv(F.col(order), F.lit(block_rows)))
     frame_end = Window.currentRow if inclusive else -1
-    in_block = Window.partitionBy(shard, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)
-    local = lines.withColumn("_v", value).withColumn("_local", F.max("_v").over(in_block))
-    per_block = local.groupBy(shard, "_blk").agg(F.max("_v").alias("_bmax"))
-    earlier_blocks = Window.partitionBy(shard).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    per_block = per_block.withColumn("_before", F.max("_bmax").over(earlier_blocks)).select(shard, "_blk", "_before")
-    joined = local.join(per_block, on=[shard, "_blk"], how="left")
-    return joined.withColumn(out, F.greatest(F.col("_local"), F.col("_before"))) \
-        .drop("_v", "_local", "_before")
+    in_block = Window.partitionBy(shard, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)
+    with_local = lines.withColumn(v, value).withColumn(local, F.max(v).over(in_block))
+    per_block = with_local.groupBy(shard, blk).agg(F.max(v).alias(f"{tag}_bmax"))
+    if levels > 0:
+        per_block = running_max(per_block, F.col(f"{tag}_bmax"), before, inclusive=False, shard=shard,
+                                order=blk, block_rows=block_rows, levels=levels - 1)
+    else:
+        earlier = Window.partitionBy(shard).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+        per_block = per_block.withColumn(before, F.max(f"{tag}_bmax").over(earlier))
+    joined = with_local.join(per_block.select(shard, blk, before), on=[shard, blk], how="left")
+    return joined.withColumn(out, F.greatest(F.col(local), F.col(before))).drop(blk, v, local, before)

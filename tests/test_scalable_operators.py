@@ -52,7 +52,8 @@ def test_running_max_across_blocks(spark):
     rows += rows[:15]  # re-delivered copies
     df = spark.createDataFrame(rows, "file_id int, line_no long, v int")
     for inclusive in (False, True):
-        blocked = distinct_lines_in_blocks(df, block_rows=4)
-        got = {(r.file_id, r.line_no): r.m for r in
-               running_max(blocked, F.col("v"), "m", inclusive, block_rows=4).collect()}
-        assert got == _brute_running_max(rows, inclusive)
+        for levels in (0, 1, 2):
+            blocked = distinct_lines_in_blocks(df, block_rows=4)
+            got = {(r.file_id, r.line_no): r.m for r in
+                   running_max(blocked, F.col("v"), "m", inclusive, block_rows=4, levels=levels).collect()}
+            assert got == _brute_running_max(rows, inclusive)
