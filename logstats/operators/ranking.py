@@ -6,7 +6,10 @@ huge) group, the job first builds a histogram of scores per group (partial
 aggregation keeps it small), ranks the histogram, and keeps the rows whose
 (group, score) survives.  A group can have at most ``k`` surviving scores, so
 the surviving set has at most ``groups * k`` rows and is broadcast when the
-caller knows the number of groups is bounded.
+caller knows the number of groups is bounded.  The window that ranks the
+histogram sees one row per distinct score of a group: at most 31 match
+lengths, or for message counts at most about ``sqrt(2 * rows)`` distinct
+values, never the group's rows themselves.
 """
 
 from __future__ import annotations
