@@ -52,12 +52,16 @@ DEDUP_REDELIVERED_LINES_SQL = "SELECT DISTINCT file_id, line_no, host, value FRO
 
 
 def lines_without_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shards that sent lines but are missing from the manifest, with their row and line counts."""
+    """Shards that sent lines but are missing from the manifest, with their row and line counts.
+
+    Lines of listed shards are dropped first by an anti-join with the
+    manifest (one id per shard, which Spark broadcasts when it is small), so
+    only the few orphaned shards' ids are shuffled for the counts.
+    """
     lines = log_lines(spark, data_dir, ["file_id", "line_no"])
-    per_line = lines.groupBy("file_id", "line_no").agg(F.count(F.lit(1)).alias("copies"))
-    per_shard = per_line.groupBy("file_id").agg(F.sum("copies").alias("n_rows"),
-                                                F.count(F.lit(1)).alias("n_lines"))
-    return per_shard.join(log_files(spark, data_dir, ["file_id"]), on="file_id", how="left_anti")
+    orphans = lines.join(log_files(spark, data_dir, ["file_id"]), on="file_id", how="left_anti")
+    per_line = orphans.groupBy("file_id", "line_no").agg(F.count(F.lit(1)).alias("copies"))
+    return per_line.groupBy("file_id").agg(F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_lines"))
 
 
 LINES_WITHOUT_MANIFEST_SQL = """
