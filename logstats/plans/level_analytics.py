@@ -145,13 +145,19 @@ def stratified_sample_by_level(spark: SparkSession, data_dir: str, fraction: flo
     """A reproducible Bernoulli sample of records: each kept independently with probability ``fraction``.
 
     Every level is sampled at the same rate, so each level's share is
-    preserved in expectation; the same seed and input give the same sample.
+    preserved in expectation.  Rows are drawn straight off the scan, whose
+    order is fixed, with a per-partition seed, so the same seed and input give
+    the same sample (also when a lost task is recomputed); re-delivered
+    copies are separate rows and get separate draws.  Lines that are not
+    records are dropped after the draw, which leaves every record's chance
+    at ``fraction``.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError(f"fraction must be within [0, 1], got {fraction}")
-    recs = O.with_fields(log_lines(spark, data_dir, ["file_id", "line_no", "value"]))
-    recs = recs.filter(F.col("is_record")).select("file_id", "line_no", "level", "value")
-    return recs.sample(withReplacement=False, fraction=fraction, seed=seed)
+    lines = log_lines(spark, data_dir, ["file_id", "line_no", "value"], spread_rows=False)
+    drawn = lines.sample(withReplacement=False, fraction=fraction, seed=seed)
+    recs = O.with_fields(drawn).filter(F.col("is_record"))
+    return recs.select("file_id", "line_no", "level", "value")
 
 
 __all__ = [

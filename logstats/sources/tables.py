@@ -44,9 +44,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores, F.monotonically_increasing_id())
 
 
-def log_lines(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """The ``log_lines`` table, spread over the cluster when it comes in too few splits."""
-    return spread(read_table(spark, data_dir, "log_lines", columns or ["file_id", "line_no", "host", "value"]))
+def log_lines(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
+              spread_rows: bool = True) -> DataFrame:
+    """The ``log_lines`` table, spread over the cluster when it comes in too few splits.
+
+    Pass ``spread_rows=False`` when a step depends on the order rows are read
+    in (a seeded sample): rows fetched after a shuffle arrive in no fixed order.
+    """
+    table = read_table(spark, data_dir, "log_lines", columns or ["file_id", "line_no", "host", "value"])
+    return spread(table) if spread_rows else table
 
 
 def log_files(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
