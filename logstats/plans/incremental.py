@@ -18,6 +18,7 @@ once.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ from logstats.sources.tables import log_files, log_lines
 
 _BATCH = "batch_id="
 
+log = logging.getLogger(__name__)
+
 
 def _committed_ids(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(n[len(_BATCH):]) for n in fs.list_names(spark, root) if n.startswith(_BATCH))
@@ -77,6 +80,7 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, files: DataFrame, wo
                 break
             batch_id = (planned[-1] + 1) if planned else 0
             _commit(spark, plans, batch_id, lambda path: shards.write.parquet(path))
+            log.info("planned ingest batch %d under %s", batch_id, plans)
         shard_ids = spark.read.parquet(f"{plans}/{_BATCH}{batch_id}")
         batch = lines.select("file_id", "line_no", "value").join(shard_ids, on="file_id", how="left_semi") \
             .dropDuplicates(["file_id", "line_no"]).join(listed, on="file_id", how="inner")
@@ -132,6 +136,7 @@ def merge_counts(spark: SparkSession, lines: DataFrame, files: DataFrame, work_d
             shards.write.parquet(f"{path}/files")
             merged.write.parquet(f"{path}/counts")
         _commit(spark, root, batch_id, write)
+        log.info("merged counts version %d under %s", batch_id, root)
         done_batches += 1
     versions = _committed_ids(spark, root)
     if not versions:

@@ -147,6 +147,24 @@ def stream_run_all_reports(spark: SparkSession, data_dir: str, work_dir: str | N
     return out
 
 
+def start_report_stream(spark: SparkSession, data_dir: str, work_dir: str,
+                        settings: ReportSettings = DEFAULT_SETTINGS, processing_time: str = "1 minute",
+                        max_files_per_trigger: int | None = None):
+    """Keep the four reports current from a folder that keeps receiving ``log_lines`` files.
+
+    Starts a long-running stream with a processing-time trigger and returns
+    its ``StreamingQuery``; each micro-batch publishes a complete snapshot of
+    the four report folders under ``work_dir/snapshots``.  Stopping and
+    starting again with the same ``work_dir`` resumes where it stopped.
+    """
+    work = work_dir.rstrip("/")
+    lines = read_log_lines_stream(spark, data_dir, max_files_per_trigger).select("value")
+    summary = R.report_summary(lines, settings)
+    return summary.writeStream.outputMode("complete").option("checkpointLocation", f"{work}/checkpoint") \
+        .trigger(processingTime=processing_time) \
+        .foreachBatch(_reports_sink(f"{work}/snapshots", settings)).start()
+
+
 def stream_error_counts_by_event_window(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                                         window: str = "1 hour", delay: str = "2 hours",
                                         max_files_per_trigger: int | None = None) -> DataFrame:

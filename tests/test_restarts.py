@@ -76,3 +76,17 @@ def test_incremental_restarts(spark, odd_dir, scratch):
     assert rows_of(again) == rows_of(incremental.merge_new_files_into_counts(spark, odd_dir))
     # a finished run has nothing left to do and keeps its result
     assert rows_of(incremental.merge_new_files_into_counts(spark, odd_dir, merged_dir)) == rows_of(again)
+
+
+def test_long_running_report_stream(spark, small_dir, tmp_path):
+    from logstats.streaming.sinks import latest_snapshot_path
+
+    work = str(tmp_path / "live")
+    query = streaming.start_report_stream(spark, small_dir, work, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert latest_snapshot_path(spark, f"{work}/snapshots") is not None
+    again = streaming.stream_run_all_reports(spark, small_dir, work)
+    assert rows_of(again) == rows_of(run_reports.run_all_reports(spark, small_dir))
