@@ -297,8 +297,12 @@ def error_spike_hours(spark: SparkSession, data_dir: str, threshold_sd: float =
     cells = files.select("log_date").distinct().withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
     dense = cells.join(per_cell, on=["log_date", "hour"], how="left") \
         .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
+    # Population standard deviation from exact integer sums, sqrt(E[n^2] - E[n]^2): the sums are
+    # exact, so the result does not depend on the order rows are added in.
     by_hour = Window.partitionBy("hour")
-    stats = dense.withColumn("m", F.avg("n").over(by_hour)).withColumn("s", F.stddev_pop("n").over(by_hour))
+    stats = dense.withColumn("m", F.avg("n").over(by_hour)) \
+        .withColumn("s", F.sqrt(F.greatest(F.lit(0.0), F.avg(F.col("n") * F.col("n")).over(by_hour)
+                                           - F.col("m") * F.col("m"))))
     return stats.filter(F.col("n") > F.col("m") + threshold_sd * F.col("s")) \
         .select("log_date", "hour", "n", "m", "s")
 
@@ -313,7 +317,8 @@ counts AS (
   WHERE p.level = 'ERROR' AND p.time_ns IS NOT NULL GROUP BY ALL),
 dense AS (SELECT c.log_date, c.hour, coalesce(n.n, 0) AS n FROM cells c
           LEFT JOIN counts n ON c.log_date = n.log_date AND c.hour = n.hour),
-stats AS (SELECT *, avg(n) OVER (PARTITION BY hour) AS m, stddev_pop(n) OVER (PARTITION BY hour) AS s FROM dense)
+moments AS (SELECT *, avg(n) OVER (PARTITION BY hour) AS m, avg(n * n) OVER (PARTITION BY hour) AS m2 FROM dense),
+stats AS (SELECT *, sqrt(greatest(0.0, m2 - m * m)) AS s FROM moments)
 SELECT log_date, hour, n, m, s FROM stats WHERE n > m + 3 * s
 """
 
