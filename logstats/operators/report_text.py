@@ -37,3 +37,21 @@ def partition_sorted(lines: DataFrame, num_files: int, key_col: str = "key") ->
     to order more than its own share of the report.
     """
     return lines.repartition(num_files, F.col(key_col)).sortWithinPartitions(F.col(key_col))
+
+
+def parse_report_lines(lines: DataFrame, interval_report: bool, line_col: str = "line",
+                       value_name: str = "n") -> DataFrame:
+    """Typed rows of written ``key,value`` lines: ``level`` (and the two labels) plus the value.
+
+    The value is the text after the last comma; the key is split on ``", "``.
+    Interval keys ending in the out-of-bounds text give null labels.
+    """
+    key = F.regexp_extract(F.col(line_col), r"^(.*),([^,]*)$", 1)
+    value = F.regexp_extract(F.col(line_col), r"^(.*),([^,]*)$", 2).cast("long").alias(value_name)
+    parts = F.split(key, ", ", -1)
+    if not interval_report:
+        return lines.select(F.get(parts, 0).alias("level"), value)
+    in_grid = F.get(parts, 1) != F.lit(OUT_OF_BOUNDS_LABEL)
+    return lines.select(F.get(parts, 0).alias("level"),
+                        F.when(in_grid, F.get(parts, 1)).alias("interval_first"),
+                        F.when(in_grid, F.get(parts, 2)).alias("interval_last"), value)
