@@ -147,3 +147,18 @@ def test_summary_scans_once(spark, small_dir):
     reps = R.reports_from_summary(summary.checkpoint(eager=True))
     for df in reps.values():
         assert "FileScan parquet" not in _plan(df)
+
+
+def test_classic_report_jobs_write_sorted_text(spark, small_dir, scratch):
+    from logstats.plans import reports
+
+    got = reports.pattern_counts_by_level_interval(spark, small_dir, ReportSettings(num_output_files=3), scratch)
+    typed = R.pattern_counts(log_lines(spark, small_dir, ["value"]))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, typed.collect()), key=str)
+    files = read_lines(spark, scratch).groupBy("file_path").agg(F.collect_list("value").alias("v")).collect()
+    assert 1 <= len(files) <= 3
+    for r in files:
+        keys = [v.rsplit(",", 1)[0].encode() for v in r.v]
+        assert keys == sorted(keys)
+    with pytest.raises(Exception):
+        reports.pattern_counts_by_level_interval(spark, small_dir, output_path=scratch)
