@@ -155,10 +155,12 @@ def test_classic_report_jobs_write_sorted_text(spark, small_dir, scratch):
     got = reports.pattern_counts_by_level_interval(spark, small_dir, ReportSettings(num_output_files=3), scratch)
     typed = R.pattern_counts(log_lines(spark, small_dir, ["value"]))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, typed.collect()), key=str)
-    files = read_lines(spark, scratch).groupBy("file_path").agg(F.collect_list("value").alias("v")).collect()
+    files = {}
+    for r in scan_log_lines(spark, scratch).collect():
+        files.setdefault(r.file_path, []).append((r.line_no, r.value))
     assert 1 <= len(files) <= 3
-    for r in files:
-        keys = [v.rsplit(",", 1)[0].encode() for v in r.v]
+    for rows in files.values():
+        keys = [v.rsplit(",", 1)[0].encode() for _, v in sorted(rows)]
         assert keys == sorted(keys)
     with pytest.raises(Exception):
         reports.pattern_counts_by_level_interval(spark, small_dir, output_path=scratch)

@@ -9,6 +9,7 @@ from logstats.operators import reports as R
 from logstats.plans.run_reports import read_report_text, read_written_reports, run_reports
 from logstats.settings import REPORT_FOLDERS, ReportSettings
 from logstats.sources import fs
+from logstats.sources.text import scan_log_lines
 
 # (shard, time, level, match length or None); a match of length L is "bf1" repeated L/3 times.
 SAMPLE = [
@@ -69,12 +70,13 @@ def test_out_of_bounds_key_and_many_files(spark, scratch):
     folder = f"{scratch}/{REPORT_FOLDERS['intervals']}"
     files = [n for n in fs.list_names(spark, folder) if n.startswith("part-")]
     assert 1 <= len(files) <= 3
-    lines_by_file = spark.read.text(folder).groupBy(F.col("_metadata.file_name").alias("f")) \
-        .agg(F.collect_list("value").alias("v")).collect()
-    for r in lines_by_file:
-        keys = [v.rsplit(",", 1)[0] for v in r.v]
+    by_file = {}
+    for r in scan_log_lines(spark, folder).collect():
+        by_file.setdefault(r.file_path, []).append((r.line_no, r.value))
+    for rows in by_file.values():
+        keys = [v.rsplit(",", 1)[0] for _, v in sorted(rows)]
         assert keys == sorted(keys, key=lambda k: k.encode())
-    every = [v for r in lines_by_file for v in r.v]
+    every = [v for rows in by_file.values() for _, v in rows]
     assert "ERROR, Time not within bounds,1" in every
 
 
