@@ -129,8 +129,11 @@ def pattern_counts_for_settings(spark: SparkSession, lines: DataFrame, settings:
     recs = with_time(lines)
     recs = recs.filter(F.col("is_record") & F.col("time_ns").isNotNull())
     grids = {b["setting_id"]: Grid.parse(b["start_time"], b["end_time"], b["interval_minutes"]) for b in blocks}
+    # Each distinct pattern is tested once per line, however many blocks share it.
+    patterns = {p: f"_match{i}" for i, p in enumerate(sorted({b["pattern"] for b in blocks}))}
+    recs = recs.withColumns({col: LF.matches(F.col("message"), p) for p, col in patterns.items()})
     keys = [
-        F.when(LF.matches(F.col("message"), b["pattern"]),
+        F.when(F.col(patterns[b["pattern"]]),
                F.struct(F.lit(b["setting_id"]).alias("setting_id"),
                         LF.interval_index(F.col("time_ns"), grids[b["setting_id"]]).alias("k")))
         for b in blocks
