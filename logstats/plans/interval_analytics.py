@@ -93,17 +93,17 @@ def pattern_counts_rollup(spark: SparkSession, data_dir: str,
 
 
 PATTERN_COUNTS_ROLLUP_SQL = PARSED_LINES_SQL + f""",
-a1 AS (
+matched_counts AS (
   SELECT level, k, count(*) AS n FROM parsed
   WHERE len(tokens) >= 3 AND matched AND time_ns IS NOT NULL GROUP BY level, k
 )
 SELECT level, CASE WHEN k IS NOT NULL THEN {FIRST_LABEL_SQL} END AS interval_first,
-       CASE WHEN k IS NOT NULL THEN {LAST_LABEL_SQL} END AS interval_last, false AS is_total, n FROM a1
+       CASE WHEN k IS NOT NULL THEN {LAST_LABEL_SQL} END AS interval_last, false AS is_total, n FROM matched_counts
 UNION ALL
 SELECT NULL, CASE WHEN k IS NOT NULL THEN {FIRST_LABEL_SQL} END,
-       CASE WHEN k IS NOT NULL THEN {LAST_LABEL_SQL} END, true, CAST(sum(n) AS BIGINT) FROM a1 GROUP BY k
+       CASE WHEN k IS NOT NULL THEN {LAST_LABEL_SQL} END, true, CAST(sum(n) AS BIGINT) FROM matched_counts GROUP BY k
 UNION ALL
-SELECT NULL, NULL, NULL, true, CAST(sum(n) AS BIGINT) FROM a1
+SELECT NULL, NULL, NULL, true, CAST(sum(n) AS BIGINT) FROM matched_counts
 """
 
 

@@ -52,14 +52,14 @@ def fields(value):
 
 
 def brute_reports(values, start=18 * 60, width=1, n=60):
-    a1, a3, a4 = Counter(), Counter(), {}
+    interval_counts, level_counts, longest = Counter(), Counter(), {}
     for value in values:
         tokens, level, t, length = fields(value)
-        a3.update(tok for tok in tokens if tok in LEVELS)
+        level_counts.update(tok for tok in tokens if tok in LEVELS)
         if len(tokens) < 3 or length is None:
             continue
         if level in LEVELS:
-            a4[level] = max(a4.get(level, 0), length)
+            longest[level] = max(longest.get(level, 0), length)
         if t is None:
             continue
         lo, minute = start * 60 * 10**9, 60 * 10**9
@@ -69,8 +69,8 @@ def brute_reports(values, start=18 * 60, width=1, n=60):
             key = (level, f"{first // 60:02d}:{first % 60:02d}", f"{last // 60:02d}:{last % 60:02d}")
         else:
             key = (level, None, None)
-        a1[key] += 1
-    return a1, a3, a4
+        interval_counts[key] += 1
+    return interval_counts, level_counts, longest
 
 
 _settings = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -80,17 +80,17 @@ _settings = settings(max_examples=12, deadline=None, suppress_health_check=[Heal
 @given(values=st.lists(log_line(), min_size=0, max_size=60), parts=st.integers(1, 5))
 def test_reports_follow_the_rules(spark, values, parts):
     df = spark.createDataFrame([(v,) for v in values], "value string").repartition(parts)
-    a1, a3, a4 = brute_reports(values)
-    got1 = {(r.level, r.interval_first, r.interval_last): r.n for r in R.pattern_counts(df).collect()}
-    assert got1 == dict(a1)
-    got2 = {(r.level, r.interval_first, r.interval_last): r.n for r in R.error_counts(df).collect()}
-    assert got2 == {k: v for k, v in a1.items() if k[0] == "ERROR"}
-    assert {r.level: r.n for r in R.level_token_counts(df).collect()} == dict(a3)
-    assert {r.level: r.max_match_length for r in R.longest_match(df).collect()} == a4
+    interval_counts, level_counts, longest = brute_reports(values)
+    got_intervals = {(r.level, r.interval_first, r.interval_last): r.n for r in R.pattern_counts(df).collect()}
+    assert got_intervals == dict(interval_counts)
+    got_errors = {(r.level, r.interval_first, r.interval_last): r.n for r in R.error_counts(df).collect()}
+    assert got_errors == {k: v for k, v in interval_counts.items() if k[0] == "ERROR"}
+    assert {r.level: r.n for r in R.level_token_counts(df).collect()} == dict(level_counts)
+    assert {r.level: r.max_match_length for r in R.longest_match(df).collect()} == longest
     reports = R.reports_from_summary(R.report_summary(df))
-    assert {(r.level, r.interval_first, r.interval_last): r.n for r in reports["intervals"].collect()} == dict(a1)
-    assert {r.level: r.n for r in reports["levels"].collect()} == dict(a3)
-    assert {r.level: r.max_match_length for r in reports["longest"].collect()} == a4
+    assert {(r.level, r.interval_first, r.interval_last): r.n for r in reports["intervals"].collect()} == dict(interval_counts)
+    assert {r.level: r.n for r in reports["levels"].collect()} == dict(level_counts)
+    assert {r.level: r.max_match_length for r in reports["longest"].collect()} == longest
 
 
 @_settings
@@ -98,6 +98,6 @@ def test_reports_follow_the_rules(spark, values, parts):
 def test_other_grids(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "value string")
     settings_ = ReportSettings(start="06:00", end="18:59", interval_minutes=60)
-    a1, _, _ = brute_reports(values, start=6 * 60, width=60, n=12)
+    interval_counts, _, _ = brute_reports(values, start=6 * 60, width=60, n=12)
     got = {(r.level, r.interval_first, r.interval_last): r.n for r in R.pattern_counts(df, settings_).collect()}
-    assert got == dict(a1)
+    assert got == dict(interval_counts)

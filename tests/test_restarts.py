@@ -31,7 +31,7 @@ def test_stream_restart_equals_batch(spark, small_dir, tmp_path):
     for i, part in enumerate(parts):
         (arrivals / f"log_lines_{i:03d}.parquet").write_bytes(open(part, "rb").read())
         streaming.stream_run_all_reports(spark, str(arrivals), work, max_files_per_trigger=1)
-        counts = streaming.stream_pattern_counts_by_level_interval(spark, str(arrivals), work + "-a1",
+        counts = streaming.stream_pattern_counts_by_level_interval(spark, str(arrivals), work + "-intervals",
                                                                    max_files_per_trigger=1)
         dedup = streaming.stream_dedup_lines(spark, str(arrivals), work + "-dedup", max_files_per_trigger=1)
         quarantined = streaming.stream_quarantine_malformed_lines(spark, str(arrivals), work + "-q",

@@ -33,15 +33,15 @@ def sample_lines(spark):
 
 def test_separate_reports(spark):
     lines = sample_lines(spark)
-    a1 = {(r.level, r.interval_first, r.interval_last): r.n for r in R.pattern_counts(lines).collect()}
-    assert a1 == {("DEBUG", "18:02", "18:02"): 1, ("ERROR", "18:02", "18:02"): 2,
+    interval_counts = {(r.level, r.interval_first, r.interval_last): r.n for r in R.pattern_counts(lines).collect()}
+    assert interval_counts == {("DEBUG", "18:02", "18:02"): 1, ("ERROR", "18:02", "18:02"): 2,
                   ("INFO", "18:02", "18:02"): 5, ("WARN", "18:02", "18:02"): 2}
-    a2 = {(r.level, r.interval_first): r.n for r in R.error_counts(lines).collect()}
-    assert a2 == {("ERROR", "18:02"): 2}
-    a3 = {r.level: r.n for r in R.level_token_counts(lines).collect()}
-    assert a3 == {"DEBUG": 1, "ERROR": 2, "INFO": 7, "WARN": 3}
-    a4 = {r.level: r.max_match_length for r in R.longest_match(lines).collect()}
-    assert a4 == {"DEBUG": 21, "ERROR": 30, "INFO": 30, "WARN": 18}
+    error_counts = {(r.level, r.interval_first): r.n for r in R.error_counts(lines).collect()}
+    assert error_counts == {("ERROR", "18:02"): 2}
+    level_counts = {r.level: r.n for r in R.level_token_counts(lines).collect()}
+    assert level_counts == {"DEBUG": 1, "ERROR": 2, "INFO": 7, "WARN": 3}
+    longest = {r.level: r.max_match_length for r in R.longest_match(lines).collect()}
+    assert longest == {"DEBUG": 21, "ERROR": 30, "INFO": 30, "WARN": 18}
 
 
 def test_golden_run(spark, scratch):
