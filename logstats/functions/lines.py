@@ -44,6 +44,7 @@ def split_tokens(value: Column) -> Column:
 
 
 def time_text(tokens: Column) -> Column:
+    """Token 1, the time text."""
     return F.get(tokens, 0)
 
 
@@ -68,4 +69,5 @@ def level_occurrences(tokens: Column, level: str) -> Column:
 
 
 def known_level(level: Column, levels=LEVELS) -> Column:
+    """True when the level token is one of ``levels``, matched exactly."""
     return level.isin(list(levels))

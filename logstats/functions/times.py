@@ -39,6 +39,7 @@ def time_of_day_ns(text: Column) -> Column:
 
 
 def in_grid(t_ns: Column, grid: Grid) -> Column:
+    """True for times from the grid start to its effective end, both included."""
     lo = grid.start_minute * NANOS_PER_MINUTE
     hi = grid.effective_end_minute * NANOS_PER_MINUTE
     return t_ns.between(F.lit(lo), F.lit(hi))

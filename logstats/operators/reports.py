@@ -45,6 +45,8 @@ def _readable_matches(lines: DataFrame, settings: ReportSettings, level: str | N
 
 
 def with_interval_labels(df: DataFrame, settings: ReportSettings, k_col: str = "interval_index") -> DataFrame:
+    """Add ``interval_first`` and ``interval_last`` (``HH:mm``) for the interval number in ``k_col``;
+    both stay null where it is null (outside the grid)."""
     grid = settings.grid
     return df.withColumns({
         "interval_first": LF.interval_first_label(F.col(k_col), grid),
@@ -106,6 +108,7 @@ def level_token_sums(lines: DataFrame, by: tuple[str, ...] = (), levels=LEVELS)
 
 
 def unpivot_level_sums(sums: DataFrame, by: tuple[str, ...] = (), levels=LEVELS) -> DataFrame:
+    """Turn one count column per level into (``level``, ``n``) rows, dropping zero counts."""
     long = sums.unpivot(list(by), list(levels), "level", "n")
     return long.filter(F.col("n") > 0).select(*by, "level", F.col("n").cast("long").alias("n"))
 

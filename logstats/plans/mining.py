@@ -40,6 +40,7 @@ def message_template(clean_line: Column) -> Column:
 
 
 def with_templates(lines: DataFrame) -> DataFrame:
+    """Record fields plus ``template``, the line with its variable parts masked."""
     recs = O.with_fields(lines)
     return recs.withColumn("template", message_template(F.col("_line")))
 

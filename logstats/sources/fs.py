@@ -13,6 +13,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists (file or folder)."""
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))
 
@@ -23,6 +24,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:
+    """Create ``path`` and its parents if missing."""
     fs, hpath = _fs_and_path(spark, path)
     fs.mkdirs(hpath)
 
