@@ -164,3 +164,14 @@ def test_classic_report_jobs_write_sorted_text(spark, small_dir, scratch):
         assert keys == sorted(keys)
     with pytest.raises(Exception):
         reports.pattern_counts_by_level_interval(spark, small_dir, output_path=scratch)
+
+
+def test_job_runner_saves_results(spark, small_dir, scratch, capsys):
+    from logstats.jobs import JOBS, main
+
+    main(["list"])
+    assert "level_token_counts" in capsys.readouterr().out.split()
+    main(["run", "level_transitions_by_file", "--data-dir", small_dir, "--output", scratch])
+    saved = spark.read.parquet(scratch)
+    assert sorted(map(tuple, saved.collect())) == sorted(map(tuple, JOBS["level_transitions_by_file"](
+        spark, small_dir).collect()))
