@@ -62,8 +62,8 @@ def dense_pattern_counts(spark: SparkSession, data_dir: str,
 
 DENSE_PATTERN_COUNTS_SQL = PARSED_LINES_SQL + f""",
 cells AS (
-  SELECT level, k FROM (VALUES ('ERROR'), ('INFO'), ('WARN'), ('DEBUG')) l(level)
-  CROSS JOIN (SELECT CAST(range AS INTEGER) AS k FROM range(1, 61) UNION ALL SELECT NULL)
+  SELECT level, CAST(unnest(list_concat(generate_series(1, 60), [NULL])) AS INTEGER) AS k
+  FROM (VALUES ('ERROR'), ('INFO'), ('WARN'), ('DEBUG')) l(level)
 ), counts AS (
   SELECT level, k, count(*) AS n FROM parsed
   WHERE len(tokens) >= 3 AND matched AND time_ns IS NOT NULL GROUP BY level, k

@@ -8,7 +8,7 @@ generation and scales with the number of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logstats.operators import records as O
@@ -93,10 +93,10 @@ def error_count_forecast(spark: SparkSession, data_dir: str, window_days: int =
     cells = days.withColumn("interval_index", F.explode(F.sequence(F.lit(1), F.lit(grid.n_intervals))))
     dense = cells.join(per_day, on=["log_date", "interval_index"], how="left") \
         .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
-    first_day = days.agg(F.min("log_date").alias("d0"), F.max("log_date").alias("d1"))
-    dense = dense.join(F.broadcast(first_day), how="inner")
-    dense = dense.withColumn("day", F.datediff("log_date", "d0").cast("double"))
-    recent = F.col("day") > F.datediff("d1", "d0") - window_days
+    # Every interval has one row per listed day, so the latest day is a window over those rows.
+    dense = dense.withColumn("d1", F.max("log_date").over(Window.partitionBy("interval_index"))) \
+        .withColumn("day", F.unix_date("log_date").cast("double"))
+    recent = F.col("day") > F.unix_date("d1") - window_days
     fc = dense.groupBy("interval_index", "d1").agg(
         F.count(F.lit(1)).alias("n_days"),
         F.avg(F.when(recent, F.col("n"))).alias("forecast_n"),

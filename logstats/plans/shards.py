@@ -309,8 +309,8 @@ def error_spike_hours(spark: SparkSession, data_dir: str, threshold_sd: float =
 
 ERROR_SPIKE_HOURS_SQL = _dedup_parsed_sql() + """,
 files AS (SELECT file_id, log_date FROM log_files WHERE log_date IS NOT NULL),
-cells AS (SELECT d.log_date, CAST(h.range AS INTEGER) AS hour
-          FROM (SELECT DISTINCT log_date FROM files) d CROSS JOIN range(0, 24) h),
+cells AS (SELECT log_date, CAST(unnest(generate_series(0, 23)) AS INTEGER) AS hour
+          FROM (SELECT DISTINCT log_date FROM files)),
 counts AS (
   SELECT f.log_date, CAST(p.time_ns // 3600000000000 AS INTEGER) AS hour, count(*) AS n
   FROM parsed p JOIN files f ON p.file_id = f.file_id
