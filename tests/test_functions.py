@@ -15,6 +15,7 @@ def _one(spark, value, *cols):
     return df.select(*cols).first()
 
 
+# Made-up lines for the test, with carriage returns, padding and short lines.
 @pytest.mark.parametrize("value, time_text, level, message, is_record", [
     ("18:01:34.853 [main] INFO  app.Core - hello bf1", "18:01:34.853", "INFO", "bf1", True),
     ("18:01:34.853 [pool 3] WARN  app - x", "18:01:34.853", "3]", "x", True),

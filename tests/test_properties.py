@@ -15,6 +15,7 @@ from logstats.settings import DEFAULT_PATTERN, LEVELS, ReportSettings
 PATTERN = re.compile(DEFAULT_PATTERN)
 TIME = re.compile(r"(?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{0,9})?)?")
 
+# Made-up log line parts for the test, including malformed times, shifted levels and dirty tails.
 times = st.sampled_from(["18:00", "18:00:00.000", "18:30:00.5", "18:59:59.999999999", "19:00", "19:00:00.001",
                          "17:59", "06:00:00", "25:61", "7:05:01.000", "18:01:00,5", "--:--", "24:00:00.000",
                          "18:07", "18:07:00.000000001"])

@@ -11,7 +11,8 @@ from logstats.settings import REPORT_FOLDERS, ReportSettings
 from logstats.sources import fs
 from logstats.sources.text import scan_log_lines
 
-# (shard, time, level, match length or None); a match of length L is "bf1" repeated L/3 times.
+# Made-up sample for the test: (shard, time, level, match length or None); a match of length L is
+# "bf1" repeated L/3 times.
 SAMPLE = [
     ("xaa", "18:01:34.853", "INFO", None), ("xaa", "18:01:35.300", "WARN", None),
     ("xab", "18:01:36.754", "ERROR", 30), ("xab", "18:01:37.825", "INFO", 18),
