@@ -175,3 +175,13 @@ def test_job_runner_saves_results(spark, small_dir, scratch, capsys):
     saved = spark.read.parquet(scratch)
     assert sorted(map(tuple, saved.collect())) == sorted(map(tuple, JOBS["level_transitions_by_file"](
         spark, small_dir).collect()))
+
+
+def test_scans_read_only_needed_columns(spark, small_dir):
+    from logstats.plans import shards
+
+    plan = _plan(R.pattern_counts(log_lines(spark, small_dir, ["value"])))
+    assert "ReadSchema: struct<value:string>" in plan
+    plan = _plan(shards.lines_without_manifest(spark, small_dir))
+    assert "ReadSchema: struct<file_id:bigint,line_no:bigint>" in plan
+    assert "ReadSchema: struct<file_id:bigint>" in plan
