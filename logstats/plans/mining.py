@@ -79,8 +79,11 @@ def error_count_forecast(spark: SparkSession, data_dir: str, window_days: int =
     Days are the listed ``log_date`` values (days without records count 0).
     ``forecast_n`` is the mean over the last ``window_days`` days;
     ``trend_n`` extends a least-squares line over all days by one day
-    (never below 0).  Lines are counted per shard and interval before the
-    manifest is joined, so the join sees few rows.
+    (never below 0).  ``backtest_mae`` is the held-out accuracy of the
+    ``forecast_n`` rule: the mean absolute error of predicting each past day
+    from the ``window_days`` listed days before it (null with a single day).
+    Lines are counted per shard and interval before the manifest is joined,
+    so the join sees few rows.
     """
     grid = settings.grid
     lines = log_lines(spark, data_dir, ["file_id", "value"])
@@ -94,15 +97,19 @@ def error_count_forecast(spark: SparkSession, data_dir: str, window_days: int =
     dense = cells.join(per_day, on=["log_date", "interval_index"], how="left") \
         .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
     # Every interval has one row per listed day, so the latest day is a window over those rows.
-    dense = dense.withColumn("d1", F.max("log_date").over(Window.partitionBy("interval_index"))) \
-        .withColumn("day", F.unix_date("log_date").cast("double"))
+    by_interval = Window.partitionBy("interval_index")
+    before = by_interval.orderBy("log_date").rowsBetween(-window_days, -1)
+    dense = dense.withColumn("d1", F.max("log_date").over(by_interval)) \
+        .withColumn("day", F.unix_date("log_date").cast("double")) \
+        .withColumn("predicted", F.avg("n").over(before))
     recent = F.col("day") > F.unix_date("d1") - window_days
     fc = dense.groupBy("interval_index", "d1").agg(
         F.count(F.lit(1)).alias("n_days"),
         F.avg(F.when(recent, F.col("n"))).alias("forecast_n"),
         F.regr_slope("n", "day").alias("slope"), F.regr_intercept("n", "day").alias("intercept"),
-        F.max("day").alias("last_day"))
+        F.max("day").alias("last_day"),
+        F.avg(F.abs(F.col("n") - F.col("predicted"))).alias("backtest_mae"))
     trend = F.coalesce(F.col("intercept") + F.col("slope") * (F.col("last_day") + 1), F.col("forecast_n"))
     out = R.with_interval_labels(fc, settings)
     return out.select(F.date_add("d1", 1).alias("forecast_date"), "interval_first", "interval_last",
-                      "n_days", "forecast_n", F.greatest(F.lit(0.0), trend).alias("trend_n"))
+                      "n_days", "forecast_n", F.greatest(F.lit(0.0), trend).alias("trend_n"), "backtest_mae")

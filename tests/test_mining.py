@@ -83,6 +83,11 @@ def test_forecast_matches_plain_computation(spark, odd_dir):
         row = got[label]
         assert row.n_days == len(days)
         assert math.isclose(row.forecast_n, recent.mean(), rel_tol=1e-9, abs_tol=1e-12)
+        errors = [abs(series.iloc[i] - series.iloc[max(0, i - 7):i].mean()) for i in range(1, len(days))]
+        if errors:
+            assert math.isclose(row.backtest_mae, float(np.mean(errors)), rel_tol=1e-9, abs_tol=1e-12)
+        else:
+            assert row.backtest_mae is None
         if len(days) > 1 and np.ptp(x) > 0:
             slope, intercept = np.polyfit(x, series.values.astype(float), 1)
             assert math.isclose(row.trend_n, max(0.0, intercept + slope * (x.max() + 1)), rel_tol=1e-6, abs_tol=1e-6)
