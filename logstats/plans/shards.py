@@ -37,6 +37,24 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file_id", "line_no"])
 
 
+def without_redeliveries(lines: DataFrame) -> DataFrame:
+    """One row per (file_id, line_no), shuffling full lines only for shards that have copies.
+
+    Shards with repeated line numbers are found from the ids alone (a small
+    shuffle, aggregated map-side); lines of all other shards pass through
+    without any shuffle, and only the affected shards are de-duplicated.
+    """
+    ids = lines.select("file_id", "line_no")
+    repeated = ids.groupBy("file_id", "line_no").agg(F.count(F.lit(1)).alias("_copies")) \
+        .filter(F.col("_copies") > 1).select("file_id").distinct()
+    # At most one 8-byte id per shard (the size of the shard manifest), so it is broadcast and
+    # the line table is never shuffled to split it.
+    repeated = F.broadcast(repeated)
+    single = lines.join(repeated, on="file_id", how="left_anti")
+    copied = distinct_lines(lines.join(repeated, on="file_id", how="left_semi"))
+    return single.unionByName(copied)
+
+
 def dedup_redelivered_lines(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Write the lines without re-delivered copies as a Parquet table and return it.
 
@@ -44,7 +62,7 @@ def dedup_redelivered_lines(spark: SparkSession, data_dir: str, output_path: str
     checkpoint folder); the write fails if the path exists.
     """
     path = output_path or fresh_path(spark, "distinct_lines")
-    distinct_lines(log_lines(spark, data_dir)).write.parquet(path)
+    without_redeliveries(log_lines(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 
