@@ -57,3 +57,15 @@ def test_running_max_across_blocks(spark):
             got = {(r.file_id, r.line_no): r.m for r in
                    running_max(blocked, F.col("v"), "m", inclusive, block_rows=4, levels=levels).collect()}
             assert got == _brute_running_max(rows, inclusive)
+
+
+def test_without_redeliveries_keeps_one_copy(spark):
+    from logstats.plans.shards import without_redeliveries
+
+    # made-up shards: 1 delivered once, 2 delivered twice, 3 with one line repeated 50 times
+    rows = [(1, n, "h", f"a{n}") for n in range(1, 6)]
+    rows += [(2, n, "h", f"b{n}") for n in range(1, 4)] * 2
+    rows += [(3, 1, "h", "hot")] * 50 + [(3, 2, "h", "c2")]
+    df = spark.createDataFrame(rows, "file_id long, line_no long, host string, value string")
+    got = sorted(map(tuple, without_redeliveries(df).collect()))
+    assert got == sorted(set(rows))
