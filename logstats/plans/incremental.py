@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logstats.operators import reports as R
+from logstats.plans.shards import without_redeliveries
 from logstats.plans.sql_common import FIRST_LABEL_SQL, LAST_LABEL_SQL, PARSED_LINES_SQL
 from logstats.session import fresh_path
 from logstats.settings import DEFAULT_SETTINGS, ReportSettings
@@ -82,8 +83,9 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, files: DataFrame, wo
             _commit(spark, plans, batch_id, lambda path: shards.write.parquet(path))
             log.info("planned ingest batch %d under %s", batch_id, plans)
         shard_ids = spark.read.parquet(f"{plans}/{_BATCH}{batch_id}")
-        batch = lines.select("file_id", "line_no", "value").join(shard_ids, on="file_id", how="left_semi") \
-            .dropDuplicates(["file_id", "line_no"]).join(listed, on="file_id", how="inner")
+        batch_lines = lines.select("file_id", "line_no", "host", "value") \
+            .join(shard_ids, on="file_id", how="left_semi")
+        batch = without_redeliveries(batch_lines).join(listed.drop("host"), on="file_id", how="inner")
         _commit(spark, target, batch_id, lambda path: batch.select(
             "file_id", "line_no", "host", "value", "log_date", "arrived_at").write.parquet(path))
         done_batches += 1
