@@ -11,6 +11,8 @@ Everything runs as built-in Spark SQL expressions; no row enters Python on the
 hot path.
 """
 
+from logstats.operators.reports import error_counts, level_token_counts, longest_match, pattern_counts
+from logstats.plans.run_reports import run_reports
 from logstats.settings import (
     DEFAULT_PATTERN,
     LEVELS,
@@ -21,6 +23,11 @@ from logstats.settings import (
 )
 
 __all__ = [
+    "error_counts",
+    "level_token_counts",
+    "longest_match",
+    "pattern_counts",
+    "run_reports",
     "DEFAULT_PATTERN",
     "LEVELS",
     "OUT_OF_BOUNDS_LABEL",
