@@ -185,3 +185,11 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(shards.lines_without_manifest(spark, small_dir))
     assert "ReadSchema: struct<file_id:bigint,line_no:bigint>" in plan
     assert "ReadSchema: struct<file_id:bigint>" in plan
+
+
+def test_redelivery_split_does_not_shuffle_lines(spark, small_dir):
+    from logstats.plans.shards import without_redeliveries
+
+    plan = _plan(without_redeliveries(spark.read.parquet(f"{small_dir}/log_lines.parquet")))
+    assert "SortMergeJoin" not in plan
+    assert plan.count("BroadcastHashJoin") == 2
