@@ -8,7 +8,6 @@ not lose them.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,9 +16,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def get_session(app_name: str = "logstats", master: str | None = None,
-                shuffle_partitions: int | None = None) -> SparkSession:
+                shuffle_partitions: int | None = None, shared_dir: str | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs are written for.
 
+    ``shared_dir`` names the folder for tables between steps where the cluster's
+    configuration does not set ``spark.checkpoint.dir``; every executor must reach it.
+
     AQE coalesces shuffle partitions and splits skewed ones at run time; the
     session time zone is UTC because shard dates and arrival times are UTC;
     streaming state goes to RocksDB because de-duplication keeps every key.
@@ -39,26 +41,17 @@ def get_session(app_name: str = "logstats", master: str | None = None,
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shared_dir:
+        builder = builder.config(CHECKPOINT_CONF, shared_dir)
     return builder.getOrCreate()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    When it is unset, a local-mode session gets a fresh temporary folder (as in
-    tests); any other master must configure it.
-    """
+    """The shared folder named by ``spark.checkpoint.dir``; an error when the session has none."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="logstats-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach, "
+                           "for example with get_session(shared_dir=...)")
     return root.rstrip("/")
 
 
