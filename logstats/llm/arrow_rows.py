@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 PIECE_BYTES = 1 << 20
@@ -45,8 +46,14 @@ def pieces(batch: pa.RecordBatch, column: str, most_bytes: int = PIECE_BYTES) ->
         first = last
 
 
-def add_columns(df: DataFrame, column: str, added: str, compute: Callable[[pa.Array], list]) -> DataFrame:
-    """Add the columns of the DDL string ``added``, computed by ``compute`` from the texts of ``column``.
+def whole_rows(df: DataFrame) -> DataFrame:
+    """Each row as one struct column ``row``, so that columns added beside it can't clash with its own."""
+    return df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row"))
+
+
+def add_columns(df: DataFrame, column: str | Column, added: str, compute: Callable[[pa.Array], list]) -> DataFrame:
+    """Add the columns of the DDL string ``added``, computed by ``compute`` from the texts of ``column``,
+    a name or an expression.
 
     ``compute`` gets the texts of some rows, never null, and returns one array
     or list per added column.  A column of ``df`` with the name of an added
@@ -68,7 +75,8 @@ def add_columns(df: DataFrame, column: str, added: str, compute: Callable[[pa.Ar
                 old = [rows.column(i) for i in range(len(names))]
                 yield pa.RecordBatch.from_arrays(old + made, names=names + [f.name for f in new])
 
-    return df.select(*[df[f"`{n}`"] for n in names], df[f"`{column}`"].cast("string").alias(source)) \
+    text = df[f"`{column}`"] if isinstance(column, str) else column
+    return df.select(*[df[f"`{n}`"] for n in names], text.cast("string").alias(source)) \
         .mapInArrow(run, schema)
 
 

@@ -15,10 +15,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logstats.llm.arrow_rows import add_columns, text_buffer
+from logstats.llm.arrow_rows import add_columns, text_buffer, whole_rows
 from logstats.llm.components import connected_components
 from logstats.llm.tables import stored
 
@@ -55,7 +55,7 @@ def _fingerprints(shingle_words: int):
     return compute
 
 
-def add_fingerprints(docs: DataFrame, text: str = "text", shingle_words: int = 3,
+def add_fingerprints(docs: DataFrame, text: str | Column = "text", shingle_words: int = 3,
                      column: str = "simhash") -> DataFrame:
     """Add the 64-bit SimHash of each text as a long.
 
@@ -113,10 +113,8 @@ def keep_one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     Of repeated rows with that id one stays; a group without ids keeps one row.
     """
-    printed = add_fingerprints(docs, text, shingle_words, "_fp")
-    groups = group_fingerprints(stored(printed.select(F.col(doc_id).alias("_id"), F.col("_fp").alias("fp")),
-                                       "fingerprints"))
-    groups = groups.select(F.col("fp").alias("_fp"), F.col("component_id").alias("_first_id"),
-                           F.col("group_simhash").alias("_group"))
-    first = printed.join(groups, "_fp").filter(F.col(doc_id).eqNullSafe(F.col("_first_id")))
-    return first.dropDuplicates([doc_id, "_group"]).select(*[docs[f"`{c}`"] for c in docs.columns])
+    printed = add_fingerprints(whole_rows(docs), F.col(f"row.`{text}`"), shingle_words, "fp") \
+        .withColumn("_id", F.col(f"row.`{doc_id}`"))
+    groups = group_fingerprints(stored(printed.select("_id", "fp"), "fingerprints"))
+    first = printed.join(groups, "fp").filter(F.col("_id").eqNullSafe(F.col("component_id")))
+    return first.dropDuplicates(["_id", "group_simhash"]).select("row.*")
