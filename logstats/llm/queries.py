@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstats.llm import simhash
+from logstats.llm import bpe, simhash
 from logstats.llm.tables import read_columns
 
 
@@ -13,3 +13,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of each document, in hexadecimal, and the smallest id of its group of near copies."""
     groups = simhash.near_duplicate_groups(read_columns(spark, data_dir, "documents", "doc_id", "text"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of tokens of each document, and digests of its token ids and of the text they decode to."""
+    tokens = bpe.add_tokens(read_columns(spark, data_dir, "documents", "doc_id", "text"))
+    return tokens.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
