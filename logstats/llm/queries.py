@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstats.llm import bpe, simhash
+from logstats.llm import bpe, simhash, substring_dedup
 from logstats.llm.tables import read_columns
 
 
@@ -20,3 +20,10 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = bpe.add_tokens(read_columns(spark, data_dir, "documents", "doc_id", "text"))
     return tokens.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document, how many of them stand in passages repeated in the corpus, and a digest of the rest."""
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
+    return substring_dedup.remove_repeated_passages(docs).select(
+        "row.doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
