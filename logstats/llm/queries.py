@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstats.llm import bpe, simhash, substring_dedup
+from logstats.llm import bpe, quality_rules, simhash, substring_dedup
 from logstats.llm.tables import read_columns
 
 
@@ -27,3 +27,10 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
     return substring_dedup.remove_repeated_passages(docs).select(
         "row.doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def documents_judged_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts behind the quality rules for each document, and whether the rules keep it."""
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text", "lang")
+    return quality_rules.judge_documents(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "divergence")
