@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstats.llm import bpe, quality_rules, simhash, substring_dedup
+from logstats.llm import bpe, quality_model, quality_rules, simhash, substring_dedup, toxicity
 from logstats.llm.tables import read_columns
 
 
@@ -34,3 +34,25 @@ def documents_judged_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_columns(spark, data_dir, "documents", "doc_id", "text", "lang")
     return quality_rules.judge_documents(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "divergence")
+
+
+def _held_out() -> Column:
+    """A quarter of the documents, by their ids, never to learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def _scored(scores: DataFrame, least: float) -> DataFrame:
+    return scores.select("doc_id", _held_out().alias("held_out"), "score",
+                         (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each document is of good quality, learnt from labelled documents that are not held out."""
+    labels = read_columns(spark, data_dir, "labels", "doc_id", "quality").filter(~_held_out())
+    return _scored(quality_model.score_quality(read_columns(spark, data_dir, "documents", "doc_id", "text"), labels), 0.7)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each document is toxic, learnt from labelled documents that are not held out."""
+    labels = read_columns(spark, data_dir, "labels", "doc_id", "toxic").filter(~_held_out())
+    return _scored(toxicity.score_toxicity(read_columns(spark, data_dir, "documents", "doc_id", "text"), labels), 0.3)

@@ -62,13 +62,16 @@ class Words:
 
     ``starts`` and ``ends`` are byte positions in ``data``; the words of text
     i are those from ``first[i]`` up to ``first[i + 1]``; ``text`` holds the
-    text of each word.
+    text of each word.  ``lower`` puts A to Z in lower case first; ``between``
+    marks the byte values that part words, white space by default.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, lower: bool = False, between: np.ndarray = _WHITE):
         self.raw, self.bounds = text_buffer(texts)
+        if lower:
+            self.raw = self.raw.lower()
         self.data = np.frombuffer(self.raw, np.uint8)
-        word = ~_WHITE[self.data]
+        word = ~between[self.data]
         begins, closes = word.copy(), word.copy()
         begins[1:] &= ~word[:-1]
         closes[:-1] &= ~word[1:]
