@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstats.llm import bpe, quality_model, quality_rules, simhash, substring_dedup, toxicity
+from logstats.llm import bpe, line_dedup, quality_model, quality_rules, simhash, substring_dedup, toxicity
 from logstats.llm.tables import read_columns
 
 
@@ -56,3 +56,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance that each document is toxic, learnt from labelled documents that are not held out."""
     labels = read_columns(spark, data_dir, "labels", "doc_id", "toxic").filter(~_held_out())
     return _scored(toxicity.score_toxicity(read_columns(spark, data_dir, "documents", "doc_id", "text"), labels), 0.3)
+
+
+def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines common on its source, with the number of lines before and removed."""
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text", "source")
+    return line_dedup.remove_boilerplate_lines(docs).select("row.doc_id", "n_lines", "n_removed", F.col("kept").alias("text"))
