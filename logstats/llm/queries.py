@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstats.llm import bpe, line_dedup, quality_model, quality_rules, simhash, substring_dedup, toxicity
+from logstats.llm import bpe, decontamination, line_dedup, quality_model, quality_rules, simhash, substring_dedup, toxicity
 from logstats.llm.tables import read_columns
 
 
@@ -62,3 +62,12 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
     """Each document's text without the lines common on its source, with the number of lines before and removed."""
     docs = read_columns(spark, data_dir, "documents", "doc_id", "text", "source")
     return line_dedup.remove_boilerplate_lines(docs).select("row.doc_id", "n_lines", "n_removed", F.col("kept").alias("text"))
+
+
+def documents_with_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document, how many of them stand in passages of the benchmark, and the items they come from."""
+    found = decontamination.find_passages(read_columns(spark, data_dir, "documents", "doc_id", "text"),
+                                          read_columns(spark, data_dir, "benchmark", "item_id", "text"))
+    return found.select("row.doc_id", "n_words", "n_hit", F.array_size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
