@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstats.llm import bpe, decontamination, line_dedup, quality_model, quality_rules, simhash, substring_dedup, toxicity
+from logstats.llm import bpe, decontamination, html_text, line_dedup, quality_model, quality_rules, simhash, substring_dedup, toxicity
 from logstats.llm.tables import read_columns
 
 
@@ -71,3 +71,9 @@ def documents_with_benchmark_passages(spark: SparkSession, data_dir: str) -> Dat
     return found.select("row.doc_id", "n_words", "n_hit", F.array_size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def main_text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page without what stands around it."""
+    pages = read_columns(spark, data_dir, "pages", "page_id", "url", "html")
+    return html_text.add_main_text(pages).select("page_id", "url", "text", "n_chars")
