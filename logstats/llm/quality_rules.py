@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logstats.llm.arrow_rows import add_columns, pieces
-from logstats.llm.text_statistics import COMMON_WORDS, TextStatistics
+from logstats.llm.text_statistics import CLASSES, COMMON_WORDS, TextStatistics
 
 #: Texts of fewer words are too short for their histograms to say much, and are judged by the plain rules only.
 LEAST_WORDS = 50
 #: Prose of a language stays below 0.3 even in short texts; tables, shouting and text between symbols lie above 0.35.
 MOST_DIVERGENCE = 0.33
+#: Languages with fewer words in all documents give no reference.
+LEAST_REFERENCE_WORDS = 500
 #: A text fails if more than this share of its words stands in three-word windows that it repeats.
 MOST_REPEATED = 0.5
 
@@ -53,7 +55,7 @@ def language_references(docs: DataFrame, text: str | Column = "text", lang: str
     found: dict[str, list[int]] = {}
     for name, _, n in sorted(parts.groupBy("lang", "bin").agg(F.sum("n")).collect()):
         found.setdefault(name, []).append(n)
-    return found
+    return {name: bins for name, bins in found.items() if sum(bins[len(CLASSES):]) >= LEAST_REFERENCE_WORDS}
 
 
 def _distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstats.llm import bpe, decontamination, html_text, line_dedup, quality_model, quality_rules, simhash, substring_dedup, toxicity
+from logstats.llm import bpe, decontamination, html_text, line_dedup, quality_model, quality_rules, secret_scan, simhash, substring_dedup, toxicity
 from logstats.llm.tables import read_columns
 
 
@@ -77,3 +77,13 @@ def main_text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page without what stands around it."""
     pages = read_columns(spark, data_dir, "pages", "page_id", "url", "html")
     return html_text.add_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in each document: how many of each known kind, a digest of their places, and all places."""
+    found = secret_scan.add_secrets(read_columns(spark, data_dir, "documents", "doc_id", "text"))
+    base = F.filter("secrets", lambda s: ~s.startswith(secret_scan.LEARNT + ":"))
+    counts = [F.array_size(F.filter("secrets", lambda s, kind=kind: s.startswith(kind + ":"))).cast("long").alias(f"n_{kind}")
+              for kind in secret_scan.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(F.array_join(base, ",").cast("binary"), 256).alias("base_sha256"),
+                        F.array_join("secrets", ",").alias("spans"))
