@@ -24,7 +24,7 @@ def boilerplate_lines(pages: DataFrame, most_share: float = MOST_SHARE, least_pa
     totals = pages.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
     counted = pages.select("site", F.explode("hashes").alias("line")).groupBy("site", "line") \
         .agg(F.count(F.lit(1)).alias("with_line")).filter(F.col("with_line") >= least_pages)
-    common = stored(counted, "frequent_lines").join(totals, "site").filter(F.col("with_line") > most_share * F.col("pages"))
+    common = counted.join(totals, "site").filter(F.col("with_line") > most_share * F.col("pages"))
     return common.groupBy("site").agg(F.sort_array(F.collect_list("line")).alias("lines"))
 
 
