@@ -18,6 +18,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def rank_scores(hist: DataFrame, by: list[str], score: str, k: int) -> DataFrame:
+    """The scores that rank within the top ``k`` of their group, with ``rank`` (int).
+
+    ``hist`` has the number of rows, ``n_rows``, of each score; the sums may pass the range of an int.
+    """
+    higher_first = Window.partitionBy(*by).orderBy(F.col(score).desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    ranked = hist.withColumn("_rank", F.coalesce(F.sum("n_rows").over(higher_first), F.lit(0)) + 1)
+    return ranked.filter(F.col("_rank") <= k).select(*by, score, F.col("_rank").cast("int").alias("rank"))
+
+
 def top_k_with_ties(df: DataFrame, by: list[str], score: str, k: int,
                     bounded_groups: bool = False) -> DataFrame:
     """Rows of ``df`` whose score ranks within the top ``k`` of their ``by`` group; adds ``rank`` (int).
@@ -28,11 +39,7 @@ def top_k_with_ties(df: DataFrame, by: list[str], score: str, k: int,
     if k < 1:
         raise ValueError(f"k must be >= 1, got {k}")
     scored = df.filter(F.col(score).isNotNull())
-    hist = scored.groupBy(*by, score).agg(F.count(F.lit(1)).alias("_rows"))
-    higher_first = Window.partitionBy(*by).orderBy(F.col(score).desc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    ranked = hist.withColumn("rank", (F.coalesce(F.sum("_rows").over(higher_first), F.lit(0)) + 1).cast("int")) \
-        .filter(F.col("rank") <= k).drop("_rows")
+    ranked = rank_scores(scored.groupBy(*by, score).agg(F.count(F.lit(1)).alias("n_rows")), by, score, k)
     if bounded_groups:
         ranked = F.broadcast(ranked)
     return scored.join(ranked, on=[*by, score], how="inner")

@@ -7,7 +7,7 @@ report row outside the grid has the key ``LEVEL, Time not within bounds``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logstats.settings import OUT_OF_BOUNDS_LABEL
@@ -39,6 +39,12 @@ def partition_sorted(lines: DataFrame, num_files: int, key_col: str = "key") ->
     return lines.repartition(num_files, F.col(key_col)).sortWithinPartitions(F.col(key_col))
 
 
+def split_report_line(line: Column) -> tuple[Column, Column]:
+    """Key and value text of a ``key,value`` line, cut at the last comma; the key may hold any characters."""
+    value = F.substring_index(line, ",", -1)
+    return F.substr(line, F.lit(1), F.length(line) - F.length(value) - 1), value
+
+
 def parse_report_lines(lines: DataFrame, interval_report: bool, line_col: str = "line",
                        value_name: str = "n") -> DataFrame:
     """Typed rows of written ``key,value`` lines: ``level`` (and the two labels) plus the value.
@@ -46,8 +52,8 @@ def parse_report_lines(lines: DataFrame, interval_report: bool, line_col: str =
     The value is the text after the last comma; the key is split on ``", "``.
     Interval keys ending in the out-of-bounds text give null labels.
     """
-    key = F.regexp_extract(F.col(line_col), r"^(.*),([^,]*)$", 1)
-    value = F.regexp_extract(F.col(line_col), r"^(.*),([^,]*)$", 2).cast("long").alias(value_name)
+    key, value = split_report_line(F.col(line_col))
+    value = value.cast("long").alias(value_name)
     parts = F.split(key, ", ", -1)
     if not interval_report:
         return lines.select(F.get(parts, 0).alias("level"), value)

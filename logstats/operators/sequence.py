@@ -6,7 +6,7 @@ into blocks of ``block_rows`` consecutive line numbers:
 
 1. inside each (shard, block) a window computes the running maximum;
 2. the table of per-block maxima (one row per block) gets its own running
-   maximum over the blocks of its shard, by the same procedure one level up;
+   maximum over the blocks of its shard;
 3. the two are combined, so each line sees the maximum over all earlier lines.
 
 Re-delivered copies are removed on (shard, block, line) before the rows are
@@ -33,15 +33,14 @@ def distinct_lines_in_blocks(lines: DataFrame, shard: str = "file_id", order: st
 
 def running_max(lines: DataFrame, value: Column, out: str, inclusive: bool,
                 shard: str = "file_id", order: str = "line_no",
-                block_rows: int = DEFAULT_BLOCK_ROWS, levels: int = 1) -> DataFrame:
+                block_rows: int = DEFAULT_BLOCK_ROWS, levels: int = 0) -> DataFrame:
     """Add ``out``: the greatest ``value`` over earlier lines of the same shard (and the line itself
     when ``inclusive``); null when there is none.  Nulls in ``value`` are ignored.
 
-    The maxima of earlier blocks come from the same procedure applied to the
-    table of block maxima, ``levels`` times over, so with the default of one
-    extra level no task ever orders more than ``block_rows`` rows of a shard
-    (up to ``block_rows ** 3`` lines per shard); at the last level a window
-    runs over the remaining blocks of each shard.
+    The maxima of earlier blocks come from a window over the block maxima of
+    each shard, one row for ``block_rows`` lines: some 15,000 rows for a
+    billion lines.  ``levels`` applies the procedure to the block maxima that
+    many times first, for shards larger still.
     """
     tag = f"_rm{levels}"
     blk, v, local, before = f"{tag}_blk", f"{tag}_v", f"{tag}_local", f"{tag}_before"

@@ -1,7 +1,7 @@
 """Incremental processing of shards in arrival order, restartable at any point.
 
 Both jobs take shards from the manifest in ``arrived_at`` order (ties by
-``file_id``), a batch at a time, and keep their progress next to their
+``file_id``), all that wait or a batch at a time, and keep their progress next to their
 output, so a stopped job called again with the same work folder continues
 where it stopped without losing or repeating a shard:
 
@@ -10,8 +10,8 @@ where it stopped without losing or repeating a shard:
 * ``merge_new_files_into_counts`` merges each batch's interval match counts
   into a stored counts table, keyed by level and interval.
 
-Every unit of work is written to a hidden attempt folder and moved into place
-when complete, so a folder that is in place is finished.  Lines of shards
+Every unit of work is written to a hidden attempt folder, moved into place and
+marked finished last, so only marked folders count.  Lines of shards
 missing from the manifest are left out; a shard's re-delivered copies count
 once.
 """
@@ -38,27 +38,28 @@ log = logging.getLogger(__name__)
 
 
 def _committed_ids(spark: SparkSession, root: str) -> list[int]:
-    return sorted(int(n[len(_BATCH):]) for n in fs.list_names(spark, root) if n.startswith(_BATCH))
+    return sorted(int(n[len(_BATCH):]) for n in fs.list_names(spark, root)
+                  if n.startswith(_BATCH) and fs.is_complete(spark, f"{root}/{n}"))
+
+
+def _read_committed(spark: SparkSession, root: str, ids: list[int], part: str = "") -> DataFrame:
+    return spark.read.parquet(*[f"{root}/{_BATCH}{i}{part}" for i in ids])
 
 
 def _commit(spark: SparkSession, root: str, batch_id: int, write) -> None:
-    final = f"{root}/{_BATCH}{batch_id}"
-    if fs.exists(spark, final):
-        return
     attempt = f"{root}/_attempts/{batch_id}-{uuid.uuid4().hex[:12]}"
     write(attempt)
-    fs.mkdirs(spark, root)
-    if not fs.rename(spark, attempt, final):
-        raise OSError(f"could not commit {attempt} as {final}")
+    fs.publish(spark, attempt, f"{root}/{_BATCH}{batch_id}")
 
 
-def _next_shards(files: DataFrame, done: DataFrame | None, batch_size: int) -> DataFrame:
+def _next_shards(files: DataFrame, done: DataFrame | None, batch_size: int | None) -> DataFrame:
+    """The next ``batch_size`` shards in order of arrival, or all that are left."""
     todo = files if done is None else files.join(done, on="file_id", how="left_anti")
-    return todo.orderBy("arrived_at", "file_id").limit(batch_size).select("file_id")
+    return (todo.orderBy("arrived_at", "file_id").limit(batch_size) if batch_size else todo).select("file_id")
 
 
 def ingest_new_files(spark: SparkSession, lines: DataFrame, files: DataFrame, work_dir: str,
-                     files_per_batch: int = 1000, max_batches: int | None = None) -> DataFrame:
+                     files_per_batch: int | None = None, max_batches: int | None = None) -> DataFrame:
     """Append lines of not yet ingested shards to ``work_dir/lines``; return the whole lines table.
 
     ``work_dir/plans/batch_id=N`` lists the shards of batch N and is committed
@@ -75,28 +76,29 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, files: DataFrame, wo
         if pending:
             batch_id = pending[0]
         else:
-            done = spark.read.parquet(plans).select("file_id") if planned else None
+            done = _read_committed(spark, plans, planned).select("file_id") if planned else None
             shards = _next_shards(listed, done, files_per_batch)
             if shards.isEmpty():
                 break
             batch_id = (planned[-1] + 1) if planned else 0
-            _commit(spark, plans, batch_id, lambda path: shards.write.parquet(path))
+            _commit(spark, plans, batch_id, lambda path: fs.write_unmarked(shards, path))
             log.info("planned ingest batch %d under %s", batch_id, plans)
         shard_ids = spark.read.parquet(f"{plans}/{_BATCH}{batch_id}")
         batch_lines = lines.select("file_id", "line_no", "host", "value") \
             .join(shard_ids, on="file_id", how="left_semi")
         batch = without_redeliveries(batch_lines).join(listed.drop("host"), on="file_id", how="inner")
-        _commit(spark, target, batch_id, lambda path: batch.select(
-            "file_id", "line_no", "host", "value", "log_date", "arrived_at").write.parquet(path))
+        _commit(spark, target, batch_id, lambda path: fs.write_unmarked(batch.select(
+            "file_id", "line_no", "host", "value", "log_date", "arrived_at"), path))
         done_batches += 1
     schema = "file_id bigint, line_no bigint, host string, value string, log_date date, arrived_at timestamp"
-    if not _committed_ids(spark, target):
+    written = _committed_ids(spark, target)
+    if not written:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(target).select("file_id", "line_no", "host", "value", "log_date", "arrived_at")
+    return _read_committed(spark, target, written).select("file_id", "line_no", "host", "value", "log_date", "arrived_at")
 
 
 def incremental_file_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                            files_per_batch: int = 1000, max_batches: int | None = None) -> DataFrame:
+                            files_per_batch: int | None = None, max_batches: int | None = None) -> DataFrame:
     """Ingest every listed shard of ``log_lines`` in arrival order into an append-only lines table."""
     work = (work_dir or fresh_path(spark, "ingest")).rstrip("/")
     return ingest_new_files(spark, log_lines(spark, data_dir), log_files(spark, data_dir), work,
@@ -104,7 +106,7 @@ def incremental_file_ingest(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def merge_counts(spark: SparkSession, lines: DataFrame, files: DataFrame, work_dir: str,
-                 settings: ReportSettings = DEFAULT_SETTINGS, files_per_batch: int = 1000,
+                 settings: ReportSettings = DEFAULT_SETTINGS, files_per_batch: int | None = None,
                  max_batches: int | None = None) -> DataFrame:
     """Merge interval match counts of newly arrived shards into ``work_dir/versions``; return the counts.
 
@@ -117,7 +119,7 @@ def merge_counts(spark: SparkSession, lines: DataFrame, files: DataFrame, work_d
     done_batches = 0
     while max_batches is None or done_batches < max_batches:
         versions = _committed_ids(spark, root)
-        done = spark.read.parquet(*[f"{root}/{_BATCH}{v}/files" for v in versions]) if versions else None
+        done = _read_committed(spark, root, versions, "/files") if versions else None
         shards = _next_shards(listed, done, files_per_batch)
         if shards.isEmpty():
             break
@@ -148,7 +150,7 @@ def merge_counts(spark: SparkSession, lines: DataFrame, files: DataFrame, work_d
 
 
 def merge_new_files_into_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                                files_per_batch: int = 1000, max_batches: int | None = None,
+                                files_per_batch: int | None = None, max_batches: int | None = None,
                                 settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Keep the interval match counts of all listed shards current, merging shards as they arrive."""
     work = (work_dir or fresh_path(spark, "merged_counts")).rstrip("/")

@@ -9,7 +9,9 @@ from logstats import functions as LF
 from logstats.operators import records as O
 from logstats.operators import reports as R
 from logstats.operators.ranking import top_k_with_ties
+from logstats.plans.shards import split_redelivered
 from logstats.plans.sql_common import PARSED_LINES_SQL
+from logstats.session import stored
 from logstats.settings import DEFAULT_SETTINGS, ReportSettings
 from logstats.sources.tables import log_lines
 
@@ -32,7 +34,7 @@ def top_longest_matches(spark: SparkSession, data_dir: str, k: int = 5,
                         settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per known level, the records with the ``k`` longest first matches (ties at the edge kept)."""
     recs = R.matching_known_records(log_lines(spark, data_dir, ["file_id", "line_no", "value"]), settings)
-    recs = recs.select("level", "file_id", "line_no", "match_length")
+    recs = stored(recs.select("level", "file_id", "line_no", "match_length"), "match_lengths")
     return top_k_with_ties(recs, ["level"], "match_length", k, bounded_groups=True) \
         .select("level", "file_id", "line_no", "match_length", "rank")
 
@@ -49,9 +51,9 @@ WHERE rnk <= 5
 def matches_outside_message(spark: SparkSession, data_dir: str,
                             settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Records whose text (tokens after the level) holds a match while the message does not, per level."""
-    recs = O.parse_log_records(log_lines(spark, data_dir, ["value"]))
-    recs = recs.filter(F.col("is_record"))
-    text = F.array_join(F.slice(F.col("tokens"), 4, F.size("tokens") - 3), " ")
+    recs = O.with_fields(log_lines(spark, data_dir, ["value"])).filter(F.col("is_record"))
+    head = F.length(F.substring_index("_line", " ", 3))
+    text = F.substr(F.col("_line"), head + 2)
     hit = text.rlike(settings.pattern) & ~LF.matches(F.col("message"), settings.pattern)
     return recs.filter(hit).groupBy("level").agg(F.count(F.lit(1)).alias("n"))
 
@@ -145,18 +147,21 @@ def stratified_sample_by_level(spark: SparkSession, data_dir: str, fraction: flo
     """A reproducible Bernoulli sample of records: each kept independently with probability ``fraction``.
 
     Every level is sampled at the same rate, so each level's share is
-    preserved in expectation.  Rows are drawn straight off the scan, whose
-    order is fixed, with a per-partition seed, so the same seed and input give
-    the same sample (also when a lost task is recomputed); re-delivered
-    copies are separate rows and get separate draws.  Lines that are not
-    records are dropped after the draw, which leaves every record's chance
-    at ``fraction``.
+    preserved in expectation.  A row's draw is a hash of the seed, its shard,
+    its line number and, for re-delivered lines, the number of the copy, so
+    the same seed and input give the same sample however the rows are spread.
+    Copies are identical, so they are counted and then drawn one by one; only
+    lines of re-delivered shards are grouped for that.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError(f"fraction must be within [0, 1], got {fraction}")
-    lines = log_lines(spark, data_dir, ["file_id", "line_no", "value"], spread_rows=False)
-    drawn = lines.sample(withReplacement=False, fraction=fraction, seed=seed)
-    recs = O.with_fields(drawn).filter(F.col("is_record"))
+    single, copied = split_redelivered(log_lines(spark, data_dir, ["file_id", "line_no", "value"]))
+    counted = copied.groupBy("file_id", "line_no", "value").agg(F.count(F.lit(1)).alias("copies"))
+    copied = counted.select("file_id", "line_no", "value", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    rows = single.withColumn("copy", F.lit(1).cast("long")).unionByName(copied)
+    steps = 1 << 53
+    draw = F.pmod(F.xxhash64(F.lit(seed), "file_id", "line_no", "copy"), F.lit(steps))
+    recs = O.with_fields(rows.filter(draw < F.lit(int(fraction * steps)))).filter(F.col("is_record"))
     return recs.select("file_id", "line_no", "level", "value")
 
 

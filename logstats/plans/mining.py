@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logstats.operators import records as O
 from logstats.operators import reports as R
+from logstats.session import stored
 from logstats.settings import DEFAULT_SETTINGS, ReportSettings
 from logstats.sources.tables import log_files, log_lines
 
@@ -66,8 +67,9 @@ def line_anomaly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = with_templates(log_lines(spark, data_dir, ["file_id", "line_no", "host", "value"]))
     recs = recs.select("file_id", "line_no", "host", "template")
     per_template = recs.groupBy("host", "template").agg(F.count(F.lit(1)).alias("n_template"))
-    per_host = recs.groupBy("host").agg(F.count(F.lit(1)).alias("n_host"))
-    scored = recs.join(per_template, on=["host", "template"]).join(per_host, on="host")
+    per_template = stored(per_template, "template_counts")
+    per_host = per_template.groupBy("host").agg(F.sum("n_template").alias("n_host"))
+    scored = recs.join(per_template.join(per_host, on="host"), on=["host", "template"])
     return scored.select("file_id", "line_no", "host", "template",
                          (-F.log(F.col("n_template") / F.col("n_host"))).alias("score"))
 
@@ -77,17 +79,18 @@ def error_count_forecast(spark: SparkSession, data_dir: str, window_days: int =
     """Forecast the next day's matching ``ERROR`` count per grid interval from the past days.
 
     Days are the listed ``log_date`` values (days without records count 0).
-    ``forecast_n`` is the mean over the last ``window_days`` days;
+    ``forecast_n`` is the mean over the last ``window_days`` listed days;
     ``trend_n`` extends a least-squares line over all days by one day
     (never below 0).  ``backtest_mae`` is the held-out accuracy of the
     ``forecast_n`` rule: the mean absolute error of predicting each past day
     from the ``window_days`` listed days before it (null with a single day).
     Lines are counted per shard and interval before the manifest is joined,
-    so the join sees few rows.
+    so the join sees few rows; a line delivered twice counts once.
     """
     grid = settings.grid
-    lines = log_lines(spark, data_dir, ["file_id", "value"])
-    per_shard = R.pattern_counts_indexed(lines, settings, by=("file_id",), level="ERROR") \
+    lines = log_lines(spark, data_dir, ["file_id", "line_no", "value"])
+    per_shard = R.pattern_counts_indexed(lines, settings, by=("file_id",), level="ERROR",
+                                         distinct_on=("file_id", "line_no")) \
         .filter(F.col("interval_index").isNotNull())
     files = log_files(spark, data_dir, ["file_id", "log_date"]).filter(F.col("log_date").isNotNull())
     per_day = per_shard.join(files, on="file_id").groupBy("log_date", "interval_index") \
@@ -102,7 +105,8 @@ def error_count_forecast(spark: SparkSession, data_dir: str, window_days: int =
     dense = dense.withColumn("d1", F.max("log_date").over(by_interval)) \
         .withColumn("day", F.unix_date("log_date").cast("double")) \
         .withColumn("predicted", F.avg("n").over(before))
-    recent = F.col("day") > F.unix_date("d1") - window_days
+    dense = dense.withColumn("days_back", F.row_number().over(by_interval.orderBy(F.desc("log_date"))))
+    recent = F.col("days_back") <= window_days
     fc = dense.groupBy("interval_index", "d1").agg(
         F.count(F.lit(1)).alias("n_days"),
         F.avg(F.when(recent, F.col("n"))).alias("forecast_n"),

@@ -9,11 +9,14 @@ ones make the block invalid instead of silently falling back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from itertools import islice
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from logstats import functions as LF
 from logstats.operators.records import with_time
+from logstats.session import stored
 from logstats.settings import (
     DEFAULT_END,
     DEFAULT_INTERVAL_MINUTES,
@@ -24,8 +27,8 @@ from logstats.settings import (
 )
 from logstats.sources.tables import log_lines, run_settings
 
-# At most this many settings blocks are expanded into one job (each adds a regex test per line).
-MAX_SETTINGS_BLOCKS = 1000
+# Settings blocks that share one scan of the lines (each adds a regex test per line).
+BLOCKS_PER_SCAN = 100
 
 _HHMM_REGEX = r"^(?:[01][0-9]|2[0-3]):[0-5][0-9]\z"
 _WHOLE_REGEX = r"^[0-9]+\z"
@@ -110,22 +113,35 @@ FROM reasoned
 
 
 def pattern_counts_for_settings(spark: SparkSession, lines: DataFrame, settings: DataFrame) -> DataFrame:
-    """The interval match report of ``lines`` for each valid block of validated ``settings``, in one scan.
+    """The interval match report of ``lines`` for each valid block of validated ``settings``.
 
-    The valid blocks are read to the driver (at most ``MAX_SETTINGS_BLOCKS``;
-    they become literal patterns and grids in the plan, so each regex is
-    compiled once per task).  Every line is parsed once; for each block it
-    yields at most one (setting_id, level, interval) key, and the keys are
-    counted in a single partial-plus-final aggregation.
+    The blocks become literal patterns and grids in the plan, so each regex
+    is compiled once per task.  They are taken in groups of
+    ``BLOCKS_PER_SCAN``, each with one scan; the small result of every group
+    but a single one is stored before the next is planned.
     """
     valid = settings.filter(F.col("valid")).select("setting_id", "start_time", "end_time", "interval_minutes",
                                                    "pattern")
-    blocks = valid.limit(MAX_SETTINGS_BLOCKS + 1).collect()
-    if len(blocks) > MAX_SETTINGS_BLOCKS:
-        raise ValueError(f"more than {MAX_SETTINGS_BLOCKS} settings blocks; split them over several jobs")
-    schema = "setting_id int, level string, interval_first string, interval_last string, n bigint"
-    if not blocks:
-        return spark.createDataFrame([], schema)
+    blocks = valid.toLocalIterator()
+    groups = iter(lambda: list(islice(blocks, BLOCKS_PER_SCAN)), [])
+    first = next(groups, None)
+    if first is None:
+        return spark.createDataFrame(
+            [], "setting_id int, level string, interval_first string, interval_last string, n bigint")
+    result, later = _counts_for_blocks(lines, first), next(groups, None)
+    while later:
+        result = result.union(stored(_counts_for_blocks(lines, later), "settings_counts"))
+        later = next(groups, None)
+    return result
+
+
+def _counts_for_blocks(lines: DataFrame, blocks: list[Row]) -> DataFrame:
+    """The reports of some blocks in one scan.
+
+    Every line is parsed once; for each block it yields at most one
+    (setting_id, level, interval) key, and the keys are counted in a single
+    partial-plus-final aggregation.
+    """
     recs = with_time(lines)
     recs = recs.filter(F.col("is_record") & F.col("time_ns").isNotNull())
     grids = {b["setting_id"]: Grid.parse(b["start_time"], b["end_time"], b["interval_minutes"]) for b in blocks}

@@ -11,6 +11,8 @@ manifest's measured size.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from logstats.operators import reports as R
 from logstats.operators.sequence import distinct_lines_in_blocks, running_max
 from logstats.plans.sql_common import FIRST_LABEL_SQL, LAST_LABEL_SQL, PARSED_LINES_SQL
 from logstats.settings import DEFAULT_SETTINGS, ReportSettings
-from logstats.session import fresh_path
+from logstats.session import fresh_path, stored
 from logstats.sources.tables import log_files, log_lines
 
 MICROS_PER_DAY = 86_400 * 1_000_000
@@ -37,22 +39,24 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file_id", "line_no"])
 
 
-def without_redeliveries(lines: DataFrame) -> DataFrame:
-    """One row per (file_id, line_no), shuffling full lines only for shards that have copies.
+def split_redelivered(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of shards where every line number stands once, and those of all other shards.
 
     Shards with repeated line numbers are found from the ids alone (a small
-    shuffle, aggregated map-side); lines of all other shards pass through
-    without any shuffle, and only the affected shards are de-duplicated.
+    shuffle, aggregated map-side) and stored as a table of ids; Spark sends
+    it to the lines, or shuffles both, by its measured size.
     """
     ids = lines.select("file_id", "line_no")
     repeated = ids.groupBy("file_id", "line_no").agg(F.count(F.lit(1)).alias("_copies")) \
         .filter(F.col("_copies") > 1).select("file_id").distinct()
-    # At most one 8-byte id per shard (the size of the shard manifest), so it is broadcast and
-    # the line table is never shuffled to split it.
-    repeated = F.broadcast(repeated)
-    single = lines.join(repeated, on="file_id", how="left_anti")
-    copied = distinct_lines(lines.join(repeated, on="file_id", how="left_semi"))
-    return single.unionByName(copied)
+    repeated = stored(repeated, "redelivered_shards")
+    return lines.join(repeated, on="file_id", how="left_anti"), lines.join(repeated, on="file_id", how="left_semi")
+
+
+def without_redeliveries(lines: DataFrame) -> DataFrame:
+    """One row per (file_id, line_no), shuffling full lines only for shards that have copies."""
+    single, copied = split_redelivered(lines)
+    return single.unionByName(distinct_lines(copied))
 
 
 def dedup_redelivered_lines(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
@@ -219,7 +223,7 @@ def out_of_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = log_lines(spark, data_dir, ["file_id", "line_no", "value"])
     timed = O.parse_time_of_day(lines)
     timed = timed.filter(F.col("time_ns").isNotNull()).select("file_id", "line_no", "time_ns")
-    blocked = distinct_lines_in_blocks(timed)
+    blocked = stored(distinct_lines_in_blocks(timed), "line_times")
     seen = running_max(blocked, F.col("time_ns"), "max_before", inclusive=False)
     late = seen.filter(F.col("max_before") > F.col("time_ns"))
     return late.select("file_id", "line_no", (F.col("max_before") - F.col("time_ns")).alias("behind_ns"))
@@ -244,7 +248,7 @@ def level_transitions_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = log_lines(spark, data_dir, ["file_id", "line_no", "value"])
     recs = O.with_fields(lines).filter(F.col("is_record")).select("file_id", "line_no", "level")
-    blocked = distinct_lines_in_blocks(recs)
+    blocked = stored(distinct_lines_in_blocks(recs), "line_levels")
     prev = running_max(blocked, F.struct(F.col("line_no"), F.col("level")), "prev", inclusive=False)
     pairs = prev.filter(F.col("prev").isNotNull()).select(F.col("prev.level").alias("from_level"),
                                                           F.col("level").alias("to_level"))
@@ -272,7 +276,7 @@ def stack_trace_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     starts = F.col("is_record") & F.col("time_ns").isNotNull()
     recs = recs.select("file_id", "line_no", F.when(starts, F.col("level")).alias("start_level"),
                        starts.alias("is_start"))
-    blocked = distinct_lines_in_blocks(recs)
+    blocked = stored(distinct_lines_in_blocks(recs), "record_starts")
     owned = running_max(blocked, F.when(F.col("is_start"), F.col("line_no")), "owner", inclusive=True)
     owned = owned.filter(F.col("owner").isNotNull())
     return owned.groupBy("file_id", F.col("owner").alias("record_line_no")).agg(
@@ -315,14 +319,21 @@ def error_spike_hours(spark: SparkSession, data_dir: str, threshold_sd: float =
     cells = files.select("log_date").distinct().withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
     dense = cells.join(per_cell, on=["log_date", "hour"], how="left") \
         .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
-    # Population standard deviation from exact integer sums, sqrt(E[n^2] - E[n]^2): the sums are
-    # exact, so the result does not depend on the order rows are added in.
+    # With N days, sum S and sum of squares Q, n > m + t*s is N*n - S > t * sqrt(N*Q - S^2), which whole
+    # numbers decide exactly: a count that equals the limit is no spike.
     by_hour = Window.partitionBy("hour")
-    stats = dense.withColumn("m", F.avg("n").over(by_hour)) \
-        .withColumn("s", F.sqrt(F.greatest(F.lit(0.0), F.avg(F.col("n") * F.col("n")).over(by_hour)
-                                           - F.col("m") * F.col("m"))))
-    return stats.filter(F.col("n") > F.col("m") + threshold_sd * F.col("s")) \
-        .select("log_date", "hour", "n", "m", "s")
+    n = F.col("n").cast("decimal(18,0)")
+    sums = dense.withColumns({"days": F.count(F.lit(1)).over(by_hour).cast("decimal(10,0)"),
+                              "total": F.sum(n).over(by_hour).cast("decimal(19,0)"),
+                              "squares": F.sum((n * n).cast("decimal(28,0)")).over(by_hour).cast("decimal(28,0)")})
+    above = (F.col("days") * n - F.col("total")).cast("decimal(19,0)")
+    spread = F.col("days") * F.col("squares") - F.col("total") * F.col("total")
+    limit = Decimal(str(threshold_sd)) ** 2
+    share, parts = limit.as_integer_ratio()
+    spike = (above > 0) & (above * above * F.lit(parts) > spread * F.lit(share))
+    days = F.col("days").cast("double")
+    return sums.filter(spike).select("log_date", "hour", "n", (F.col("total").cast("double") / days).alias("m"),
+                                     (F.sqrt(spread.cast("double")) / days).alias("s"))
 
 
 ERROR_SPIKE_HOURS_SQL = _dedup_parsed_sql() + """,
@@ -335,9 +346,11 @@ counts AS (
   WHERE p.level = 'ERROR' AND p.time_ns IS NOT NULL GROUP BY ALL),
 dense AS (SELECT c.log_date, c.hour, coalesce(n.n, 0) AS n FROM cells c
           LEFT JOIN counts n ON c.log_date = n.log_date AND c.hour = n.hour),
-moments AS (SELECT *, avg(n) OVER (PARTITION BY hour) AS m, avg(n * n) OVER (PARTITION BY hour) AS m2 FROM dense),
-stats AS (SELECT *, sqrt(greatest(0.0, m2 - m * m)) AS s FROM moments)
-SELECT log_date, hour, n, m, s FROM stats WHERE n > m + 3 * s
+sums AS (SELECT *, CAST(count(*) OVER (PARTITION BY hour) AS HUGEINT) AS d,
+                CAST(sum(n) OVER (PARTITION BY hour) AS HUGEINT) AS t,
+                CAST(sum(n * n) OVER (PARTITION BY hour) AS HUGEINT) AS q FROM dense)
+SELECT log_date, hour, n, t / d AS m, sqrt(d * q - t * t) / d AS s FROM sums
+WHERE d * n > t AND (d * n - t) * (d * n - t) > 9 * (d * q - t * t)
 """
 
 

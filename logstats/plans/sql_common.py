@@ -6,8 +6,6 @@ row with its tokens, time text, level, message, ``time_ns``, ``matched`` and
 default grid (18:00 to 19:00 by one minute), null outside it.
 """
 
-DEFAULT_PATTERN_SQL = "'([a-c][e-g][0-3]|[A-Z][5-9][f-w]){5,15}'"
-
 PARSED_LINES_SQL = r"""
 WITH cleaned AS (
   SELECT file_id, line_no, host, value,

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -19,7 +21,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a folder a Spark write finished (it holds ``_SUCCESS``)."""
+    """True when ``path`` is a finished folder: it holds ``_SUCCESS``, which is written last."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
@@ -52,3 +54,25 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def write_unmarked(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet without the ``_SUCCESS`` marker, for a folder that is still to be published."""
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+
+
+def publish(spark: SparkSession, attempt: str, final: str) -> None:
+    """Move a written folder to its place and mark it finished once all its files are there.
+
+    Some stores move a folder file by file, so only the marker tells that
+    nothing is missing.  An unmarked folder found in the place is what a
+    stopped run left; it is moved aside into ``_incomplete``, never deleted.
+    """
+    parent, _, name = final.rpartition("/")
+    if exists(spark, final):
+        mkdirs(spark, f"{parent}/_incomplete")
+        rename(spark, final, f"{parent}/_incomplete/{name}-{uuid.uuid4().hex[:12]}")
+    mkdirs(spark, parent)
+    if not rename(spark, attempt, final):
+        raise OSError(f"could not move {attempt} to {final}")
+    write_text_file(spark, f"{final}/_SUCCESS", "")

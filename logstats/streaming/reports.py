@@ -166,14 +166,16 @@ def start_report_stream(spark: SparkSession, data_dir: str, work_dir: str,
 
 
 def stream_error_counts_by_event_window(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                                        window: str = "1 hour", delay: str = "2 hours",
+                                        window: str = "1 hour", delay: str = "2 days",
                                         max_files_per_trigger: int | None = None) -> DataFrame:
     """``ERROR`` records per host in event-time windows, closed by a watermark.
 
     Each line's event time is its shard's ``log_date`` (from the manifest, a
     static table joined to the stream) plus its time of day.  A window is
     written once the watermark (latest event time seen minus ``delay``) has
-    passed its end; lines arriving after that are dropped.  Output is an
+    passed its end; lines arriving after that are dropped.  The default delay
+    keeps every window open for shards that arrive up to two days after the
+    start of their day, in order of arrival.  Output is an
     append-only Parquet table of (window_start, window_end, host, n).
     """
     work = _work(spark, work_dir, "stream_event_windows")

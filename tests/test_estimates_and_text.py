@@ -187,9 +187,30 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<file_id:bigint>" in plan
 
 
-def test_redelivery_split_does_not_shuffle_lines(spark, small_dir):
+def test_redelivery_split_leaves_the_join_to_spark(spark, small_dir):
     from logstats.plans.shards import without_redeliveries
 
-    plan = _plan(without_redeliveries(spark.read.parquet(f"{small_dir}/log_lines.parquet")))
-    assert "SortMergeJoin" not in plan
-    assert plan.count("BroadcastHashJoin") == 2
+    df = without_redeliveries(spark.read.parquet(f"{small_dir}/log_lines.parquet"))
+    assert "strategy=broadcast" not in df._jdf.queryExecution().toString()
+
+
+def test_sample_does_not_depend_on_how_rows_are_spread(spark, odd_dir, scratch):
+    expected = Counter(map(tuple, level_analytics.stratified_sample_by_level(spark, odd_dir, fraction=0.2).collect()))
+    assert expected
+    spark.read.parquet(f"{odd_dir}/log_lines.parquet").repartition(7).write.parquet(f"{scratch}/log_lines.parquet")
+    assert Counter(map(tuple, level_analytics.stratified_sample_by_level(spark, scratch, fraction=0.2).collect())) == expected
+
+
+def test_copies_of_a_line_are_drawn_one_by_one(spark, scratch):
+    rows = [(1, 1, "h", "10:00 [t] INFO x - y")] * 1000  # made-up line, delivered a thousand times
+    spark.createDataFrame(rows, "file_id long, line_no long, host string, value string").write.parquet(f"{scratch}/log_lines.parquet")
+    assert 200 < level_analytics.stratified_sample_by_level(spark, scratch, fraction=0.3).count() < 400
+
+
+def test_any_number_of_settings_blocks(spark):
+    blocks = [(i, "18:00", "19:00", "1", "a" * (1 + i % 3), "1") for i in range(1001)]
+    settings = settings_reports.validate_settings(spark.createDataFrame(
+        blocks, "setting_id int, start_time string, end_time string, interval_minutes string, pattern string, num_output_files string"))
+    lines = spark.createDataFrame([("18:20:05 [t] INFO x - aa",)], "value string")
+    got = {r.setting_id: r.n for r in settings_reports.pattern_counts_for_settings(spark, lines, settings).collect()}
+    assert got == {i: 1 for i in range(1001) if i % 3 < 2}

@@ -1,4 +1,4 @@
-"""A golden run on a thirteen-line, seven-shard sample, and the malformed-line policies."""
+"""A golden run on an eleven-line, five-shard sample, and the malformed-line policies."""
 
 from __future__ import annotations
 
@@ -11,38 +11,37 @@ from logstats.settings import REPORT_FOLDERS, ReportSettings
 from logstats.sources import fs
 from logstats.sources.text import scan_log_lines
 
-# Made-up sample for the test: (shard, time, level, match length or None); a match of length L is
-# "bf1" repeated L/3 times.
+# Made up for the test: (shard, time, level, match length or None); a match of length L is "ce2" repeated L/3 times.
 SAMPLE = [
-    ("xaa", "18:01:34.853", "INFO", None), ("xaa", "18:01:35.300", "WARN", None),
-    ("xab", "18:01:36.754", "ERROR", 30), ("xab", "18:01:37.825", "INFO", 18),
-    ("xac", "18:01:39.064", "DEBUG", 21), ("xac", "18:01:40.470", "INFO", 15),
-    ("xad", "18:01:41.410", "ERROR", 18), ("xad", "18:01:43.086", "WARN", 15),
-    ("xae", "18:01:44.077", "INFO", 15), ("xae", "18:01:44.990", "INFO", 30),
-    ("xaf", "18:01:46.585", "INFO", 21), ("xaf", "18:01:47.924", "WARN", 18),
-    ("xag", "18:01:47.925", "INFO", None),
+    ("north-1", "18:20:05.100", "WARN", 15), ("north-1", "18:20:05.900", "INFO", None),
+    ("north-2", "18:20:11.004", "INFO", 24), ("north-2", "18:20:19.750", "DEBUG", 27),
+    ("south-1", "18:20:30.000", "ERROR", 33), ("south-1", "18:20:31.221", "ERROR", None),
+    ("south-2", "18:20:42.013", "ERROR", 15), ("south-2", "18:20:43.500", "WARN", 36),
+    ("south-2", "18:20:44.875", "WARN", 21), ("east-1", "18:20:52.640", "INFO", 18),
+    ("east-1", "18:20:59.999", "DEBUG", None),
 ]
 
 
 def sample_lines(spark):
     rows = []
     for shard, t, level, length in SAMPLE:
-        last = "plainword" if length is None else "bf1" * (length // 3)
-        rows.append((shard, f"{t} [scala-execution-context-global-25] {level:<5} HelperUtils.Parameters$ - {last}"))
+        last = "plainword" if length is None else "ce2" * (length // 3)
+        rows.append((shard, f"{t} [worker-7] {level:<5} shop.Basket - {last}"))
     return spark.createDataFrame(rows, "shard string, value string")
 
 
 def test_separate_reports(spark):
     lines = sample_lines(spark)
     interval_counts = {(r.level, r.interval_first, r.interval_last): r.n for r in R.pattern_counts(lines).collect()}
-    assert interval_counts == {("DEBUG", "18:02", "18:02"): 1, ("ERROR", "18:02", "18:02"): 2,
-                  ("INFO", "18:02", "18:02"): 5, ("WARN", "18:02", "18:02"): 2}
+    assert interval_counts == {
+        ("DEBUG", "18:21", "18:21"): 1, ("ERROR", "18:21", "18:21"): 2,
+        ("INFO", "18:21", "18:21"): 2, ("WARN", "18:21", "18:21"): 3}
     error_counts = {(r.level, r.interval_first): r.n for r in R.error_counts(lines).collect()}
-    assert error_counts == {("ERROR", "18:02"): 2}
+    assert error_counts == {("ERROR", "18:21"): 2}
     level_counts = {r.level: r.n for r in R.level_token_counts(lines).collect()}
-    assert level_counts == {"DEBUG": 1, "ERROR": 2, "INFO": 7, "WARN": 3}
+    assert level_counts == {"DEBUG": 2, "ERROR": 3, "INFO": 3, "WARN": 3}
     longest = {r.level: r.max_match_length for r in R.longest_match(lines).collect()}
-    assert longest == {"DEBUG": 21, "ERROR": 30, "INFO": 30, "WARN": 18}
+    assert longest == {"DEBUG": 27, "ERROR": 33, "INFO": 24, "WARN": 36}
 
 
 def test_golden_run(spark, scratch):
@@ -51,22 +50,22 @@ def test_golden_run(spark, scratch):
     got = {}
     for r in read_written_reports(spark, scratch).collect():
         got.setdefault(r.report, []).append(r.line)
-    assert got[REPORT_FOLDERS["longest"]] == ["DEBUG,21", "ERROR,30", "INFO,30", "WARN,18"]
-    assert got[REPORT_FOLDERS["levels"]] == ["DEBUG,1", "ERROR,2", "INFO,7", "WARN,3"]
-    assert got[REPORT_FOLDERS["errors"]] == ["ERROR, 18:02, 18:02,2"]
+    assert got[REPORT_FOLDERS["longest"]] == ["DEBUG,27", "ERROR,33", "INFO,24", "WARN,36"]
+    assert got[REPORT_FOLDERS["levels"]] == ["DEBUG,2", "ERROR,3", "INFO,3", "WARN,3"]
+    assert got[REPORT_FOLDERS["errors"]] == ["ERROR, 18:21, 18:21,2"]
     assert got[REPORT_FOLDERS["intervals"]] == [
-        "DEBUG, 18:02, 18:02,1", "ERROR, 18:02, 18:02,2", "INFO, 18:02, 18:02,5", "WARN, 18:02, 18:02,2"]
+        "DEBUG, 18:21, 18:21,1", "ERROR, 18:21, 18:21,2", "INFO, 18:21, 18:21,2", "WARN, 18:21, 18:21,3"]
     typed = read_report_text(spark, scratch).filter(F.col("report") == REPORT_FOLDERS["intervals"])
     assert {(r.level, r.interval_first, r.interval_last, r.value) for r in typed.collect()} == {
-        ("DEBUG", "18:02", "18:02", 1), ("ERROR", "18:02", "18:02", 2),
-        ("INFO", "18:02", "18:02", 5), ("WARN", "18:02", "18:02", 2)}
+        ("DEBUG", "18:21", "18:21", 1), ("ERROR", "18:21", "18:21", 2),
+        ("INFO", "18:21", "18:21", 2), ("WARN", "18:21", "18:21", 3)}
     with pytest.raises(FileExistsError):
         run_reports(spark, sample_lines(spark), scratch)
 
 
 def test_out_of_bounds_key_and_many_files(spark, scratch):
     lines = sample_lines(spark).union(spark.createDataFrame(
-        [("x", "17:00:00.000 [main] ERROR a - " + "bf1" * 6)], "shard string, value string"))
+        [("x", "17:00:00.000 [main] ERROR a - " + "ce2" * 6)], "shard string, value string"))
     run_reports(spark, lines, scratch, ReportSettings(num_output_files=3))
     folder = f"{scratch}/{REPORT_FOLDERS['intervals']}"
     files = [n for n in fs.list_names(spark, folder) if n.startswith("part-")]
@@ -82,7 +81,7 @@ def test_out_of_bounds_key_and_many_files(spark, scratch):
 
 
 def test_malformed_policy(spark, scratch):
-    bad = spark.createDataFrame([("s", "25:61 [main] ERROR a - " + "bf1" * 5), ("s", "\tat x")],
+    bad = spark.createDataFrame([("s", "25:61 [main] ERROR a - " + "ce2" * 5), ("s", "\tat x")],
                                 "shard string, value string")
     lines = sample_lines(spark).union(bad)
     skip = {r.level: r.n for r in R.pattern_counts(lines).collect()}
@@ -136,3 +135,20 @@ def test_command_line_run(spark, tmp_path, scratch):
     with pytest.raises(ValueError):
         main(["--input", str(src), "--output", scratch + "-bad", "--interval-minutes", "ten"])
     assert main(["--input", str(src), "--output", scratch, "--resume"]) is None
+
+
+def test_levels_of_any_characters_come_back(spark, scratch):
+    levels = ["A\rB", "A\u0085B", "A\u2028B", "a,b,", "é"]
+    lines = spark.createDataFrame([(f"18:20:05 [t] {level} x - " + "ce2" * 5,) for level in levels], "value string")
+    run_reports(spark, lines, scratch)
+    typed = read_report_text(spark, scratch).filter(F.col("report") == REPORT_FOLDERS["intervals"])
+    assert sorted((r.level, r.interval_first, r.value) for r in typed.collect()) == sorted((x, "18:21", 1) for x in levels)
+
+
+def test_failed_policy_check_leaves_no_folder(spark, scratch):
+    bad = sample_lines(spark).union(spark.createDataFrame([("s", "two tokens")], "shard string, value string"))
+    with pytest.raises(ValueError):
+        run_reports(spark, bad, scratch, ReportSettings(on_malformed="fail"))
+    assert not fs.exists(spark, scratch)
+    # level names can be counted in any line
+    assert run_reports(spark, bad, scratch, ReportSettings(on_malformed="fail"), reports=("levels",)) == ["levels"]

@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from logstats.operators.ranking import top_k_with_ties
+from logstats.operators.ranking import rank_scores, top_k_with_ties
 from logstats.operators.sequence import distinct_lines_in_blocks, running_max
 
 _rows = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.one_of(st.none(), st.integers(0, 6))),
@@ -69,3 +69,8 @@ def test_without_redeliveries_keeps_one_copy(spark):
     df = spark.createDataFrame(rows, "file_id long, line_no long, host string, value string")
     got = sorted(map(tuple, without_redeliveries(df).collect()))
     assert got == sorted(set(rows))
+
+
+def test_ranks_past_the_range_of_an_int(spark):
+    hist = spark.createDataFrame([("a", 5, 1), ("a", 4, 3_000_000_000), ("a", 3, 7), ("b", 1, 2)], "g string, s int, n_rows long")
+    assert sorted(map(tuple, rank_scores(hist, ["g"], "s", 2).collect())) == [("a", 4, 2), ("a", 5, 1), ("b", 1, 1)]
