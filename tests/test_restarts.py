@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from logstats.plans import incremental, reports, run_reports, shards
+from logstats.sources import fs
 from logstats.streaming import reports as streaming
 from tests.conftest import rows_of
 
@@ -49,7 +54,7 @@ def test_stream_restart_equals_batch(spark, small_dir, tmp_path):
 def test_event_windows_close_behind_the_watermark(spark, small_dir, tmp_path):
     from pyspark.sql import functions as F
 
-    out = streaming.stream_error_counts_by_event_window(spark, small_dir, str(tmp_path / "w"))
+    out = streaming.stream_error_counts_by_event_window(spark, small_dir, str(tmp_path / "w"), delay="2 hours")
     lines = shards.line_timestamps(spark, small_dir)
     raw = spark.read.parquet(f"{small_dir}/log_lines.parquet")
     # every delivered row counts (the stream does not remove copies), so rebuild from all rows
@@ -90,3 +95,78 @@ def test_long_running_report_stream(spark, small_dir, tmp_path):
     assert latest_snapshot_path(spark, f"{work}/snapshots") is not None
     again = streaming.stream_run_all_reports(spark, small_dir, work)
     assert rows_of(again) == rows_of(run_reports.run_all_reports(spark, small_dir))
+
+
+def test_streams_read_folders_of_part_files(spark, small_dir, scratch):
+    lines = spark.read.parquet(f"{small_dir}/log_lines.parquet")
+    lines.repartition(3).write.parquet(f"{scratch}/log_lines.parquet")
+    spark.read.parquet(f"{small_dir}/log_files.parquet").write.parquet(f"{scratch}/log_files.parquet")
+    pairs = [
+        (streaming.stream_pattern_counts_by_level_interval, reports.pattern_counts_by_level_interval),
+        (streaming.stream_error_counts_by_interval, reports.error_counts_by_interval),
+        (streaming.stream_level_token_counts, reports.level_token_counts),
+        (streaming.stream_longest_match_by_level, reports.longest_match_by_level),
+        (streaming.stream_dedup_lines, shards.dedup_redelivered_lines),
+        (streaming.stream_quarantine_malformed_lines, shards.quarantine_malformed_lines),
+        (streaming.stream_run_all_reports, run_reports.run_all_reports),
+    ]
+    for stream, batch in pairs:
+        assert rows_of(stream(spark, scratch)) == rows_of(batch(spark, small_dir)), stream.__name__
+    assert streaming.stream_error_counts_by_event_window(spark, scratch, delay="0 seconds").count() > 0
+
+
+def test_error_and_longest_match_streams_resume(spark, small_dir, tmp_path):
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    work = str(tmp_path / "work")
+    for part in (0, 1):
+        _stage_parts(small_dir, str(tmp_path), 2)
+        name = f"log_lines_{part:03d}.parquet"
+        (tmp_path / name).rename(arrivals / name)
+        errors = streaming.stream_error_counts_by_interval(spark, str(arrivals), work + "-errors")
+        longest = streaming.stream_longest_match_by_level(spark, str(arrivals), work + "-longest")
+    assert rows_of(errors) == rows_of(reports.error_counts_by_interval(spark, small_dir))
+    assert rows_of(longest) == rows_of(reports.longest_match_by_level(spark, small_dir))
+
+
+def test_event_windows_wait_for_shards_that_are_on_time(spark, tmp_path):
+    """Shards made up for the test arrive one by one, up to two days after their day began."""
+    days = [dt.date(2026, 2, 1) + dt.timedelta(days=i) for i in range(6)]
+    files, arrivals = [], []
+    for i, day in enumerate(days):
+        for late in (25, 47):
+            files.append((10 * i + late, "h", "s", "p", day, dt.datetime.combine(day, dt.time()) + dt.timedelta(hours=late)))
+    spark.createDataFrame(files, "file_id long, host string, service string, path string, log_date date, arrived_at timestamp") \
+        .write.parquet(f"{tmp_path}/log_files.parquet")
+    for n, (file_id, *_) in enumerate(sorted(files, key=lambda f: f[5])):
+        lines = [(file_id, k, "h", f"{hour:02d}:30 [t] ERROR a - b") for k, hour in enumerate((0, 12, 23))]
+        table = pa.Table.from_pylist([dict(zip(("file_id", "line_no", "host", "value"), row, strict=True)) for row in lines])
+        path = tmp_path / f"log_lines_{n:03d}.parquet"
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
+        arrivals.append(path)
+    got = streaming.stream_error_counts_by_event_window(spark, str(tmp_path), max_files_per_trigger=1).collect()
+    closed = days[-1] - dt.timedelta(days=2)
+    assert {r.n for r in got} == {2}
+    assert {r.window_start.date() for r in got} == {d for d in days if d <= closed}
+
+
+def test_half_copied_folders_are_done_again(spark, odd_dir, scratch):
+    """A store that moves folders file by file may stop in between: all files but the marker's."""
+    lines = spark.read.parquet(f"{odd_dir}/log_lines.parquet").select("value")
+    run_reports.run_reports(spark, lines, f"{scratch}/reports", reports=("levels",))
+    halves = {"reports/output_freq_by_error_timeInterval": "part-0.txt", "ingest/plans/batch_id=0": "part-0.parquet",
+              "ingest/lines/batch_id=0": "part-0.parquet", "counts/versions/batch_id=0": "files/part-0.parquet",
+              "stream/snapshots/batch_id=000000000000": "part-0.parquet"}
+    for folder, name in halves.items():
+        fs.mkdirs(spark, f"{scratch}/{folder}")
+        fs.write_text_file(spark, f"{scratch}/{folder}/{name}", "cut off")
+    run_reports.run_reports(spark, lines, f"{scratch}/reports", resume=True)
+    assert rows_of(run_reports.read_written_reports(spark, f"{scratch}/reports")) == \
+        rows_of(run_reports.run_all_reports(spark, odd_dir))
+    assert rows_of(incremental.incremental_file_ingest(spark, odd_dir, f"{scratch}/ingest")) == \
+        rows_of(incremental.incremental_file_ingest(spark, odd_dir))
+    assert rows_of(incremental.merge_new_files_into_counts(spark, odd_dir, f"{scratch}/counts")) == \
+        rows_of(incremental.merge_new_files_into_counts(spark, odd_dir))
+    assert rows_of(streaming.stream_level_token_counts(spark, odd_dir, f"{scratch}/stream")) == \
+        rows_of(reports.level_token_counts(spark, odd_dir))
