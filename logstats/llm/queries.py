@@ -83,7 +83,10 @@ def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in each document: how many of each known kind, a digest of their places, and all places."""
     found = secret_scan.add_secrets(read_columns(spark, data_dir, "documents", "doc_id", "text"))
     base = F.filter("secrets", lambda s: ~s.startswith(secret_scan.LEARNT + ":"))
-    counts = [F.array_size(F.filter("secrets", lambda s, kind=kind: s.startswith(kind + ":"))).cast("long").alias(f"n_{kind}")
-              for kind in secret_scan.PATTERNS]
+
+    def number_of(kind: str) -> Column:
+        return F.array_size(F.filter("secrets", lambda s: s.startswith(kind + ":"))).cast("long").alias(f"n_{kind}")
+
+    counts = [number_of(kind) for kind in secret_scan.PATTERNS]
     return found.select("doc_id", *counts, F.sha2(F.array_join(base, ",").cast("binary"), 256).alias("base_sha256"),
                         F.array_join("secrets", ",").alias("spans"))
