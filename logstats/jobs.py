@@ -16,12 +16,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from logstats.plans import (
+    incidents,
     incremental,
     interval_analytics,
     level_analytics,
     mining,
     record_steps,
     reports,
+    rewrites,
     run_reports,
     settings_reports,
     shards,
@@ -100,6 +102,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "message_template_mining": mining.message_template_mining,
     "line_anomaly_scoring": mining.line_anomaly_scoring,
     "error_count_forecast": mining.error_count_forecast,
+    "build_log_records_table": rewrites.build_log_records_table,
+    "merge_service_timelines": rewrites.merge_service_timelines,
+    "redact_log_lines": rewrites.redact_log_lines,
+    "crash_groups": incidents.crash_groups,
+    "error_incidents": incidents.error_incidents,
+    "error_cascades_between_services": incidents.error_cascades_between_services,
 }
 
 
