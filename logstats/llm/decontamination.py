@@ -90,19 +90,19 @@ def find_passages(docs: DataFrame, tests: DataFrame, text: str = "text", item_id
         .select(*key, "window", "size", "lists", (F.col("at") - F.col("place")).alias("start"), "rank")
     agreed = starts.filter("start >= 0").groupBy(*key, "window", "start", "size", "lists") \
         .agg(F.expr("bit_or(shiftleft(1, rank))").alias("ranks")).filter(F.bit_count("ranks") == F.col("lists"))
-    places = stored(agreed.groupBy(*key).agg(F.collect_list(F.struct("start", "size", "window")).alias("places")), "places")
-    lowered = keyed.join(places, key).select(*key, F.transform(_words(own), _lower).alias("w"), "places")
-    same = F.filter("places", lambda p: F.xxhash64(F.slice("w", p["start"] + 1, p["size"])) == p["window"])
-    matches = stored(lowered.select(*key, same.alias("places")).filter(F.array_size("places") > 0).distinct(), "matches")
-    items = matches.select(*key, F.explode(F.array_distinct(F.col("places.window"))).alias("window")) \
-        .join(windows.select("window", "item").distinct(), "window") \
-        .groupBy(*key).agg(F.array_sort(F.collect_set("item")).alias("items"))
-    found = stored(matches.join(items, key).select(
-        *key, F.array_sort(F.transform("places", lambda p: F.struct(p["start"].alias("start"), p["size"].alias("size")))).alias("spans"),
-        "items"), "passages")
-    return keyed.select(*key, "row", F.array_size(_words(own)).cast("long").alias("n_words")).join(found, key, "left").select(
-        "row", "n_words", F.coalesce("spans", F.array().cast("array<struct<start:int,size:int>>")).alias("spans"),
-        _covered(F.col("spans")).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+    items = windows.groupBy("window").agg(F.collect_set("item").alias("items"))
+    places = agreed.join(_sent(stored(items, "window_items")), "window") \
+        .groupBy(*key).agg(F.collect_list(F.struct("start", "size", "window", "items")).alias("places"))
+    # One-element explode: the words of a document are cut once, not again for each place.
+    compared = keyed.join(stored(places, "places"), key, "left").select("row", "places", F.explode(F.array(_words(own))).alias("w"))
+    same = F.filter("places", lambda p: F.xxhash64(
+        F.transform(F.slice("w", p["start"] + 1, p["size"]), _lower)) == p["window"])
+    found = compared.select("row", F.array_size("w").cast("long").alias("n_words"), F.explode(F.array(same)).alias("found"))
+    spans = F.array_sort(F.transform("found", lambda p: F.struct(p["start"].alias("start"), p["size"].alias("size"))))
+    found = found.select("row", "n_words", F.coalesce(spans, F.array().cast("array<struct<start:int,size:int>>")).alias("spans"),
+                         F.array_sort(F.array_distinct(F.flatten("found.items"))).alias("items"))
+    return found.select("row", "n_words", "spans", _covered(F.col("spans")).alias("n_hit"),
+                        F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
 def _covered(spans: Column) -> Column:
