@@ -8,6 +8,7 @@ known state itself if there is none.
 
 from __future__ import annotations
 
+from heapq import heappop, heappush
 from math import log, sqrt
 
 #: Chance to tell two equal states apart; smallest chance of a character that a state never saw.
@@ -40,9 +41,12 @@ def _alike(a: _State, b: _State) -> bool:
     return True
 
 
-def _fold(into: _State, tree: _State) -> None:
-    """Add the counts of a part of the prefix tree to a state and those that follow it."""
-    pairs = [(into, tree)]
+def _fold(into: _State, tree: _State) -> list[_State]:
+    """Add the counts of a part of the prefix tree to a state and those that follow it.
+
+    Returns the states that took over followers from the tree.
+    """
+    pairs, grown = [(into, tree)], []
     while pairs:
         into, tree = pairs.pop()
         into.seen += tree.seen
@@ -54,6 +58,8 @@ def _fold(into: _State, tree: _State) -> None:
                 pairs.append((known, follower))
             else:
                 into.next[c] = (n, follower)
+                grown.append(into)
+    return grown
 
 
 class Automaton:
@@ -70,28 +76,23 @@ class Automaton:
                 at = follower
                 at.seen += 1
             at.ends += 1
-        known, ids, place = [root], {id(root)}, 0
-        while place < len(known):
-            state = known[place]
+        known, number, waiting = [root], {id(root): 0}, [0]
+        while waiting:
+            state = known[heappop(waiting)]
             for c in sorted(state.next):
                 n, follower = state.next[c]
-                if id(follower) in ids:
+                if id(follower) in number:
                     continue
                 same = next((k for k in known if _alike(k, follower)), None)
                 if same is None:
+                    number[id(follower)] = len(known)
+                    heappush(waiting, len(known))
                     known.append(follower)
-                    ids.add(id(follower))
                 else:
                     state.next[c] = (n, same)
-                    _fold(same, follower)
-                    if same is not state and known.index(same) < place:
-                        place = known.index(same) - 1  # it may have got new followers
-                        break
-                    if same is state:
-                        place -= 1
-                        break
-            place += 1
-        number = {id(s): i for i, s in enumerate(known)}
+                    for grown in _fold(same, follower):
+                        if id(grown) in number:
+                            heappush(waiting, number[id(grown)])
         #: Per state: the log chance to end, and per character its log chance and the state after it.
         self.states = [(log(max(s.ends / max(s.seen, 1), UNSEEN)),
                         {c: (log(n / s.seen), number[id(f)]) for c, (n, f) in s.next.items()}) for s in known]

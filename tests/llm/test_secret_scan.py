@@ -6,7 +6,10 @@ import random
 import re
 from math import exp
 
-from logstats.llm.automata import Automaton
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from logstats.llm.automata import UNSEEN, Automaton
 from logstats.llm.secret_scan import KINDS, add_secrets
 
 HEX, WORD = "0123456789abcdef", "etaoinshrdlu"
@@ -52,3 +55,14 @@ def test_automaton_learns_a_loop():
     assert len(learnt.states) < 20
     assert learnt.score("id-0110") > learnt.score("0110-id") + 1
     assert exp(learnt.score("id-" + "10" * 20)) > 0.3
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.integers(0, 10**6), st.integers(1, 8), st.integers(30, 600))
+def test_automaton_counts_add_up(seed, letters, n):
+    pick = random.Random(seed)
+    forms = ["".join(pick.choices("abcdefgh"[:letters], k=pick.randrange(1, 9))) for _ in range(6)]
+    examples = [pick.choice(forms) + "".join(pick.choices("xyz01", k=pick.randrange(6))) for _ in range(n)]
+    for end, follow in Automaton(examples).states:
+        # Chances of the end and of each character sum to one; an end never seen keeps a small chance.
+        assert abs(sum(exp(chance) for chance, _ in follow.values()) + exp(end) - 1) < 2 * UNSEEN
