@@ -66,19 +66,19 @@ def test_anomaly_scores_match_template_shares(spark, small_dir):
 
 def test_forecast_matches_plain_computation(spark, odd_dir):
     settings = ReportSettings()
-    per_shard = R.pattern_counts_indexed(log_lines(spark, odd_dir, ["file_id", "value"]), settings,
-                                         by=("file_id",), level="ERROR").toPandas()
+    lines = log_lines(spark, odd_dir, ["file_id", "line_no", "value"]).dropDuplicates(["file_id", "line_no"])
+    per_shard = R.pattern_counts_indexed(lines, settings, by=("file_id",), level="ERROR").toPandas()
     files = log_files(spark, odd_dir, ["file_id", "log_date"]).filter(F.col("log_date").isNotNull()).toPandas()
     per_shard = per_shard[per_shard.interval_index.notna()].merge(files, on="file_id")
     days = sorted(files.log_date.unique())
-    d0, d1 = days[0], days[-1]
+    d0 = days[0]
     got = {r.interval_first: r for r in mining.error_count_forecast(spark, odd_dir).collect()}
     assert len(got) == settings.grid.n_intervals
     for k in range(1, settings.grid.n_intervals + 1):
         counts = per_shard[per_shard.interval_index == k].groupby("log_date").n.sum()
         series = pd.Series([int(counts.get(d, 0)) for d in days], index=days)
         x = np.array([(d - d0).days for d in days], dtype=float)
-        recent = series[[(d - d0).days > (d1 - d0).days - 7 for d in days]]
+        recent = series.iloc[-7:]
         label = f"{(18 * 60 + k) // 60:02d}:{(18 * 60 + k) % 60:02d}"
         row = got[label]
         assert row.n_days == len(days)
