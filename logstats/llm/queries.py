@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstats.llm import bpe, decontamination, html_text, line_dedup, quality_model, quality_rules, secret_scan, simhash, substring_dedup, toxicity
+from logstats.llm import (
+    bpe,
+    decontamination,
+    html_text,
+    line_dedup,
+    quality_model,
+    quality_rules,
+    secret_scan,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
 from logstats.llm.tables import read_columns
 
 

@@ -1,22 +1,9 @@
-"""Tables that cut a long job into parts: written to the shared folder and read back."""
+"""The tables that the jobs read."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logstats.session import fresh_path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet under the shared folder and read back.
-
-    Later steps start from the files, so a lost executor costs a few reads
-    and not the steps before, and Spark knows the size of what it joins.
-    """
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def read_columns(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     """The named columns of a Parquet table in ``data_dir``."""

@@ -7,7 +7,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from logstats.llm.word_hashes import RangeHashes, Words, _BYTE, mix
+from logstats.llm.word_hashes import BYTE_VALUES, RangeHashes, Words, mix
 
 SYMBOLS = b"#*$%&|<>"
 #: Classes of characters: lower case, upper case, digits, white space, marks of prose, symbols, other ASCII, other.
@@ -99,7 +99,7 @@ class TextStatistics:
     def _count_common(self, words: Words, n: int) -> None:
         names, known, order = common_words()
         lower = np.frombuffer(words.raw.lower(), np.uint8)
-        hashes = RangeHashes(_BYTE[lower]).of(words.starts, words.ends)
+        hashes = RangeHashes(BYTE_VALUES[lower]).of(words.starts, words.ends)
         at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
         column = np.where(known[at] == hashes, order[at], len(names))
         width = len(names) + 1

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logstats.llm.arrow_rows import add_columns, pieces
-from logstats.llm.word_hashes import RangeHashes, Words, _BYTE
+from logstats.llm.word_hashes import BYTE_VALUES, RangeHashes, Words
 
 SLOTS = 1 << 20
 #: Most labelled texts to learn from, taken by a hash of their ids; most slots that get weights.

@@ -29,7 +29,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+#: A 64-bit value for each byte.
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _WHITE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 
@@ -85,7 +86,7 @@ class Words:
         self.text = np.repeat(np.arange(len(self.counts)), self.counts)
 
     def byte_hashes(self) -> RangeHashes:
-        return RangeHashes(_BYTE[self.data])
+        return RangeHashes(BYTE_VALUES[self.data])
 
     def hashes(self) -> np.ndarray:
         """One hash per word."""
