@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from logstats.llm.arrow_rows import add_columns
 
 #: Words remembered per worker, and the longest of them in characters.
-REMEMBERED, REMEMBERED_LENGTH = 400_000, 64
+REMEMBERED, REMEMBERED_LENGTH = 300_000, 64
 
 
 def _byte_characters() -> list[str]:

@@ -43,7 +43,7 @@ def _powers_of_size(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first powers of the base and of its inverse, ``n`` or more; sizes are rounded up to be reused."""
-    return _powers_of_size(1 << max(21, int(n).bit_length()))
+    return _powers_of_size(1 << max(20, int(n).bit_length()))
 
 
 class RangeHashes:
