@@ -60,12 +60,19 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/logstats/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+ROWS_PER_FILE = 200_000
+
+
+def stored(df: DataFrame, name: str, most_rows: int | None = None) -> DataFrame:
     """``df`` written as Parquet under the shared folder and read back.
 
     Later steps start from the files, so a lost executor costs a few reads
     and not the steps before, and Spark knows the size of what it joins.
+    Where the caller knows that there are no more than ``most_rows``, they go
+    to files of about ``ROWS_PER_FILE``, not to one for each shuffle partition.
     """
+    if most_rows is not None:
+        df = df.coalesce(1 + most_rows // ROWS_PER_FILE)
     path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
