@@ -225,7 +225,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
         "k1 bigint, k2 int, start int, anchor bigint, content bigint, windows array<bigint>"), "segments_found")
     spans = found.select("k1", "k2", "start", "anchor", "content").join(_repeated_segments(found), ["anchor", "content"])
     spans = spans.groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "mask")).alias("spans"))
-    joined = keyed.join(stored(spans, "spans"), ["k1", "k2"], "left") \
+    joined = keyed.join(spans, ["k1", "k2"], "left") \
         .select("row", words_of, F.coalesce("spans", F.array().cast("array<struct<start:int,mask:bigint>>")).alias("spans"))
     layout = f"row {keyed.schema['row'].dataType.simpleString()}, n_words bigint, n_removed bigint, kept string"
     return joined.mapInArrow(_without_repeats(window), layout)
