@@ -14,19 +14,21 @@ def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count(F.lit(1)), F.sum(mark)).first())
 
 
-def _contract(links: DataFrame, both_ways: bool) -> DataFrame:
+def _contract(links: DataFrame, both_ways: bool, most: int) -> DataFrame:
     """Hook neighbours of each node to the smallest among them and the node.
 
     ``both_ways``: larger neighbours only, seen from both ends (large star);
     else smaller neighbours and the node itself, seen from the larger end
     (small star).  The smallest neighbours are stored before the join, so
-    that Spark can split the rows of a node with very many links.
+    that Spark can split the rows of a node with very many links.  There are
+    at most ``most`` links.
     """
     if both_ways:
         seen = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
     else:
         seen = links
-    least = stored(seen.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "stars")
+    least = stored(seen.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "stars",
+                   2 * most if both_ways else most)
     joined = seen.join(least, "u")
     if both_ways:
         hooked = joined.filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -49,7 +51,9 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     links = stored(links, "links")
     before = _state(links)
     while before[0]:
-        links = stored(_contract(stored(_contract(links, True), "large_star"), False), "small_star")
+        most = before[0]  # a contraction never adds links
+        links = stored(_contract(links, True, most), "large_star", most)
+        links = stored(_contract(links, False, most), "small_star", most)
         now = _state(links)
         if now == before:
             break
