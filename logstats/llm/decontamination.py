@@ -61,7 +61,7 @@ def _rare_terms(windows: DataFrame, words: DataFrame) -> DataFrame:
     places = stored(places, "test_terms")
     counts = words.join(_sent(places.select("term").distinct()), "term").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     of_window = Window.partitionBy("window")  # at most as many rows as a window has words
-    ranked = places.join(stored(counts, "term_counts"), "term") \
+    ranked = places.join(counts, "term") \
         .withColumn("found", F.count(F.lit(1)).over(of_window)) \
         .withColumn("rank", F.row_number().over(of_window.orderBy("n", "place"))) \
         .withColumn("least", F.min("n").over(of_window)) \
@@ -91,10 +91,10 @@ def find_passages(docs: DataFrame, tests: DataFrame, text: str = "text", item_id
     agreed = starts.filter("start >= 0").groupBy(*key, "window", "start", "size", "lists") \
         .agg(F.expr("bit_or(shiftleft(1, rank))").alias("ranks")).filter(F.bit_count("ranks") == F.col("lists"))
     items = windows.groupBy("window").agg(F.collect_set("item").alias("items"))
-    places = agreed.join(_sent(stored(items, "window_items")), "window") \
+    places = agreed.join(_sent(items), "window") \
         .groupBy(*key).agg(F.collect_list(F.struct("start", "size", "window", "items")).alias("places"))
     # One-element explode: the words of a document are cut once, not again for each place.
-    compared = keyed.join(stored(places, "places"), key, "left").select("row", "places", F.explode(F.array(_words(own))).alias("w"))
+    compared = keyed.join(places, key, "left").select("row", "places", F.explode(F.array(_words(own))).alias("w"))
     same = F.filter("places", lambda p: F.xxhash64(
         F.transform(F.slice("w", p["start"] + 1, p["size"]), _lower)) == p["window"])
     found = compared.select("row", F.array_size("w").cast("long").alias("n_words"), F.explode(F.array(same)).alias("found"))
