@@ -32,6 +32,15 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line, F.lit(" \t\r")))
 
 
+def _n_words(lines: Column) -> Column:
+    return F.regexp_count(F.array_join(lines, "\n"), F.lit(r"[\p{L}\p{M}\p{N}]+"))
+
+
+def _among(lines: Column, hashes: Column) -> Column:
+    """Those of ``lines`` whose hashes are among ``hashes``, which may be null."""
+    return F.filter(lines, lambda line: F.coalesce(F.array_contains(hashes, _line_hash(line)), F.lit(False)))
+
+
 def remove_boilerplate_lines(docs: DataFrame, text: str = "text", site: str = "source",
                              most_share: float = MOST_SHARE, least_pages: int = LEAST_PAGES) -> DataFrame:
     """Drop lines that stand on more than ``most_share`` of their site's pages.
@@ -39,17 +48,28 @@ def remove_boilerplate_lines(docs: DataFrame, text: str = "text", site: str = "s
     Returns ``row`` (the row of ``docs`` whole), ``kept`` (its text without
     those lines), ``n_lines`` and ``n_removed``.  Lines are compared without
     white space at their ends; blank lines stay.  A line counts once per page
-    however often it stands there.  A page that would lose all it says is a
-    copy of other pages rather than a page with boilerplate, and stays whole.
-    Rows without a site form one site; a null text stays null, with no lines.
+    however often it stands there.
+
+    A page with most of its words in such lines may be one of many near copies
+    of an article, whose text must not vanish with all of them.  It loses only
+    lines that are as common on the site's other pages.  A page that would lose
+    all it says stays whole.  Rows without a site form one site; a null text
+    stays null, with no lines.
     """
     lines = F.split(F.col(f"row.`{text}`").cast("string"), "\n")
     rows = whole_rows(docs).select("row", F.coalesce(F.col(f"row.`{site}`").cast("string"), F.lit("")).alias("site"))
     blank = F.xxhash64(F.lit(""))
     hashes = F.array_remove(F.array_distinct(F.transform(F.coalesce(lines, F.array(F.lit(""))), _line_hash)), blank)
-    sites = stored(boilerplate_lines(rows.select("site", hashes.alias("hashes")), most_share, least_pages), "boilerplate")
-    joined = rows.join(sites.withColumnRenamed("lines", "common"), "site", "left").select("row", "common", lines.alias("lines"))
-    left = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("common", _line_hash(line)), F.lit(False)))
+    common = stored(boilerplate_lines(rows.select("site", hashes.alias("hashes")), most_share, least_pages), "common_lines") \
+        .withColumnRenamed("lines", "common")
+    # Null texts and pages without words are no copies.
+    copied = F.coalesce(2 * _n_words(_among(lines, F.col("common"))) > _n_words(lines), F.lit(False))
+    others = rows.join(common, "site").select("site", F.when(copied, F.array().cast("array<bigint>")).otherwise(hashes).alias("hashes"))
+    usual = boilerplate_lines(others, most_share, least_pages).withColumnRenamed("lines", "usual")
+    sites = stored(common.join(usual, "site", "left"), "boilerplate")
+    joined = rows.join(sites, "site", "left") \
+        .select("row", lines.alias("lines"), F.when(copied, F.coalesce("usual", F.array().cast("array<bigint>"))).otherwise(F.col("common")).alias("gone"))
+    left = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("gone", _line_hash(line)), F.lit(False)))
     cut = joined.select("row", "lines", left.alias("left"))
     says = F.exists("left", lambda line: _line_hash(line) != blank)
     cut = cut.select("row", "lines", F.when(says, F.col("left")).otherwise(F.col("lines")).alias("left"))

@@ -38,3 +38,12 @@ def test_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a\nb", "s")] * 6 + [(2, "a\nc", "s")], "doc_id bigint, text string, source string")
     assert sorted(r.kept for r in remove_boilerplate_lines(docs).collect()) == ["a\nb"] * 6 + ["c"]
     assert remove_boilerplate_lines(docs.limit(0)).count() == 0
+
+
+def test_text_of_near_copies_stays(spark):
+    article = "\n".join(f"sentence {k} of an article that many pages copy" for k in range(6))
+    rows = [(i, f"Home | News\n{article}\nread {i} times") for i in range(30)]
+    rows += [(100 + i, f"Home | News\na story of its own, number {i}, told at some length") for i in range(60)]
+    docs = spark.createDataFrame([(*r, "s") for r in rows], "doc_id bigint, text string, source string")
+    got = {r.row.doc_id: r.kept for r in remove_boilerplate_lines(docs).collect()}
+    assert got == {i: text.removeprefix("Home | News\n") for i, text in rows}
