@@ -13,7 +13,8 @@ from logstats.session import stored
 def keep_prose(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     references = quality_rules.language_references(docs)
-    return quality_rules.judge_documents(whole_rows(docs), F.col("row.text"), references).filter("kept").select("row.*")
+    judged = quality_rules.judge_documents(whole_rows(docs), F.col("row.text"), references, lang=F.col("row.lang"))
+    return judged.filter("kept").select("row.*")
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

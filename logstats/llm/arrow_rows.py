@@ -51,33 +51,36 @@ def whole_rows(df: DataFrame) -> DataFrame:
     return df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row"))
 
 
-def add_columns(df: DataFrame, column: str | Column, added: str, compute: Callable[[pa.Array], list]) -> DataFrame:
+def add_columns(df: DataFrame, column: str | Column, added: str, compute: Callable[..., list],
+                beside: str | Column | None = None) -> DataFrame:
     """Add the columns of the DDL string ``added``, computed by ``compute`` from the texts of ``column``,
     a name or an expression.
 
     ``compute`` gets the texts of some rows, never null, and returns one array
-    or list per added column.  A column of ``df`` with the name of an added
+    or list per added column.  With ``beside``, a further column or expression,
+    it gets the strings of that as well, which may be null.  A column of ``df`` with the name of an added
     one, in any case, gives way to it.
     """
     new = StructType.fromDDL(added)
     taken = {f.name.lower() for f in new}
     kept = [f for f in df.schema if f.name.lower() not in taken]
     names = [f.name for f in kept]
-    source = "_text_of_row"
+    source, second = "_text_of_row", "_beside_text"
     schema = StructType(kept + list(new))
     types = [_arrow_type(f.dataType.simpleString()) for f in new]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in pieces(batch, source):
+                more = [rows.column(i) for i in range(len(names) + 1, rows.num_columns)]
                 made = [x if isinstance(x, pa.Array) else pa.array(x, type=t)
-                        for x, t in zip(compute(texts), types, strict=True)]
+                        for x, t in zip(compute(texts, *more), types, strict=True)]
                 old = [rows.column(i) for i in range(len(names))]
                 yield pa.RecordBatch.from_arrays(old + made, names=names + [f.name for f in new])
 
-    text = df[f"`{column}`"] if isinstance(column, str) else column
-    return df.select(*[df[f"`{n}`"] for n in names], text.cast("string").alias(source)) \
-        .mapInArrow(run, schema)
+    read = [(df[f"`{c}`"] if isinstance(c, str) else c).cast("string").alias(name)
+            for c, name in ((column, source), (beside, second)) if c is not None]
+    return df.select(*[df[f"`{n}`"] for n in names], *read).mapInArrow(run, schema)
 
 
 def _arrow_type(name: str) -> pa.DataType:

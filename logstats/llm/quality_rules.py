@@ -3,7 +3,9 @@
 Each text has two histograms, over classes of characters and over common
 words.  The same histograms summed over all documents of a language are its
 reference.  A text's divergence is its Jensen-Shannon distance to the nearest
-reference, the mean over both histograms.
+reference, the mean over both histograms.  For a language without a list of
+common words, characters alone count, and its reference only serves texts with
+that label, which may stand for anything.
 """
 
 from __future__ import annotations
@@ -32,25 +34,24 @@ _COUNTS = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines big
 
 
 def _sum_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = list(COMMON_WORDS)
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
         for rows, texts in pieces(batch, "text"):
             counts = TextStatistics(texts)
             both = np.hstack([counts.classes, counts.common])
             languages = np.array(rows.column(0).to_pylist(), object)
-            for name in names:
-                if (own := languages == name).any():
-                    sums[name] = sums.get(name, 0) + both[own].sum(axis=0)
+            for name in set(languages) - {None}:
+                sums[name] = sums.get(name, 0) + both[languages == name].sum(axis=0)
     for name, total in sums.items():
         yield pa.RecordBatch.from_arrays(
             [pa.array([name] * len(total)), pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total, pa.int64())],
             names=["lang", "bin", "n"])
 
 
-def language_references(docs: DataFrame, text: str | Column = "text", lang: str = "lang") -> dict[str, list[int]]:
-    """Summed histograms of all documents of each known language: a few hundred numbers whatever the input."""
-    parts = docs.select(F.col(lang).cast("string"), (F.col(text) if isinstance(text, str) else text).cast("string").alias("text")) \
+def language_references(docs: DataFrame, text: str | Column = "text", lang: str | Column = "lang") -> dict[str, list[int]]:
+    """Summed histograms of all documents of each language: some hundred numbers for each, whatever the input."""
+    parts = docs.select((F.col(lang) if isinstance(lang, str) else lang).cast("string").alias("lang"),
+                        (F.col(text) if isinstance(text, str) else text).cast("string").alias("text")) \
         .mapInArrow(_sum_by_language, "lang string, bin int, n bigint")
     found: dict[str, list[int]] = {}
     for name, _, n in sorted(parts.groupBy("lang", "bin").agg(F.sum("n")).collect()):
@@ -70,30 +71,41 @@ def _distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
 
 
 def _judge(references: dict[str, list[int]]):
-    known = [np.array(r, float) for r in references.values()]
+    known = {name: np.array(r, float) for name, r in references.items()}
 
-    def compute(texts: pa.Array) -> list:
+    def compute(texts: pa.Array, langs: pa.Array) -> list:
         x = TextStatistics(texts)
         split = x.classes.shape[1]
-        far = [(_distance(x.classes, r[:split]) + _distance(x.common, r[split:])) / 2 for r in known]
-        nearest = np.min(far, axis=0) if far else np.zeros(len(texts))
+        languages = np.array(langs.fill_null("").to_pylist(), object)
+        unnamed = np.array(langs.is_null())
+        judged = unnamed | np.array([name in known for name in languages], bool)
+        nearest = np.full(len(texts), np.inf)
+        for name, r in known.items():
+            at = np.flatnonzero(judged if name in COMMON_WORDS else unnamed | (languages == name))
+            far = _distance(x.classes[at], r[:split])
+            if name in COMMON_WORDS:
+                far = (far + _distance(x.common[at], r[split:])) / 2
+            nearest[at] = np.minimum(nearest[at], far)
+        nearest[np.isinf(nearest)] = 0
         return [pa.array(c, pa.int64()) for c in (x.n_words, x.word_chars, x.n_symbols, x.n_dup_lines, x.n_repeat_words)] \
             + [pa.array(nearest)]
     return compute
 
 
 def judge_documents(docs: DataFrame, text: str | Column = "text", references: dict[str, list[int]] | None = None,
-                    most_divergence: float = MOST_DIVERGENCE) -> DataFrame:
+                    most_divergence: float = MOST_DIVERGENCE, lang: str | Column = "lang") -> DataFrame:
     """Add the counts, ``divergence``, ``base_failed`` and ``kept`` to each document.
 
     ``base_failed``: fewer than 50 words, or over half of them repeated.
     ``kept``: the plain rules hold, and the text lies within
     ``most_divergence`` of a reference.  ``references`` default to those of
-    ``docs`` itself; without any, only the plain rules count.  A null text has
-    no words.  Columns of ``docs`` with these names give way.
+    ``docs`` itself.  Only the plain rules count for a text whose language has
+    none, and its divergence is 0; a text without a language is held against
+    all references.  A null text has no words.  Columns of ``docs`` with these
+    names give way.
     """
-    references = language_references(docs, text) if references is None else references
-    counted = add_columns(docs, text, _COUNTS, _judge(references))
+    references = language_references(docs, text, lang) if references is None else references
+    counted = add_columns(docs, text, _COUNTS, _judge(references), lang)
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     return counted.withColumn("base_failed", failed) \
         .withColumn("kept", ~F.col("base_failed") & (F.col("divergence") <= most_divergence))

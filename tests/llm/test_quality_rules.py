@@ -55,3 +55,20 @@ def test_without_references_only_the_plain_rules_count(spark):
     assert language_references(docs) == {}
     assert {r.doc_id: r.kept for r in judge_documents(docs).collect()} == {1: True, 2: False}
     assert judge_documents(docs.limit(0)).count() == 0
+
+
+def test_prose_of_every_language_is_kept(spark):
+    pick = random.Random(4)
+
+    def cyrillic(n: int) -> str:
+        return " ".join("".join(pick.choices("оеаинтсрвлкмдпу", k=pick.randrange(2, 10))) for _ in range(n)) + "."
+
+    rows = [(i, prose(pick, 100), "en") for i in range(20)] + [(100 + i, cyrillic(100), "ru") for i in range(20)]
+    rows += [(200, cyrillic(100), "bg"), (201, cyrillic(100), None)]  # too little for a reference; no language
+    junk = [(300, cyrillic(100).replace(" ", " *** ### "), "ru"), (301, prose(pick, 100).replace(" ", "*** ### "), "en"),
+            (302, cyrillic(100), "en")]
+    rows += junk + [(400 + i, "*** ### " + " ".join(f"{k}*##{i}" for k in range(200)), "none") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = {r.doc_id for r in judge_documents(docs).filter("kept").collect()}
+    assert {i for i, _, _ in rows if i < 300} <= kept
+    assert not kept & {i for i, _, _ in junk}
