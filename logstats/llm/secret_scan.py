@@ -1,21 +1,25 @@
 """Credentials in texts: by known patterns, and by formats learnt from what the patterns find.
 
 The values that the patterns find are labelled examples of each kind.  One
-automaton per kind, and one for ordinary long tokens, say how likely any token
-is under each; a token much likelier as a credential is one.
+automaton per kind, and some for ordinary long tokens, say how likely any token
+is under each; a token much likelier as a credential is one.  Tokens outside
+the patterns' spans may be credentials themselves, however many.  So ordinary
+are only those that a model of such tokens explains better than the labelled
+credentials do, which no model can do for tokens of a credential's format.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from math import inf, log
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logstats.llm.arrow_rows import add_columns, pieces
-from logstats.llm.automata import Automaton
+from logstats.llm.automata import UNSEEN, Automaton
 from logstats.session import stored
 
 #: Pattern, group that holds the value, and the value's least length.
@@ -33,8 +37,10 @@ _CANDIDATE = re.compile(r"(?a)(?<![\w+/=-])[A-Za-z0-9+/_=-]{16,}(?![\w+/=-])")
 MOST_EXAMPLES, LEAST_EXAMPLES = 2000, 20
 #: Longer values teach nothing about formats; tokens of any length are scored.
 LONGEST_EXAMPLE = 200
-#: How much likelier than an ordinary token, per character in natural logarithms, beyond the likeliest ordinary one.
+#: Differences that count between two models of a token, per character in natural logarithms.
 MARGIN = 0.1
+#: How much less likely than every held-out labelled credential a credential may be; other lengths cost some of it.
+SLACK = 0.5
 
 
 def known_spans(text: str) -> list[tuple[int, int, str, str]]:
@@ -66,30 +72,55 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(values, pa.string())], names=["kind", "value"])
 
 
+def _by_characters(tokens: list[str]) -> list[list[str]]:
+    """Tokens with the same classes of characters together; rare combinations form one group."""
+    groups: dict[tuple, list[str]] = {}
+    for t in tokens:
+        groups.setdefault(tuple(bool(re.search(c, t)) for c in ("[a-z]", "[A-Z]", "[0-9]", "[^a-zA-Z0-9]")), []).append(t)
+    rare = [t for g in groups.values() if len(g) < LEAST_EXAMPLES for t in g]
+    return [g for g in [*groups.values(), rare] if len(g) >= LEAST_EXAMPLES]
+
+
 class Formats:
-    """Automata of credentials and of ordinary tokens, and how far a credential must lie from the latter."""
+    """Automata of credentials and of ordinary tokens, and how likely a credential must be at least."""
 
     def __init__(self, examples: dict[str, list[str]]):
-        ordinary = examples.get(LEARNT, [])
-        self._kinds = [Automaton(v) for k, v in sorted(examples.items()) if k != LEARNT and len(v) >= LEAST_EXAMPLES]
-        self._ordinary = Automaton(ordinary) if len(ordinary) >= LEAST_EXAMPLES else None
-        self._least = 0.0
+        labelled = [v for k, v in sorted(examples.items()) if k != LEARNT and len(v) >= LEAST_EXAMPLES]
+        self._kinds = [(Automaton(v), min(map(Automaton(v[::2]).score, v[1::2])) - SLACK) for v in labelled]
+        self._ordinary: list[Automaton] = []
         if self.ready:
-            scores = sorted(map(self.score, ordinary))
-            self._least = max(0.0, scores[int(0.99 * len(scores))]) + MARGIN
+            groups = map(self._without_credentials, _by_characters(examples.get(LEARNT, [])))
+            self._ordinary = [Automaton(g) for g in groups if g]
+
+    def _without_credentials(self, tokens: list[str]) -> list[str]:
+        """Drop tokens that a model of the others explains no better than the labelled credentials do, until none is left."""
+        while len(tokens) >= LEAST_EXAMPLES:
+            halves = tokens[::2], tokens[1::2]
+            models = Automaton(halves[1]), Automaton(halves[0])
+            left = [t for half, model in zip(halves, models, strict=True) for t in half
+                    if self._as_credential(t) < model.score(t) - MARGIN]
+            if len(left) == len(tokens):
+                return tokens
+            tokens = left
+        return []
 
     @property
     def ready(self) -> bool:
-        return bool(self._kinds) and self._ordinary is not None
+        return bool(self._kinds)
+
+    def _as_credential(self, token: str) -> float:
+        """How likely a token is as a credential; minus infinity if it is like none."""
+        return max((chance for a, least in self._kinds if (chance := a.score(token)) >= least), default=-inf)
 
     def score(self, token: str) -> float:
-        return max(a.score(token) for a in self._kinds) - self._ordinary.score(token)
+        """How much likelier a token is as a credential than as an ordinary one."""
+        return self._as_credential(token) - max((a.score(token) for a in self._ordinary), default=log(UNSEEN))
 
     def spans(self, text: str) -> list[tuple[int, int, str]]:
         known = known_spans(text)
         spans = [(a, b, kind) for a, b, kind, _ in known]
         if self.ready:
-            spans += [(m.start(), m.end(), LEARNT) for m in _candidates(text, known) if self.score(m[0]) > self._least]
+            spans += [(m.start(), m.end(), LEARNT) for m in _candidates(text, known) if self.score(m[0]) > MARGIN]
         return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

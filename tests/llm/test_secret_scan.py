@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from logstats.llm.automata import UNSEEN, Automaton
-from logstats.llm.secret_scan import KINDS, add_secrets
+from logstats.llm.secret_scan import KINDS, Formats, add_secrets
 
 HEX, WORD = "0123456789abcdef", "etaoinshrdlu"
 
@@ -42,6 +42,21 @@ def test_known_and_learnt_credentials(spark):
     assert learnt[105] == ["format:0:22"]
 
 
+def test_many_bare_credentials():
+    pick = random.Random(9)
+
+    def tokens(letters: str, length: int, n: int) -> list[str]:
+        return ["".join(pick.choices(letters, k=length)) for _ in range(n)]
+
+    known, bare = tokens(HEX, 32, 200), tokens(HEX, 22, 900)
+    ordinary = tokens(WORD, 18, 300) + tokens("0123456789", 16, 100)
+    for some in (1, 30, 900):
+        formats = Formats({"assign": known, "format": sorted(ordinary + bare[:some])})
+        found = [t for t in bare[:some] if formats.spans(t) == [(0, 22, "format")]]
+        assert len(found) >= 0.97 * some  # a few have hardly a letter, like the ordinary numbers
+        assert not any(formats.spans(t) for t in ordinary)
+
+
 def test_without_examples_the_patterns_stand_alone(spark):
     docs = spark.createDataFrame([(None, "token: abcdef0123"), (None, None)], "doc_id bigint, text string")
     assert sorted(r.secrets for r in add_secrets(docs).collect()) == [[], ["assign:0:17"]]
