@@ -5,6 +5,8 @@ test word stands in the documents.  The index then holds the postings, (word,
 document, position), of the words that are rarest in some window.  A posting
 less the word's place in the window says where the window would start; where
 the lists of a window's rare words agree, the document itself is compared.
+Where they nearly agree, words may have been changed or inserted, and the
+document is searched for most of the window's words.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from logstats.session import stored
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Lists to intersect per window at most; a list more than ``LONGER`` times the shortest is left to the comparison.
 LISTS, LONGER = 3, 20
+#: For a near match: words by which the starts may differ, and words of a window that may be missing.
+SHIFT, MISSING = 3, 2
 #: Rows of up to some dozens of bytes that are sent to every worker; larger tables are joined by shuffling.
 MOST_SENT = 2_000_000
 
@@ -53,9 +57,9 @@ def test_windows(tests: DataFrame, text: str, item_id: str, window: int) -> Data
 
 
 def _rare_terms(windows: DataFrame, words: DataFrame) -> DataFrame:
-    """(``term``, ``window``, ``place``, ``size``, ``rank``, ``lists``): the rarest words of each window.
+    """(``term``, ``window``, ``place``, ``size``, ``rank``, ``lists``, ``whole``): the rarest words of each window.
 
-    Windows with a word that no document has are left out.
+    Windows with more than ``MISSING`` words that no document has are left out; those with any are not ``whole``.
     """
     places = windows.dropDuplicates(["window"]).select("window", F.array_size("terms").alias("size"), F.posexplode("terms").alias("place", "term"))
     places = stored(places, "test_terms")
@@ -65,9 +69,9 @@ def _rare_terms(windows: DataFrame, words: DataFrame) -> DataFrame:
         .withColumn("found", F.count(F.lit(1)).over(of_window)) \
         .withColumn("rank", F.row_number().over(of_window.orderBy("n", "place"))) \
         .withColumn("least", F.min("n").over(of_window)) \
-        .filter((F.col("found") == F.col("size")) & (F.col("rank") <= LISTS) & (F.col("n") <= LONGER * F.col("least")))
+        .filter((F.col("found") >= F.col("size") - MISSING) & (F.col("rank") <= LISTS) & (F.col("n") <= LONGER * F.col("least")))
     return stored(ranked.withColumn("lists", F.count(F.lit(1)).over(of_window))
-                  .select("term", "window", "place", "size", "rank", "lists"), "rare_terms")
+                  .select("term", "window", "place", "size", "rank", "lists", (F.col("found") == F.col("size")).alias("whole")), "rare_terms")
 
 
 def find_passages(docs: DataFrame, tests: DataFrame, text: str = "text", item_id: str = "item_id",
@@ -76,8 +80,10 @@ def find_passages(docs: DataFrame, tests: DataFrame, text: str = "text", item_id
 
     Returns ``row`` (the row of ``docs`` whole), ``n_words``, ``spans`` (first
     word and number of words of each occurring window, in order), ``n_hit``
-    (words inside any of them) and ``items`` (ids of the test texts they come
-    from, as strings in order, nulls left out).  A test text shorter than a
+    (words inside any of them), ``items`` (ids of the test texts they come
+    from, as strings in order, nulls left out) and ``near_items`` (the same for
+    windows of which all but ``MISSING`` words stand close together, exact ones
+    included; only full windows count).  A test text shorter than a
     window counts as a whole; null texts have no words.
     """
     keyed = whole_rows(docs).select(F.xxhash64("row").alias("k1"), F.hash("row").alias("k2"), "row")
@@ -87,22 +93,41 @@ def find_passages(docs: DataFrame, tests: DataFrame, text: str = "text", item_id
     words = keyed.select(*key, F.posexplode(_words(own)).alias("at", "w")).select(*key, "at", _lower(F.col("w")).alias("term"))
     postings = stored(words.join(_sent(rare.select("term").distinct()), "term"), "postings")
     starts = postings.join(_sent(rare), "term") \
-        .select(*key, "window", "size", "lists", (F.col("at") - F.col("place")).alias("start"), "rank")
-    agreed = starts.filter("start >= 0").groupBy(*key, "window", "start", "size", "lists") \
+        .select(*key, "window", "size", "lists", "whole", (F.col("at") - F.col("place")).alias("start"), "rank") \
+        .repartition(*key, "window")  # dealt once for both kinds of matches
+    agreed = starts.filter("start >= 0 and whole").groupBy(*key, "window", "start", "size", "lists") \
         .agg(F.expr("bit_or(shiftleft(1, rank))").alias("ranks")).filter(F.bit_count("ranks") == F.col("lists"))
-    items = windows.groupBy("window").agg(F.collect_set("item").alias("items"))
-    places = agreed.join(_sent(items), "window") \
-        .groupBy(*key).agg(F.collect_list(F.struct("start", "size", "window", "items")).alias("places"))
+    # Any two starts that differ by up to SHIFT share one of the overlapping stretches.
+    stretch = F.floor(F.col("start") / (SHIFT + 1))
+    close = starts.filter(F.col("size") == window).withColumn("stretch", F.explode(F.array(stretch, stretch + 1))) \
+        .groupBy(*key, "window", "stretch", "size", "lists").agg(F.expr("bit_or(shiftleft(1, rank))").alias("ranks")) \
+        .filter(F.bit_count("ranks") >= F.least("lists", F.lit(2))) \
+        .select(*key, "window", ((F.col("stretch") - 1) * (SHIFT + 1)).cast("int").alias("start"), "size", F.lit(True).alias("near"))
+    items = windows.groupBy("window").agg(F.collect_set("item").alias("items"), F.first("terms").alias("terms"))
+    both = agreed.select(*key, "window", "start", "size", F.lit(False).alias("near")).unionByName(close)
+    place = F.struct("start", "size", "window", "items", "near", F.when(F.col("near"), F.col("terms")).alias("terms"))
+    places = both.join(_sent(items), "window").groupBy(*key).agg(F.collect_list(place).alias("places"))
     # One-element explode: the words of a document are cut once, not again for each place.
     compared = keyed.join(places, key, "left").select("row", "places", F.explode(F.array(_words(own))).alias("w"))
-    same = F.filter("places", lambda p: F.xxhash64(
-        F.transform(F.slice("w", p["start"] + 1, p["size"]), _lower)) == p["window"])
-    found = compared.select("row", F.array_size("w").cast("long").alias("n_words"), F.explode(F.array(same)).alias("found"))
+    same = F.filter("places", lambda p: ~p["near"] & (F.xxhash64(
+        F.transform(F.slice("w", p["start"] + 1, p["size"]), _lower)) == p["window"]))
+
+    def most_words(p: Column) -> Column:
+        first = F.greatest(p["start"] - SHIFT, F.lit(0))
+        around = F.transform(F.slice("w", first + 1, p["start"] + p["size"] + 3 * SHIFT + 1 - first), _lower)
+        # A word that a window repeats must be near as often.
+        there = F.aggregate(F.array_distinct(p["terms"]), F.lit(0), lambda n, term: n + F.least(
+            *[F.array_size(F.filter(words, lambda x: x == term)) for words in (p["terms"], around)]))
+        return p["near"] & (F.array_size(F.array_except(p["terms"], around)) <= MISSING) & (there >= p["size"] - MISSING)
+
+    near = F.array_sort(F.array_distinct(F.flatten(F.transform(F.filter("places", most_words), lambda p: p["items"]))))
+    found = compared.select("row", F.array_size("w").cast("long").alias("n_words"), F.explode(F.array(same)).alias("found"),
+                            F.coalesce(near, F.array().cast("array<string>")).alias("near_items"))
     spans = F.array_sort(F.transform("found", lambda p: F.struct(p["start"].alias("start"), p["size"].alias("size"))))
     found = found.select("row", "n_words", F.coalesce(spans, F.array().cast("array<struct<start:int,size:int>>")).alias("spans"),
-                         F.array_sort(F.array_distinct(F.flatten("found.items"))).alias("items"))
+                         F.array_sort(F.array_distinct(F.flatten("found.items"))).alias("items"), "near_items")
     return found.select("row", "n_words", "spans", _covered(F.col("spans")).alias("n_hit"),
-                        F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+                        F.coalesce("items", F.array().cast("array<string>")).alias("items"), "near_items")
 
 
 def _covered(spans: Column) -> Column:

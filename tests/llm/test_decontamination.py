@@ -54,3 +54,13 @@ def test_repeated_rows_and_empty_tables(spark):
     assert [(r.n_hit, r["items"]) for r in find_passages(docs, tests).collect()] == [(2, ["1"])] * 2
     assert [r.n_hit for r in find_passages(docs, tests.limit(0)).collect()] == [0, 0]
     assert find_passages(docs.limit(0), tests).count() == 0
+
+
+def test_changed_and_inserted_words(spark):
+    words = [f"w{i}" for i in range(40)]
+    changed = [f"new{i}" if i % 8 == 4 else w for i, w in enumerate(words)]
+    inserted = [x for i, w in enumerate(words) for x in ([w, "more"] if i % 8 == 4 else [w])]
+    docs = [(i, " ".join(["before"] * 30 + w + ["after"] * 30)) for i, w in enumerate([words, changed, inserted, words[::4], ["the", "the"]])]
+    got = find_passages(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                        spark.createDataFrame([(1, " ".join(words)), (2, "the " * 12)], "item_id bigint, text string")).collect()
+    assert {r.row.doc_id: (r.n_hit, r.near_items) for r in got} == {0: (40, ["1"]), 1: (0, ["1"]), 2: (0, ["1"]), 3: (0, []), 4: (0, [])}
