@@ -13,6 +13,7 @@ from logstats.llm import (
     quality_model,
     quality_rules,
     secret_scan,
+    sharding,
     simhash,
     substring_dedup,
     toxicity,
@@ -101,3 +102,13 @@ def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [number_of(kind) for kind in secret_scan.PATTERNS]
     return found.select("doc_id", *counts, F.sha2(F.array_join(base, ",").cast("binary"), 256).alias("base_sha256"),
                         F.array_join("secrets", ",").alias("spans"))
+
+
+def documents_in_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight runs of the documents in order of their ids, equal in bytes, with each document's place in its shard."""
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text").select(
+        "doc_id", F.crc32(text).alias("text_crc32"), (F.octet_length(text) + 1).alias("size"))
+    placed = sharding.assign_shards(docs, 8, ["doc_id", "size", "text_crc32"], size="size")
+    return placed.select("row.doc_id", F.col("row.size").cast("long").alias("size"), "row.text_crc32", F.lit("bytes").alias("law"),
+                         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
