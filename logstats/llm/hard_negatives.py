@@ -24,8 +24,8 @@ from logstats.session import stored
 CODES = 5
 #: Anchors searched for in one scan of the rows; they are sent to every worker.
 ANCHORS_AT_ONCE = 8192
-#: Pairs estimated at once in a worker.
-PAIRS_AT_ONCE = 1 << 20
+#: Rows after which a worker sets aside what is no longer good enough, and pairs that it estimates or scores at once.
+ROWS_AT_ONCE, PAIRS_AT_ONCE = 1024, 1 << 17
 FLOATS, WORDS = np.dtype("<f8"), np.dtype("<u8")
 
 
@@ -139,26 +139,23 @@ def _search(coded: DataFrame, wanted: Requests, k: int, same_label: bool) -> Dat
         asked = sent.value
         found = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         floor = asked.least.astype(np.float64)  # what a score must reach, rising as better rows are found
-        for batch in batches:
-            n = batch.num_rows
-            if not n:
-                continue
-            ids, labels = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            vectors, codes = _vectors(batch.column(2), n), Codes.unpacked(batch.column(3), n)
-            step, new = max(1, PAIRS_AT_ONCE // n), [found]
+        for rows in (batch.slice(i, ROWS_AT_ONCE) for batch in batches for i in range(0, batch.num_rows, ROWS_AT_ONCE)):
+            n = rows.num_rows
+            ids, labels = rows.column(0).to_numpy(), rows.column(1).to_numpy()
+            vectors, codes = _vectors(rows.column(2), n), Codes.unpacked(rows.column(3), n)
+            step, new = PAIRS_AT_ONCE // n, [found]
             for first in range(0, len(asked.ids), step):
                 part = slice(first, first + step)
                 low, high = asked.codes.taken(part).bounds(codes)
-                alike = (asked.labels[part, None] == labels) == same_label
-                alike &= asked.ids[part, None] != ids
+                alike = ((asked.labels[part, None] == labels) == same_label) & (asked.ids[part, None] != ids)
                 begin, end = np.searchsorted(asked.anchor, [first, first + step])
                 own = asked.anchor[begin:end] - first
-                open_ = alike[own] & (high[own] >= floor[begin:end, None]) & (low[own] <= asked.greatest[begin:end, None])
-                request, row = np.nonzero(open_)
-                request += begin
-                scores = np.einsum("ij,ij->i", asked.vectors[asked.anchor[request]], vectors[row]).astype(np.int64)
-                fits = (scores >= floor[request]) & (scores <= asked.greatest[request])
-                new.append((request[fits], ids[row[fits]], scores[fits]))
+                request, row = np.nonzero(alike[own] & (high[own] >= floor[begin:end, None]) & (low[own] <= asked.greatest[begin:end, None]))
+                for some in range(0, len(row), PAIRS_AT_ONCE):
+                    these, of = row[some:some + PAIRS_AT_ONCE], request[some:some + PAIRS_AT_ONCE] + begin
+                    scores = np.einsum("ij,ij->i", asked.vectors[asked.anchor[of]], vectors[these]).astype(np.int64)
+                    fits = (scores >= floor[of]) & (scores <= asked.greatest[of])
+                    new.append((of[fits], ids[these[fits]], scores[fits]))
             found = _best(*map(np.concatenate, zip(*new, strict=True)), k)
             last = np.flatnonzero(np.bincount(found[0], minlength=len(floor)) == k)
             floor[last] = found[2][np.searchsorted(found[0], last, side="right") - 1]
