@@ -12,6 +12,8 @@ from logstats.session import stored
 MOST_SHARE = 0.05
 #: Lines on fewer pages stay, so that sites of a few pages lose nothing.
 LEAST_PAGES = 5
+#: A page is like a near copy of an article if this share of its words, and this many, stand in common lines.
+COPIED_SHARE, COPIED_WORDS = 0.8, 50
 
 
 def boilerplate_lines(pages: DataFrame, most_share: float = MOST_SHARE, least_pages: int = LEAST_PAGES) -> DataFrame:
@@ -50,10 +52,12 @@ def remove_boilerplate_lines(docs: DataFrame, text: str = "text", site: str = "s
     white space at their ends; blank lines stay.  A line counts once per page
     however often it stands there.
 
-    A page with most of its words in such lines may be one of many near copies
-    of an article, whose text must not vanish with all of them.  It loses only
-    lines that are as common on the site's other pages.  A page that would lose
-    all it says stays whole.  Rows without a site form one site; a null text
+    A page with nearly all of its words in such lines (``COPIED_SHARE``, and
+    ``COPIED_WORDS`` of them) may be one of many near copies of an article,
+    whose text must not vanish with all of them.  It loses only lines that are
+    boilerplate among the site's other pages, counted by themselves.  A page
+    that would lose all it says stays whole.  Rows without a site form one
+    site; a null text
     stays null, with no lines.
     """
     lines = F.split(F.col(f"row.`{text}`").cast("string"), "\n")
@@ -63,8 +67,9 @@ def remove_boilerplate_lines(docs: DataFrame, text: str = "text", site: str = "s
     common = stored(boilerplate_lines(rows.select("site", hashes.alias("hashes")), most_share, least_pages), "common_lines") \
         .withColumnRenamed("lines", "common")
     # Null texts and pages without words are no copies.
-    copied = F.coalesce(2 * _n_words(_among(lines, F.col("common"))) > _n_words(lines), F.lit(False))
-    others = rows.join(common, "site").select("site", F.when(copied, F.array().cast("array<bigint>")).otherwise(hashes).alias("hashes"))
+    n_common = _n_words(_among(lines, F.col("common")))
+    copied = F.coalesce((n_common >= COPIED_WORDS) & (n_common >= COPIED_SHARE * _n_words(lines)), F.lit(False))
+    others = rows.join(common, "site").filter(~copied).select("site", hashes.alias("hashes"))
     usual = boilerplate_lines(others, most_share, least_pages).withColumnRenamed("lines", "usual")
     sites = stored(common.join(usual, "site", "left"), "boilerplate")
     joined = rows.join(sites, "site", "left") \
