@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -51,6 +52,15 @@ def whole_rows(df: DataFrame) -> DataFrame:
     return df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row"))
 
 
+def keyed_rows(df: DataFrame) -> DataFrame:
+    """``whole_rows`` with 96 bits of hashes, ``k1`` and ``k2``, that name a row by its content.
+
+    Rows that differ only in columns that Spark can't hash, such as maps, have one name.
+    """
+    hashed = [F.col(f"row.`{f.name}`") for f in df.schema if not re.search("map<|variant", f.dataType.simpleString())]
+    return whole_rows(df).select(F.xxhash64(*hashed).alias("k1"), F.hash(*hashed).alias("k2"), "row")
+
+
 def add_columns(df: DataFrame, column: str | Column, added: str, compute: Callable[..., list],
                 beside: str | Column | None = None) -> DataFrame:
     """Add the columns of the DDL string ``added``, computed by ``compute`` from the texts of ``column``,
@@ -63,24 +73,23 @@ def add_columns(df: DataFrame, column: str | Column, added: str, compute: Callab
     """
     new = StructType.fromDDL(added)
     taken = {f.name.lower() for f in new}
-    kept = [f for f in df.schema if f.name.lower() not in taken]
-    names = [f.name for f in kept]
-    source, second = "_text_of_row", "_beside_text"
-    schema = StructType(kept + list(new))
+    # As one struct, so that the columns' own names and types don't matter on the way.
+    own = F.struct(F.lit(True).alias("_row"), *[df[f"`{c}`"] for c in df.columns if c.lower() not in taken]).alias("row")
+    read = [(df[f"`{c}`"] if isinstance(c, str) else c).cast("string").alias(name)
+            for c, name in ((column, "text"), (beside, "beside")) if c is not None]
+    rows = df.select(own, *read)
     types = [_arrow_type(f.dataType.simpleString()) for f in new]
+    names = ["row", *new.names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in pieces(batch, source):
-                more = [rows.column(i) for i in range(len(names) + 1, rows.num_columns)]
+            for piece, texts in pieces(batch, "text"):
                 made = [x if isinstance(x, pa.Array) else pa.array(x, type=t)
-                        for x, t in zip(compute(texts, *more), types, strict=True)]
-                old = [rows.column(i) for i in range(len(names))]
-                yield pa.RecordBatch.from_arrays(old + made, names=names + [f.name for f in new])
+                        for x, t in zip(compute(texts, *piece.columns[2:]), types, strict=True)]
+                yield pa.RecordBatch.from_arrays([piece.column(0), *made], names=names)
 
-    read = [(df[f"`{c}`"] if isinstance(c, str) else c).cast("string").alias(name)
-            for c, name in ((column, source), (beside, second)) if c is not None]
-    return df.select(*[df[f"`{n}`"] for n in names], *read).mapInArrow(run, schema)
+    added_to = rows.mapInArrow(run, StructType([rows.schema["row"], *new]))
+    return added_to.select(*[F.col(f"row.`{n}`") for n in rows.schema["row"].dataType.names[1:]], *new.names)
 
 
 def _arrow_type(name: str) -> pa.DataType:

@@ -16,7 +16,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logstats.llm.arrow_rows import whole_rows
+from logstats.llm.arrow_rows import keyed_rows
 from logstats.session import stored
 
 #: Runs of ASCII characters other than letters and digits part words.
@@ -86,7 +86,7 @@ def find_passages(docs: DataFrame, tests: DataFrame, text: str = "text", item_id
     included; only full windows count).  A test text shorter than a
     window counts as a whole; null texts have no words.
     """
-    keyed = whole_rows(docs).select(F.xxhash64("row").alias("k1"), F.hash("row").alias("k2"), "row")
+    keyed = keyed_rows(docs)
     key, own = ["k1", "k2"], F.col(f"row.`{text}`")
     windows = stored(test_windows(tests, test_text, item_id, window), "test_windows")
     rare = _rare_terms(windows, keyed.select(F.explode(_words(own)).alias("w")).select(_lower(F.col("w")).alias("term")))

@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from logstats.llm.arrow_rows import pieces, whole_rows
+from logstats.llm.arrow_rows import keyed_rows, pieces
 from logstats.llm.word_hashes import RangeHashes, Words, mix
 from logstats.session import stored
 
@@ -217,7 +218,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
     if not ANCHOR_WORDS < window < ANCHOR_WORDS + 62:
         raise ValueError(f"window must be between {ANCHOR_WORDS + 1} and {ANCHOR_WORDS + 61} words, got {window}")
     # Rows are named by their content: rows that are equal in it lose the same words.
-    keyed = whole_rows(docs).select(F.xxhash64("row").alias("k1"), F.hash("row").alias("k2"), "row")
+    keyed = keyed_rows(docs)
     words_of = F.coalesce(F.col(f"row.`{text}`").cast("string"), F.lit("")).alias("text")
     sketch = docs.sparkSession.sparkContext.broadcast(_repeated_cells(keyed.select(words_of), window))
     found = stored(keyed.select("k1", "k2", words_of).mapInArrow(
@@ -227,5 +228,5 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
     spans = spans.groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "mask")).alias("spans"))
     joined = keyed.join(spans, ["k1", "k2"], "left") \
         .select("row", words_of, F.coalesce("spans", F.array().cast("array<struct<start:int,mask:bigint>>")).alias("spans"))
-    layout = f"row {keyed.schema['row'].dataType.simpleString()}, n_words bigint, n_removed bigint, kept string"
+    layout = StructType([keyed.schema["row"], *StructType.fromDDL("n_words bigint, n_removed bigint, kept string")])
     return joined.mapInArrow(_without_repeats(window), layout)
