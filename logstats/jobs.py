@@ -25,10 +25,13 @@ from logstats.plans import (
     reports,
     rewrites,
     run_reports,
+    search,
     settings_reports,
     shards,
+    sketches,
 )
 from logstats.session import get_session
+from logstats.streaming import incidents as stream_incidents
 from logstats.streaming import reports as streaming
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -108,6 +111,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "crash_groups": incidents.crash_groups,
     "error_incidents": incidents.error_incidents,
     "error_cascades_between_services": incidents.error_cascades_between_services,
+    "state_at_error": incidents.state_at_error,
+    "search_log_lines": search.search_log_lines,
+    "distinct_messages_in_period": sketches.distinct_messages_in_period,
+    "stream_error_incidents": stream_incidents.stream_error_incidents,
+    "stream_error_cascades": stream_incidents.stream_error_cascades,
 }
 
 

@@ -63,17 +63,22 @@ FROM traces LEFT JOIN log_files USING (file_id) GROUP BY signature
 """
 
 
-def dated_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``ERROR`` records with their service, host and time in microseconds, each shard line once.
+def dated_records(spark: SparkSession, data_dir: str, level: str | None = None) -> DataFrame:
+    """Records, of one ``level`` if given, with their service, host and time ``at`` in microseconds, each shard line once.
 
     Shards that are unlisted or have no day are left out.
     """
-    recs = O.parse_time_of_day(log_lines(spark, data_dir))
-    recs = recs.filter((F.col("level") == "ERROR") & F.col("time_ns").isNotNull())
+    recs = O.parse_time_of_day(log_lines(spark, data_dir)).filter(F.col("is_record") & F.col("time_ns").isNotNull())
+    recs = recs.filter(F.col("level") == level) if level else recs
     files = log_files(spark, data_dir, ["file_id", "log_date", "service"]).filter(F.col("log_date").isNotNull())
     at = F.unix_date("log_date").cast("long") * MICROS_PER_DAY + LF.times.idiv(F.col("time_ns"), F.lit(1000))
-    return distinct_lines(recs.select("file_id", "line_no", "host", "time_ns")).join(files, "file_id") \
-        .select("service", "host", at.alias("at"))
+    return distinct_lines(recs.select("file_id", "line_no", "host", "level", "time_ns")).join(files, "file_id") \
+        .select("file_id", "line_no", "service", "host", "level", at.alias("at"))
+
+
+def dated_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``ERROR`` records with their service, host and time in microseconds, each shard line once."""
+    return dated_records(spark, data_dir, "ERROR").select("service", "host", "at")
 
 
 def error_incidents(spark: SparkSession, data_dir: str, quiet_seconds: int = 300) -> DataFrame:
@@ -103,7 +108,7 @@ def error_incidents(spark: SparkSession, data_dir: str, quiet_seconds: int = 300
         F.timestamp_micros("ended").alias("ended_at"), "n_errors", "n_hosts")
 
 
-_ERRORS_SQL = r"""
+ERRORS_SQL = r"""
 WITH lines AS (
   SELECT DISTINCT ON (file_id, line_no) file_id, host,
          string_split(rtrim(CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END, ' '), ' ') AS t
@@ -118,7 +123,7 @@ errors AS (
   SELECT f.service, timed.host, epoch_us(CAST(f.log_date AS TIMESTAMP)) + us AS moment
   FROM timed JOIN log_files f USING (file_id) WHERE us IS NOT NULL AND f.log_date IS NOT NULL)"""
 
-ERROR_INCIDENTS_SQL = _ERRORS_SQL + """,
+ERROR_INCIDENTS_SQL = ERRORS_SQL + """,
 gaps AS (SELECT *, moment - lag(moment) OVER (PARTITION BY service ORDER BY moment) AS gap FROM errors),
 numbered AS (
   SELECT *, sum(CASE WHEN gap > 300000000 THEN 1 ELSE 0 END) OVER (PARTITION BY service ORDER BY moment RANGE UNBOUNDED PRECEDING) AS k FROM gaps)
@@ -159,7 +164,7 @@ def error_cascades_between_services(spark: SparkSession, data_dir: str, reach_se
     return pairs.join(totals, "service").select("service", "other_service", "n_errors", "n_followed", "n_preceded")
 
 
-ERROR_CASCADES_BETWEEN_SERVICES_SQL = _ERRORS_SQL + """,
+ERROR_CASCADES_BETWEEN_SERVICES_SQL = ERRORS_SQL + """,
 named AS (SELECT row_number() OVER () AS id, service, moment FROM errors WHERE service IS NOT NULL),
 pairs AS (
   SELECT a.id, a.service, b.service AS other_service, bool_or(b.moment > a.moment) AS followed, bool_or(b.moment < a.moment) AS preceded
@@ -170,3 +175,43 @@ SELECT service, other_service, any_value(n_errors) AS n_errors, count(*) FILTER
 FROM pairs JOIN (SELECT service, count(*) AS n_errors FROM named GROUP BY service) USING (service)
 WHERE followed OR preceded GROUP BY service, other_service
 """
+
+
+def state_at_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ``ERROR`` record the last record that every other service wrote before it.
+
+    Shows what the rest of a system was doing when something failed.  Each
+    error is put once among the records of every other service, in order of
+    time, and takes the latest one before it; records and errors are never
+    paired.  Of a service's records at one moment the last by shard and line
+    counts.  Services that wrote nothing before an error are left out, as are
+    shards without a service.
+    """
+    records = stored(dated_records(spark, data_dir).filter(F.col("service").isNotNull()), "dated_records")
+    services = log_files(spark, data_dir, ["service"]).filter(F.col("service").isNotNull()).distinct()
+    names = sorted(r.service for r in services.collect())  # names of applications, not data
+    errors = records.filter(F.col("level") == "ERROR").withColumn("of", F.explode(F.lit(names))) \
+        .filter(F.col("of") != F.col("service"))
+    # Errors come before records of the same moment.
+    asked = errors.select("of", (2 * F.col("at")).alias("place"), F.lit(None).alias("record"),
+                          F.struct("file_id", "line_no", "service", "at").alias("error"))
+    record = F.struct("at", "file_id", "line_no", "level")
+    told = records.select(F.col("service").alias("of"), (2 * F.col("at") + 1).alias("place"), record.alias("record"), F.lit(None).alias("error"))
+    last = running_max(told.unionByName(asked), F.col("record"), "last", inclusive=False, shard="of", order="place",
+                       block_rows=2 * MICROS_PER_HOUR)
+    return last.filter(F.col("error").isNotNull() & F.col("last").isNotNull()).select(
+        "error.file_id", "error.line_no", "error.service", F.timestamp_micros("error.at").alias("error_at"),
+        F.col("of").alias("other_service"), F.col("last.file_id").alias("other_file_id"), F.col("last.line_no").alias("other_line_no"),
+        F.timestamp_micros("last.at").alias("other_at"), F.col("last.level").alias("other_level"))
+
+
+STATE_AT_ERROR_SQL = ERRORS_SQL.replace("file_id, host,", "file_id, line_no, host,").replace("WHERE t[3] = 'ERROR'", "WHERE len(t) >= 3") \
+    .replace("f.service, timed.host", "f.service, file_id, line_no, t[3] AS level") + """,
+named AS (SELECT * FROM errors WHERE service IS NOT NULL),
+latest AS (SELECT service, moment, max({'f': file_id, 'n': line_no, 'l': level}) AS last FROM named GROUP BY service, moment),
+asked AS (
+  SELECT e.*, s.service AS other FROM named e JOIN (SELECT DISTINCT service FROM named) s ON s.service <> e.service WHERE level = 'ERROR')
+SELECT a.file_id, a.line_no, a.service, make_timestamp(a.moment) AS error_at, a.other AS other_service, r.last.f AS other_file_id,
+       r.last.n AS other_line_no, make_timestamp(r.moment) AS other_at, r.last.l AS other_level
+FROM asked a ASOF JOIN latest r ON a.other = r.service AND a.moment > r.moment
+"""

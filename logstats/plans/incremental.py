@@ -37,16 +37,19 @@ _BATCH = "batch_id="
 log = logging.getLogger(__name__)
 
 
-def _committed_ids(spark: SparkSession, root: str) -> list[int]:
+def committed_ids(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the finished batches under ``root``, in order."""
     return sorted(int(n[len(_BATCH):]) for n in fs.list_names(spark, root)
                   if n.startswith(_BATCH) and fs.is_complete(spark, f"{root}/{n}"))
 
 
-def _read_committed(spark: SparkSession, root: str, ids: list[int], part: str = "") -> DataFrame:
+def read_committed(spark: SparkSession, root: str, ids: list[int], part: str = "") -> DataFrame:
+    """The rows of the batches ``ids``, or of the table ``part`` (with a leading slash) of each."""
     return spark.read.parquet(*[f"{root}/{_BATCH}{i}{part}" for i in ids])
 
 
-def _commit(spark: SparkSession, root: str, batch_id: int, write) -> None:
+def commit_batch(spark: SparkSession, root: str, batch_id: int, write) -> None:
+    """Let ``write`` fill an attempt folder, then put it in place as the finished batch ``batch_id``."""
     attempt = f"{root}/_attempts/{batch_id}-{uuid.uuid4().hex[:12]}"
     write(attempt)
     fs.publish(spark, attempt, f"{root}/{_BATCH}{batch_id}")
@@ -70,31 +73,31 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, files: DataFrame, wo
     listed = files.select("file_id", "host", "log_date", "arrived_at")
     done_batches = 0
     while max_batches is None or done_batches < max_batches:
-        planned = _committed_ids(spark, plans)
-        written = set(_committed_ids(spark, target))
+        planned = committed_ids(spark, plans)
+        written = set(committed_ids(spark, target))
         pending = [b for b in planned if b not in written]
         if pending:
             batch_id = pending[0]
         else:
-            done = _read_committed(spark, plans, planned).select("file_id") if planned else None
+            done = read_committed(spark, plans, planned).select("file_id") if planned else None
             shards = _next_shards(listed, done, files_per_batch)
             if shards.isEmpty():
                 break
             batch_id = (planned[-1] + 1) if planned else 0
-            _commit(spark, plans, batch_id, lambda path: fs.write_unmarked(shards, path))
+            commit_batch(spark, plans, batch_id, lambda path: fs.write_unmarked(shards, path))
             log.info("planned ingest batch %d under %s", batch_id, plans)
         shard_ids = spark.read.parquet(f"{plans}/{_BATCH}{batch_id}")
         batch_lines = lines.select("file_id", "line_no", "host", "value") \
             .join(shard_ids, on="file_id", how="left_semi")
         batch = without_redeliveries(batch_lines).join(listed.drop("host"), on="file_id", how="inner")
-        _commit(spark, target, batch_id, lambda path: fs.write_unmarked(batch.select(
+        commit_batch(spark, target, batch_id, lambda path: fs.write_unmarked(batch.select(
             "file_id", "line_no", "host", "value", "log_date", "arrived_at"), path))
         done_batches += 1
     schema = "file_id bigint, line_no bigint, host string, value string, log_date date, arrived_at timestamp"
-    written = _committed_ids(spark, target)
+    written = committed_ids(spark, target)
     if not written:
         return spark.createDataFrame([], schema)
-    return _read_committed(spark, target, written).select("file_id", "line_no", "host", "value", "log_date", "arrived_at")
+    return read_committed(spark, target, written).select("file_id", "line_no", "host", "value", "log_date", "arrived_at")
 
 
 def incremental_file_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -118,8 +121,8 @@ def merge_counts(spark: SparkSession, lines: DataFrame, files: DataFrame, work_d
     listed = files.select("file_id", "arrived_at")
     done_batches = 0
     while max_batches is None or done_batches < max_batches:
-        versions = _committed_ids(spark, root)
-        done = _read_committed(spark, root, versions, "/files") if versions else None
+        versions = committed_ids(spark, root)
+        done = read_committed(spark, root, versions, "/files") if versions else None
         shards = _next_shards(listed, done, files_per_batch)
         if shards.isEmpty():
             break
@@ -139,10 +142,10 @@ def merge_counts(spark: SparkSession, lines: DataFrame, files: DataFrame, work_d
         def write(path: str, merged=merged, shards=shards) -> None:
             shards.write.parquet(f"{path}/files")
             merged.write.parquet(f"{path}/counts")
-        _commit(spark, root, batch_id, write)
+        commit_batch(spark, root, batch_id, write)
         log.info("merged counts version %d under %s", batch_id, root)
         done_batches += 1
-    versions = _committed_ids(spark, root)
+    versions = committed_ids(spark, root)
     if not versions:
         return spark.createDataFrame([], "level string, interval_first string, interval_last string, n bigint")
     counts = spark.read.parquet(f"{root}/{_BATCH}{versions[-1]}/counts")

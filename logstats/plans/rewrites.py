@@ -33,7 +33,7 @@ def build_log_records_table(spark: SparkSession, data_dir: str, output_path: str
     lines = log_lines(spark, data_dir).select("file_id", "line_no", "host", _clean_line(F.col("value")).alias("line"), "value")
     lines = lines.withColumn("head", F.when(F.col("line").rlike(RECORD_LAYOUT), F.col("line_no")))
     blocked = stored(distinct_lines_in_blocks(lines), "record_lines")
-    owned = running_max(blocked, F.col("head"), "owner", inclusive=True)
+    owned = stored(running_max(blocked, F.col("head"), "owner", inclusive=True), "owned_lines")
     owned.filter(F.col("owner").isNull()).select("file_id", "line_no", "host", "value").write.parquet(f"{path}/quarantine")
     is_head = F.col("line_no") == F.col("owner")
     records = owned.filter(F.col("owner").isNotNull()).groupBy("file_id", F.col("owner").alias("line_no")).agg(
