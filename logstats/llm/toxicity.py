@@ -3,8 +3,9 @@
 Terms are words and their beginnings, each hashed to a slot.  The machine has
 a weight for each slot and, through a short vector for each, a weight for
 every pair of slots, so that two terms can mean more together than alone.
-Slots that tell toxic texts from others are chosen on the labelled texts; the
-others do not count, so a long text scores like a short one.
+A term counts the more in a text the better it tells toxic texts from others by
+itself.  None is left out for that: terms that say little alone may say much
+beside another.
 """
 
 from __future__ import annotations
@@ -21,11 +22,15 @@ from logstats.llm.arrow_rows import add_columns, pieces
 from logstats.llm.word_hashes import BYTE_VALUES, RangeHashes, Words
 
 SLOTS = 1 << 20
-#: Most labelled texts to learn from, taken by a hash of their ids; most slots that get weights.
-MOST_LABELLED, MOST_CHOSEN = 30_000, 4096
+#: Most labelled texts to learn from, taken by a hash of their ids; fewest of them that a term must stand in.
+MOST_LABELLED, LEAST_TEXTS = 12_000, 3
+#: Chi-square statistic at which a term counts half as much as it can.
+HALF_TOLD = 20
 #: Lengths in bytes of the beginnings of words that count as terms.
 BEGINNINGS = (5, 7)
-FACTORS, ROUNDS, BATCH, RATE, DECAY = 4, 30, 256, 0.02, 1e-4
+FACTORS, ROUNDS, RATE, DECAY = 4, 15, 0.02, 1e-4
+#: Texts in a step of learning at least, and steps in a round at most.
+BATCH, STEPS = 256, 32
 
 _PARTS_WORDS = ~np.isin(np.arange(256), [*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(128, 256)])
 
@@ -44,122 +49,110 @@ def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pairs // SLOTS, pairs % SLOTS
 
 
+def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of the rows of ``values`` from each of ``first`` up to the next."""
+    sums = np.zeros((len(first) - 1, values.shape[1]), np.float32)
+    some = first[1:] > first[:-1]
+    if some.any():
+        sums[some] = np.add.reduceat(values, first[:-1][some], axis=0)
+    return sums
+
+
 @dataclass
 class FactorizationMachine:
-    """Weights of the chosen ``slots``, which are in order; ``factors`` has a vector for each."""
+    """``bias`` and, for each slot, a row of ``values``: its weight, then its vector; zeros where nothing was learnt."""
 
-    slots: np.ndarray
     bias: float
-    weights: np.ndarray
-    factors: np.ndarray
-
-    def columns(self, text: np.ndarray, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of (text, slot) pairs those with a chosen slot, as (text, place among the slots)."""
-        if not len(self.slots):
-            return text[:0], slot[:0]
-        at = np.minimum(np.searchsorted(self.slots, slot), len(self.slots) - 1)
-        known = self.slots[at] == slot
-        return text[known], at[known]
-
-    def raw(self, text: np.ndarray, column: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Log odds of each text, and its summed vectors."""
-        linear = np.bincount(text, self.weights[column], minlength=n)
-        own = self.factors[column]
-        summed = np.column_stack([np.bincount(text, own[:, k], minlength=n) for k in range(own.shape[1])])
-        squares = np.bincount(text, (own ** 2).sum(axis=1), minlength=n)
-        return self.bias + linear + ((summed ** 2).sum(axis=1) - squares) / 2, summed
+    values: np.ndarray
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        return _chance(self.raw(*self.columns(*_slots(texts)), len(texts))[0])
+        text, slot = _slots(texts)
+        return _chance(_odds(self.bias, self.values[slot], np.searchsorted(text, np.arange(len(texts) + 1)))[0])
+
+
+def _odds(bias: float, own: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log odds of each text from the rows ``own`` of its terms, and those rows' sums."""
+    sums = _sums(own, first)
+    squares = _sums((own[:, 1:] ** 2).sum(axis=1, keepdims=True), first)[:, 0]
+    return bias + sums[:, 0] + ((sums[:, 1:] ** 2).sum(axis=1) - squares) / 2, sums
 
 
 def _chance(odds: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+    return 1 / (1 + np.exp(-np.clip(odds.astype(np.float64), -30, 30)))
 
 
-def train(slots: np.ndarray, text: np.ndarray, column: np.ndarray, labels: np.ndarray) -> FactorizationMachine:
-    """Fit by logistic loss with Adam steps over small batches; (text, column) pairs are in order of text."""
-    pick = np.random.Generator(np.random.PCG64(11))
-    share = np.clip(labels.mean(), 1e-3, 1 - 1e-3) if len(labels) else 0.5
-    machine = FactorizationMachine(slots, float(np.log(share / (1 - share))), np.zeros(len(slots)),
-                                   pick.normal(0, 0.05, (len(slots), FACTORS)))
-    if not len(slots):
+def train(slot: np.ndarray, first: np.ndarray, labels: np.ndarray) -> FactorizationMachine:
+    """Fit to texts by logistic loss with Adam steps; text i has the slots from ``first[i]`` up to ``first[i + 1]``."""
+    machine = FactorizationMachine(0.0, np.zeros((SLOTS, FACTORS + 1), np.float32))
+    share = labels.mean() if len(labels) else 0.5
+    machine.bias = float(np.log(max(share, 1e-3) / max(1 - share, 1e-3)))
+    if not 0 < share < 1:
         return machine
-    first = np.searchsorted(text, np.arange(len(labels) + 1))
-    values = np.zeros((len(slots), FACTORS + 1))
-    values[:, 1:] = machine.factors
+    texts = np.bincount(slot, minlength=SLOTS)
+    toxic = np.bincount(slot, np.repeat(labels, np.diff(first)), minlength=SLOTS)
+    known = np.flatnonzero(texts >= LEAST_TEXTS)
+    expected = texts[known] * share
+    told = (toxic[known] - expected) ** 2 / expected / (1 - share)
+    counts = (told / (told + HALF_TOLD)).astype(np.float32)[:, None]
+    # From here on only the known slots, by their places among them.
+    place = np.full(SLOTS, -1, np.int32)
+    place[known] = np.arange(len(known))
+    column = place[slot]
+    first = np.concatenate([[0], np.cumsum(column >= 0)])[first]
+    column = column[column >= 0]
+
+    pick = np.random.Generator(np.random.PCG64(11))
+    values = np.zeros((len(known), FACTORS + 1), np.float32)
+    values[:, 1:] = pick.normal(0, 0.05, (len(known), FACTORS))
     mean, spread, step = np.zeros_like(values), np.zeros_like(values), 0
+    batch = max(BATCH, -(-len(labels) // STEPS))
     for _ in range(ROUNDS):
         order = pick.permutation(len(labels))
-        for rows in (order[i:i + BATCH] for i in range(0, len(order), BATCH)):
+        for rows in (order[i:i + batch] for i in range(0, len(order), batch)):
             step += 1
             size = first[rows + 1] - first[rows]
-            own = np.repeat(np.arange(len(rows)), size)
-            at = column[np.arange(size.sum()) + np.repeat(first[rows] - np.cumsum(size) + size, size)]
-            machine.weights, machine.factors = values[:, 0], values[:, 1:]
-            odds, summed = machine.raw(own, at, len(rows))
-            off = (_chance(odds) - labels[rows]) / len(rows)
-            slope = DECAY * values
-            pull = np.column_stack([off[own], off[own, None] * (summed[own] - machine.factors[at])])
-            for k in range(FACTORS + 1):
-                slope[:, k] += np.bincount(at, pull[:, k], minlength=len(slots))
+            starts = np.concatenate([[0], np.cumsum(size)])
+            at = column[np.arange(starts[-1]) + np.repeat(first[rows] - starts[:-1], size)]
+            own = (values * counts)[at]
+            odds, sums = _odds(machine.bias, own, starts)
+            off = ((_chance(odds) - labels[rows]) / len(rows)).astype(np.float32)
+            pull = np.repeat(sums, size, axis=0) - own
+            pull[:, 0] = 1
+            pull *= np.repeat(off, size)[:, None]
+            slope = np.column_stack([np.bincount(at, pull[:, k], minlength=len(known)) for k in range(FACTORS + 1)])
+            slope = (slope * counts + DECAY * values).astype(np.float32)
             mean += 0.1 * (slope - mean)
             spread += 0.001 * (slope ** 2 - spread)
             values -= RATE * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.999 ** step)) + 1e-8)
-            machine.bias -= RATE * off.sum()
+            machine.bias -= RATE * float(off.sum())
+    machine.values[known] = values * counts
     return machine
 
 
-def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slot: texts with a term there, and toxic ones among them."""
-    for batch in batches:
-        for rows, texts in pieces(batch, "text"):
-            text, slot = _slots(texts)
-            toxic = rows.column(0).to_numpy()[text]
-            found, at = np.unique(slot, return_inverse=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found, pa.int32()), pa.array(np.bincount(at), pa.int64()),
-                 pa.array(np.bincount(at, toxic).astype(np.int64))], names=["slot", "n", "toxic"])
-
-
-def _choose_slots(labelled: DataFrame, texts: int, toxic: int) -> np.ndarray:
-    """The slots whose presence says most about the label, by the chi-square statistic."""
-    counts = labelled.mapInArrow(_count_slots, "slot int, n bigint, toxic bigint").groupBy("slot") \
-        .agg(F.sum("n").cast("double").alias("n"), F.sum("toxic").cast("double").alias("toxic")).filter("n >= 3")
-    expected = F.col("n") * toxic / texts
-    told = (F.col("toxic") - expected) ** 2 / expected * texts / (texts - toxic)
-    best = counts.withColumn("told", told).filter("told > 10").orderBy(F.desc("told"), "slot").limit(MOST_CHOSEN)
-    return np.array(sorted(r.slot for r in best.select("slot").collect()), np.int64)
-
-
 def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED) -> FactorizationMachine:
     """Fit to the texts of ``docs`` (``_id``, ``text``) that ``labels`` (``_id``, ``toxic`` 0 or 1) covers.
 
     Of more than about ``most_labelled`` labels a part is taken by a hash of
-    the ids, so the sample has a fixed bound and is sent to every worker.
+    the ids.  The sample's terms, some hundred numbers for each text, are
+    learnt from on the driver.
     """
     share = most_labelled / max(labels.count(), most_labelled)
     sample = labels.filter(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    labelled = docs.join(F.broadcast(sample), "_id").select("toxic", "text")
-    texts, toxic = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    if not 0 < toxic < texts:
-        return train(np.zeros(0, np.int64), np.zeros(0, int), np.zeros(0, int), np.array([toxic / texts] if texts else []))
-    machine = FactorizationMachine(_choose_slots(labelled, texts, toxic), 0.0, np.zeros(0), np.zeros((0, 0)))
 
-    def columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, own in pieces(batch, "text"):
-                text, column = machine.columns(*_slots(own))
-                bounds = np.searchsorted(text, np.arange(len(own) + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.ListArray.from_arrays(pa.array(bounds), pa.array(column, pa.int32()))],
-                    names=["toxic", "columns"])
-
-    # A few dozen numbers for each text of the sample.
-    rows = sorted(labelled.mapInArrow(columns, "toxic int, columns array<int>").collect())
-    size = [len(r.columns) for r in rows]
-    return train(machine.slots, np.repeat(np.arange(len(rows)), size),
-                 np.array([c for r in rows for c in r.columns], np.int64), np.array([r.toxic for r in rows], float))
+                text, slot = _slots(own)
+                first = pa.array(np.searchsorted(text, np.arange(len(own) + 1)).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([rows.column(0), pa.ListArray.from_arrays(first, pa.array(slot, pa.int32()))],
+                                                 names=["toxic", "slots"])
+
+    labelled = docs.join(F.broadcast(sample), "_id").select("toxic", "text").mapInArrow(terms, "toxic int, slots array<int>")
+    table = labelled.orderBy(F.xxhash64("slots"), "toxic").toArrow()
+    slots = table["slots"].combine_chunks()
+    sizes = slots.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    return train(slots.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(sizes)]),
+                 table["toxic"].to_numpy().astype(np.float32))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
