@@ -28,7 +28,7 @@ MOST_LABELLED, LEAST_TEXTS = 12_000, 3
 HALF_TOLD = 20
 #: Lengths in bytes of the beginnings of words that count as terms.
 BEGINNINGS = (5, 7)
-FACTORS, ROUNDS, RATE, DECAY = 4, 15, 0.02, 1e-4
+FACTORS, ROUNDS, RATE, DECAY = 4, 25, 0.02, 1e-4
 #: Texts in a step of learning at least, and steps in a round at most.
 BATCH, STEPS = 256, 32
 

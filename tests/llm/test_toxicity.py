@@ -34,11 +34,11 @@ def test_learns_pairs_of_words(spark):
 
 def test_learns_an_insult_beside_any_of_many_groups(spark):
     pick = random.Random(9)
-    rows = invented_rows(3000, tuple("".join(pick.choices("bcdfghklm", k=8)) for _ in range(100)))
+    rows = invented_rows(5000, tuple("".join(pick.choices("bcdfghklm", k=8)) for _ in range(100)))
     docs = spark.createDataFrame([r[:2] for r in rows], "doc_id bigint, text string")
-    labels = spark.createDataFrame([(i, y) for i, _, y in rows[:2000]], "doc_id bigint, toxic int")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows[:4000]], "doc_id bigint, toxic int")
     scores = {r.doc_id: r.score for r in score_toxicity(docs, labels).collect()}
-    insulting = [(scores[i], y) for i, text, y in rows[2000:] if "rotten" in text]
+    insulting = [(scores[i], y) for i, text, y in rows[4000:] if "rotten" in text]
     toxic, clean = ([s for s, y in insulting if y == label] for label in (1, 0))
     assert np.mean([(t > c) + (t == c) / 2 for t in toxic for c in clean]) > 0.95  # area under the curve
 
