@@ -43,6 +43,8 @@ _BESIDE_MARKS = set(
     "respond pagination pager toolbar skip".split())
 _ARTICLE_MARKS = set("article main content post entry story body text page wrapper container".split())
 _HEADINGS = {"h1", "h2", "h3"}
+#: Elements nested deeper than this count as parts of the one that holds them, as in browsers.
+DEEPEST = 256
 
 
 class _Element:
@@ -88,6 +90,7 @@ class _Page:
         self.blocks: list[tuple[_Element, str, int]] = []
         self._parts: list[str] = []
         self._linked, self._in_link = 0, 0
+        self._deeper = 0
         self._open = [_Element("", None, False)]
         at = 0
         for found in _TOKEN.finditer(html):
@@ -127,6 +130,9 @@ class _Page:
             if tag in _ENDS:
                 self._close(_ENDS[tag], _HOLDS_ITEMS)
         if tag not in _VOID and not (rest.endswith("/") and tag in _INLINE):
+            if len(self._open) > DEEPEST:
+                self._deeper += 1
+                return
             self._open.append(_Element(tag, self._open[-1], _is_beside(tag, rest)))
             self._in_link += tag == "a"
 
@@ -144,6 +150,9 @@ class _Page:
     def _end(self, tag: str) -> None:
         if tag not in _INLINE:
             self._flush()
+        if self._deeper:
+            self._deeper -= 1
+            return
         for i in range(len(self._open) - 1, 0, -1):
             if self._open[i].tag == tag:
                 self._cut(i)
@@ -163,27 +172,30 @@ def _left_out(block: _Element) -> bool:
 
 def main_text(html: str) -> str:
     """The article of a page: its blocks in page order with one space between them; empty if there is none."""
-    blocks = [b for b in _Page(html).blocks if not _left_out(b[0])]
-    for holder, text, linked in blocks:
-        points = (1 + text.count(",") + min(len(text) / 100, 10)) * (1 - linked / len(text))
+    page = _Page(html).blocks
+    # All blocks of an element fare alike, so elements are judged, not blocks.
+    read: dict[_Element, list[float]] = {e: [0.0, 0, 0] for e in dict.fromkeys(b[0] for b in page) if not _left_out(e)}
+    for holder, text, linked in page:
+        if own := read.get(holder):
+            own[0] += (1 + text.count(",") + min(len(text) / 100, 10)) * (1 - linked / len(text))
+            own[1] += len(text)
+            own[2] += linked
+    for holder, (points, length, linked) in read.items():
         # A paragraph's own element holds nothing else; its points go to those around it.
         first = holder.above if holder.tag in ("p", "li", "pre", "td", "blockquote", *_HEADINGS) and holder.above else holder
         for far, element in enumerate(first.around()):
             element.points += points / (far + 1)
         for element in holder.around():
-            element.length += len(text)
+            element.length += length
             element.linked += linked
-    elements = {id(e): e for b in blocks for e in b[0].around()}
+    elements = dict.fromkeys(e for holder in read for e in holder.around())
     if not elements:
         return ""
-    best = max(elements.values(), key=_Element.score)
+    best = max(elements, key=_Element.score)
     best = next((e for e in best.around() if e.tag in ("article", "main")), best)
-    kept = []
-    for holder, text, _ in blocks:
-        around = list(holder.around())
-        if best in around or any(e.above is best.above and _belongs(e, best) for e in around):
-            kept.append(text)
-    return " ".join(kept)
+    kept = {holder for holder in read
+            if any(e is best or (e.above is best.above and _belongs(e, best)) for e in holder.around())}
+    return " ".join(text for holder, text, _ in page if holder in kept)
 
 
 def _belongs(beside: _Element, best: _Element) -> bool:
@@ -194,7 +206,10 @@ def _belongs(beside: _Element, best: _Element) -> bool:
 
 
 def add_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
-    """Add ``text``, the main text of each page, and ``n_chars``, its characters; a null page has an empty text."""
+    """Add ``text``, the main text of each page, and ``n_chars``, its characters; a null page has an empty text.
+
+    Left out is what stands in a ``header``, one inside the article included.
+    """
 
     def extract(texts: pa.Array) -> list:
         found = [main_text(t) for t in texts.to_pylist()]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from logstats.llm.html_text import add_main_text, main_text
@@ -41,3 +43,13 @@ def test_tables(spark):
     assert got.columns == ["page_id", "html", "text", "n_chars"]
     assert sorted(r.n_chars for r in got.collect()) == [0, len(PAGES[0][1]), len(PAGES[0][1])]
     assert add_main_text(got.limit(0)).count() == 0
+
+
+def test_deeply_nested_pages():
+    article = "<p>" + "A sentence of the article, which goes on. " * 5 + "</p>"
+    for opened in ("<div>", "<b>", "<ul><li>", "<a href=x><div>"):
+        began = time.monotonic()
+        text = main_text("<body><nav>menu</nav>" + (opened + "x ") * 40_000 + article + "</div>" * 10 + "<footer>end</footer>")
+        assert "A sentence of the article" in text or "<a" in opened
+        assert time.monotonic() - began < 20
+    assert main_text("<div>" * 300 + article + "</div>" * 300 + "<footer>end</footer>") == main_text(article)
