@@ -26,6 +26,8 @@ LEAST_WORDS = 50
 MOST_DIVERGENCE = 0.33
 #: Languages with fewer words in all documents give no reference.
 LEAST_REFERENCE_WORDS = 500
+#: Least share of small letters, and of letters without cases, among the characters of prose, spaces apart.
+LEAST_LETTERS = 0.75
 #: A text fails if more than this share of its words stands in three-word windows that it repeats.
 MOST_REPEATED = 0.5
 
@@ -48,15 +50,23 @@ def _sum_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             names=["lang", "bin", "n"])
 
 
+def _is_prose(bins: list[int]) -> bool:
+    counts = dict(zip(CLASSES, bins, strict=False))
+    return counts["lower"] + counts["wide"] >= LEAST_LETTERS * (sum(counts.values()) - counts["space"])
+
+
 def language_references(docs: DataFrame, text: str | Column = "text", lang: str | Column = "lang") -> dict[str, list[int]]:
-    """Summed histograms of all documents of each language: some hundred numbers for each, whatever the input."""
+    """Summed histograms of all documents of each language: some hundred numbers for each, whatever the input.
+
+    A language whose documents don't add up to prose has an empty one.
+    """
     parts = docs.select((F.col(lang) if isinstance(lang, str) else lang).cast("string").alias("lang"),
                         (F.col(text) if isinstance(text, str) else text).cast("string").alias("text")) \
         .mapInArrow(_sum_by_language, "lang string, bin int, n bigint")
     found: dict[str, list[int]] = {}
     for name, _, n in sorted(parts.groupBy("lang", "bin").agg(F.sum("n")).collect()):
         found.setdefault(name, []).append(n)
-    return {name: bins for name, bins in found.items() if sum(bins[len(CLASSES):]) >= LEAST_REFERENCE_WORDS}
+    return {name: bins if _is_prose(bins) else [] for name, bins in found.items() if sum(bins[len(CLASSES):]) >= LEAST_REFERENCE_WORDS}
 
 
 def _distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -71,22 +81,23 @@ def _distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
 
 
 def _judge(references: dict[str, list[int]]):
-    known = {name: np.array(r, float) for name, r in references.items()}
+    known = {name: np.array(r, float) for name, r in references.items() if r}
 
     def compute(texts: pa.Array, langs: pa.Array) -> list:
         x = TextStatistics(texts)
         split = x.classes.shape[1]
         languages = np.array(langs.fill_null("").to_pylist(), object)
         unnamed = np.array(langs.is_null())
-        judged = unnamed | np.array([name in known for name in languages], bool)
+        refused = np.array([name in references and name not in known for name in languages], bool)
+        judged = unnamed | np.array([name in references for name in languages], bool)
         nearest = np.full(len(texts), np.inf)
         for name, r in known.items():
-            at = np.flatnonzero(judged if name in COMMON_WORDS else unnamed | (languages == name))
+            at = np.flatnonzero(judged if name in COMMON_WORDS else unnamed | refused | (languages == name))
             far = _distance(x.classes[at], r[:split])
             if name in COMMON_WORDS:
                 far = (far + _distance(x.common[at], r[split:])) / 2
             nearest[at] = np.minimum(nearest[at], far)
-        nearest[np.isinf(nearest)] = 0
+        nearest[np.isinf(nearest)] = refused[np.isinf(nearest)]
         return [pa.array(c, pa.int64()) for c in (x.n_words, x.word_chars, x.n_symbols, x.n_dup_lines, x.n_repeat_words)] \
             + [pa.array(nearest)]
     return compute
@@ -101,7 +112,7 @@ def judge_documents(docs: DataFrame, text: str | Column = "text", references: di
     ``most_divergence`` of a reference.  ``references`` default to those of
     ``docs`` itself.  Only the plain rules count for a text whose language has
     none, and its divergence is 0; a text without a language is held against
-    all references.  A null text has no words.  Columns of ``docs`` with these
+    all references, and so is one whose language isn't prose.  A null text has no words.  Columns of ``docs`` with these
     names give way.
     """
     references = language_references(docs, text, lang) if references is None else references

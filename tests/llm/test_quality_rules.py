@@ -67,7 +67,10 @@ def test_prose_of_every_language_is_kept(spark):
     rows += [(200, cyrillic(100), "bg"), (201, cyrillic(100), None)]  # too little for a reference; no language
     junk = [(300, cyrillic(100).replace(" ", " *** ### "), "ru"), (301, prose(pick, 100).replace(" ", "*** ### "), "en"),
             (302, cyrillic(100), "en")]
-    rows += junk + [(400 + i, "*** ### " + " ".join(f"{k}*##{i}" for k in range(200)), "none") for i in range(5)]
+    # Junk under labels of its own must not become its own reference.
+    junk += [(400 + i, "*** ### " + " ".join(f"{k}*##{i}" for k in range(200)), "none") for i in range(5)]
+    junk += [(500 + i, prose(pick, 150).upper().replace(" ", "!! "), "loud") for i in range(5)]
+    rows += junk
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     kept = {r.doc_id for r in judge_documents(docs).filter("kept").collect()}
     assert {i for i, _, _ in rows if i < 300} <= kept
