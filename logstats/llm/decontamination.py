@@ -25,8 +25,8 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 LISTS, LONGER = 3, 20
 #: For a near match: words by which the starts may differ, and words of a window that may be missing.
 SHIFT, MISSING = 3, 2
-#: Rows of up to some dozens of bytes that are sent to every worker; larger tables are joined by shuffling.
-MOST_SENT = 2_000_000
+#: Bytes of a table that is sent to every worker at most; larger ones are joined by shuffling.
+MOST_SENT = 64 << 20
 
 
 def _lower(word: Column) -> Column:
@@ -40,8 +40,9 @@ def _words(text: Column) -> Column:
 
 
 def _sent(df: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if its count of rows allows it."""
-    return F.broadcast(df) if df.count() <= MOST_SENT else df
+    """Mark a table for broadcast if its measured size allows it."""
+    size = df.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= MOST_SENT else df
 
 
 def test_windows(tests: DataFrame, text: str, item_id: str, window: int) -> DataFrame:
@@ -75,7 +76,7 @@ def _rare_terms(windows: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def find_passages(docs: DataFrame, tests: DataFrame, text: str = "text", item_id: str = "item_id",
-                  test_text: str = "text", window: int = 10) -> DataFrame:
+                  test_text: str = "text", window: int = 10, near_too: bool = True) -> DataFrame:
     """Mark the passages that documents share with test texts.
 
     Returns ``row`` (the row of ``docs`` whole), ``n_words``, ``spans`` (first
@@ -83,7 +84,8 @@ def find_passages(docs: DataFrame, tests: DataFrame, text: str = "text", item_id
     (words inside any of them), ``items`` (ids of the test texts they come
     from, as strings in order, nulls left out) and ``near_items`` (the same for
     windows of which all but ``MISSING`` words stand close together, exact ones
-    included; only full windows count).  A test text shorter than a
+    included; only full windows count; null unless ``near_too``, which saves
+    the search for them).  A test text shorter than a
     window counts as a whole; null texts have no words.
     """
     keyed = keyed_rows(docs)
@@ -104,7 +106,8 @@ def find_passages(docs: DataFrame, tests: DataFrame, text: str = "text", item_id
         .filter(F.bit_count("ranks") >= F.least("lists", F.lit(2))) \
         .select(*key, "window", ((F.col("stretch") - 1) * (SHIFT + 1)).cast("int").alias("start"), "size", F.lit(True).alias("near"))
     items = windows.groupBy("window").agg(F.collect_set("item").alias("items"), F.first("terms").alias("terms"))
-    both = agreed.select(*key, "window", "start", "size", F.lit(False).alias("near")).unionByName(close)
+    both = agreed.select(*key, "window", "start", "size", F.lit(False).alias("near"))
+    both = both.unionByName(close) if near_too else both
     place = F.struct("start", "size", "window", "items", "near", F.when(F.col("near"), F.col("terms")).alias("terms"))
     places = both.join(_sent(items), "window").groupBy(*key).agg(F.collect_list(place).alias("places"))
     # One-element explode: the words of a document are cut once, not again for each place.
@@ -122,7 +125,7 @@ def find_passages(docs: DataFrame, tests: DataFrame, text: str = "text", item_id
 
     near = F.array_sort(F.array_distinct(F.flatten(F.transform(F.filter("places", most_words), lambda p: p["items"]))))
     found = compared.select("row", F.array_size("w").cast("long").alias("n_words"), F.explode(F.array(same)).alias("found"),
-                            F.coalesce(near, F.array().cast("array<string>")).alias("near_items"))
+                            (F.coalesce(near, F.array()) if near_too else F.lit(None)).cast("array<string>").alias("near_items"))
     spans = F.array_sort(F.transform("found", lambda p: F.struct(p["start"].alias("start"), p["size"].alias("size"))))
     found = found.select("row", "n_words", F.coalesce(spans, F.array().cast("array<struct<start:int,size:int>>")).alias("spans"),
                          F.array_sort(F.array_distinct(F.flatten("found.items"))).alias("items"), "near_items")

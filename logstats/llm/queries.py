@@ -77,12 +77,15 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def documents_with_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words of each document, how many of them stand in passages of the benchmark, and the items they come from."""
+    """Words of each document, how many of them stand in passages of the benchmark, and the items they come from.
+
+    ``near_items`` has the items with passages that stand there with a few words changed or added, exact ones included.
+    """
     found = decontamination.find_passages(read_columns(spark, data_dir, "documents", "doc_id", "text"),
                                           read_columns(spark, data_dir, "benchmark", "item_id", "text"))
     return found.select("row.doc_id", "n_words", "n_hit", F.array_size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
-                        (F.col("n_hit") > 0).alias("contaminated"))
+                        (F.col("n_hit") > 0).alias("contaminated"), "near_items")
 
 
 def main_text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:

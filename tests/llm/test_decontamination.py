@@ -54,6 +54,7 @@ def test_repeated_rows_and_empty_tables(spark):
     assert [(r.n_hit, r["items"]) for r in find_passages(docs, tests).collect()] == [(2, ["1"])] * 2
     assert [r.n_hit for r in find_passages(docs, tests.limit(0)).collect()] == [0, 0]
     assert find_passages(docs.limit(0), tests).count() == 0
+    assert [(r.n_hit, r.near_items) for r in find_passages(docs, tests, near_too=False).collect()] == [(2, None)] * 2
 
 
 def test_changed_and_inserted_words(spark):

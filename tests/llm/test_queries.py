@@ -14,7 +14,7 @@ COLUMNS = {
     "quality_scores": "doc_id held_out score predicted",
     "toxicity_scores": "doc_id held_out score predicted",
     "documents_without_boilerplate": "doc_id n_lines n_removed text",
-    "documents_with_benchmark_passages": "doc_id n_words n_hit n_items items_sha256 contaminated",
+    "documents_with_benchmark_passages": "doc_id n_words n_hit n_items items_sha256 contaminated near_items",
     "main_text_of_pages": "page_id url text n_chars",
     "documents_in_shards": "doc_id size text_crc32 law shard slot grown_shard",
     "secrets_in_documents": "doc_id n_assign n_access n_hex base_sha256 spans",
