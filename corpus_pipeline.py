@@ -32,7 +32,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark in ``data_dir``."""
     tests = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
-    return decontamination.find_passages(docs, tests).filter("n_hit = 0").select("row.*")
+    return decontamination.find_passages(docs, tests, near_too=False).filter("n_hit = 0").select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
