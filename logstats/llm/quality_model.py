@@ -22,6 +22,8 @@ from logstats.llm.text_statistics import TextStatistics
 from logstats.session import stored
 
 COSINES, WIDTH, RIDGE, FOLDS = 256, 0.7, 1e-3, 4
+#: Groups of partitions whose sums are added up first.
+MERGED_FIRST = 64
 #: Steps of the raw score between which calibration does not tell.
 BINS = 2000
 
@@ -108,7 +110,9 @@ def fit(labelled: DataFrame) -> QualityModel:
     """Fit to rows of (``fold``, ``label``, ``statistics``); without both labels every score is their share, or 0.5."""
     layout = "fold int, sums binary"
     parts = labelled.mapInArrow(_sum_equations, layout)
-    merged = parts.repartition(FOLDS, "fold").mapInArrow(_merge_sums, layout).collect()
+    # In two steps, so that no task gets the sums of all partitions.
+    some = parts.repartition("fold", F.spark_partition_id() % MERGED_FIRST).mapInArrow(_merge_sums, layout)
+    merged = some.repartition(FOLDS, "fold").mapInArrow(_merge_sums, layout).collect()
     sums = {r.fold: np.frombuffer(r.sums).reshape(COSINES + 1, COSINES + 2) for r in sorted(merged)}
     total = sum(sums.values(), np.zeros((COSINES + 1, COSINES + 2)))
     rows, good = total[-1, -2], total[-1, -1]

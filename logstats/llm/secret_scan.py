@@ -1,7 +1,7 @@
 """Credentials in texts: by known patterns, and by formats learnt from what the patterns find.
 
 The values that the patterns find are labelled examples of each kind.  One
-automaton per kind, and some for ordinary long tokens, say how likely any token
+automaton per kind, and some for ordinary tokens, say how likely any token
 is under each; a token much likelier as a credential is one.  Tokens outside
 the patterns' spans may be credentials themselves, however many.  So ordinary
 are only those that a model of such tokens explains better than the labelled
@@ -11,16 +11,17 @@ credentials do, which no model can do for tokens of a credential's format.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from math import inf, log
+from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logstats.llm.arrow_rows import add_columns, pieces
 from logstats.llm.automata import UNSEEN, Automaton
-from logstats.session import stored
 
 #: Pattern, group that holds the value, and the value's least length.
 PATTERNS = {
@@ -31,14 +32,17 @@ PATTERNS = {
 #: Kind of what only its format gives away, after the others in lists of spans.
 LEARNT = "format"
 KINDS = [*PATTERNS, LEARNT]
-_CANDIDATE = re.compile(r"(?a)(?<![\w+/=-])[A-Za-z0-9+/_=-]{16,}(?![\w+/=-])")
+#: Characters and least length of what "assign" takes for a value; a dot at either end belongs to the sentence.
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-][A-Za-z0-9+/_.=-]{4,}[A-Za-z0-9+/_=-]")
 
-#: Most examples of each kind to learn from, and fewest to learn anything; they are taken by a hash of the values.
+#: Most examples to learn from, of each kind and each combination of character classes, and fewest to learn anything.
 MOST_EXAMPLES, LEAST_EXAMPLES = 2000, 20
 #: Longer values teach nothing about formats; tokens of any length are scored.
 LONGEST_EXAMPLE = 200
 #: Differences that count between two models of a token, per character in natural logarithms.
 MARGIN = 0.1
+#: How much likelier a whole token must be as a credential, in natural logarithms: a thousand times.
+EVIDENCE = log(1000)
 #: How much less likely than every held-out labelled credential a credential may be; other lengths cost some of it.
 SLACK = 0.5
 
@@ -50,7 +54,7 @@ def known_spans(text: str) -> list[tuple[int, int, str, str]]:
 
 
 def _candidates(text: str, known: list[tuple[int, int, str, str]]) -> Iterator[re.Match]:
-    """Long tokens outside the known spans."""
+    """Tokens outside the known spans that are long enough for a value."""
     spans, i, reached = sorted(known), 0, 0
     for token in _CANDIDATE.finditer(text):
         while i < len(spans) and spans[i][0] < token.end():
@@ -60,25 +64,50 @@ def _candidates(text: str, known: list[tuple[int, int, str, str]]) -> Iterator[r
             yield token
 
 
-def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, texts in pieces(batch, "text"):
-            found = set()
-            for text in texts.to_pylist():
-                known = known_spans(text)
-                found.update((kind, value) for _, _, kind, value in known if len(value) <= LONGEST_EXAMPLE)
-                found.update((LEARNT, m[0]) for m in _candidates(text, known) if len(m[0]) <= LONGEST_EXAMPLE)
-            kinds, values = zip(*sorted(found), strict=True) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(values, pa.string())], names=["kind", "value"])
+def _classes(token: str) -> str:
+    """Which of lower case, upper case, digits and other characters a token has."""
+    return "".join(name for name, c in (("a", "[a-z]"), ("A", "[A-Z]"), ("0", "[0-9]"), (".", "[^a-zA-Z0-9]")) if re.search(c, token))
 
 
-def _by_characters(tokens: list[str]) -> list[list[str]]:
-    """Tokens with the same classes of characters together; rare combinations form one group."""
-    groups: dict[tuple, list[str]] = {}
+def _by_classes(tokens: Iterable[str]) -> dict[str, list[str]]:
+    groups: dict[str, list[str]] = {}
     for t in tokens:
-        groups.setdefault(tuple(bool(re.search(c, t)) for c in ("[a-z]", "[A-Z]", "[0-9]", "[^a-zA-Z0-9]")), []).append(t)
-    rare = [t for g in groups.values() if len(g) < LEAST_EXAMPLES for t in g]
-    return [g for g in [*groups.values(), rare] if len(g) >= LEAST_EXAMPLES]
+        groups.setdefault(_classes(t), []).append(t)
+    return groups
+
+
+def _chosen(values: set[str], most: int) -> list[tuple[str, str]]:
+    """(classes, value): at most ``most`` values of each combination of classes, those with the smallest hashes."""
+    return [(classes, v) for classes, group in _by_classes(values).items()
+            for v in sorted(group, key=lambda v: (crc32(v.encode()), v))[:most]]
+
+
+def _examples(most: int):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[str, set[str]] = {kind: set() for kind in KINDS}
+        for batch in batches:
+            for _, texts in pieces(batch, "text"):
+                for text in texts.to_pylist():
+                    known = known_spans(text)
+                    for _, _, kind, value in known:
+                        if len(value) <= LONGEST_EXAMPLE:
+                            found[kind].add(value)
+                    tokens = (m[0] for m in _candidates(text, known)) if known else _CANDIDATE.findall(text)
+                    found[LEARNT].update(t for t in tokens if len(t) <= LONGEST_EXAMPLE)
+                for kind, values in found.items():
+                    if len(values) > 50 * most:
+                        found[kind] = {v for _, v in _chosen(values, most)}
+        rows = [(kind, *chosen) for kind, values in found.items() for chosen in _chosen(values, most)]
+        columns = zip(*rows, strict=True) if rows else ((), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], names=["kind", "classes", "value"])
+    return find
+
+
+def _ordinary_groups(tokens: list[str]) -> list[list[str]]:
+    """Tokens with the same classes of characters together; rare combinations form one group."""
+    groups = _by_classes(tokens).values()
+    rare = [t for g in groups if len(g) < LEAST_EXAMPLES for t in g]
+    return [g for g in [*groups, rare] if len(g) >= LEAST_EXAMPLES]
 
 
 class Formats:
@@ -89,7 +118,7 @@ class Formats:
         self._kinds = [(Automaton(v), min(map(Automaton(v[::2]).score, v[1::2])) - SLACK) for v in labelled]
         self._ordinary: list[Automaton] = []
         if self.ready:
-            groups = map(self._without_credentials, _by_characters(examples.get(LEARNT, [])))
+            groups = map(self._without_credentials, _ordinary_groups(examples.get(LEARNT, [])))
             self._ordinary = [Automaton(g) for g in groups if g]
 
     def _without_credentials(self, tokens: list[str]) -> list[str]:
@@ -112,26 +141,40 @@ class Formats:
         """How likely a token is as a credential; minus infinity if it is like none."""
         return max((chance for a, least in self._kinds if (chance := a.score(token)) >= least), default=-inf)
 
-    def score(self, token: str) -> float:
-        """How much likelier a token is as a credential than as an ordinary one."""
-        return self._as_credential(token) - max((a.score(token) for a in self._ordinary), default=log(UNSEEN))
+    def is_credential(self, token: str) -> bool:
+        """Whether a token is much likelier as a credential than as an ordinary one, per character and as a whole."""
+        chance = self._as_credential(token)
+        if chance == -inf:
+            return False
+        more = chance - max((a.score(token) for a in self._ordinary), default=log(UNSEEN))
+        return more > MARGIN and more * (len(token) + 1) > EVIDENCE
+
+    #: Most tokens are words that come again and again.
+    _is_credential_again = lru_cache(1 << 18)(is_credential)
 
     def spans(self, text: str) -> list[tuple[int, int, str]]:
         known = known_spans(text)
         spans = [(a, b, kind) for a, b, kind, _ in known]
         if self.ready:
-            spans += [(m.start(), m.end(), LEARNT) for m in _candidates(text, known) if self.score(m[0]) > MARGIN]
+            found = {t for t in set(_CANDIDATE.findall(text))
+                     if (self._is_credential_again if len(t) <= LONGEST_EXAMPLE else self.is_credential)(t)}
+            if found:
+                spans += [(m.start(), m.end(), LEARNT) for m in _candidates(text, known) if m[0] in found]
         return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
 def learn_formats(docs: DataFrame, text: str = "text", most_examples: int = MOST_EXAMPLES) -> Formats:
-    """Learn from the values found in all documents, at most ``most_examples`` different ones of each kind."""
-    found = docs.select(F.col(text).cast("string").alias("text")).mapInArrow(_examples, "kind string, value string")
-    found = stored(found.distinct(), "credential_examples")
-    examples = {}
-    for kind in KINDS:
-        rows = found.filter(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(most_examples).collect()
-        examples[kind] = sorted(r.value for r in rows)
+    """Learn from the values found in all documents.
+
+    Of each kind and combination of character classes, ``most_examples``
+    different values at most are learnt from, chosen by a hash.
+    """
+    found = docs.select(F.col(text).cast("string").alias("text")) \
+        .mapInArrow(_examples(most_examples), "kind string, classes string, value string").distinct()
+    place = F.row_number().over(Window.partitionBy("kind", "classes").orderBy(F.crc32(F.col("value").cast("binary")), "value"))
+    examples: dict[str, list[str]] = {}
+    for row in found.withColumn("place", place).filter(F.col("place") <= most_examples).sort("kind", "value").collect():
+        examples.setdefault(row.kind, []).append(row.value)
     return Formats(examples)
 
 

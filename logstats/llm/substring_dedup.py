@@ -9,8 +9,8 @@ A first pass counts the anchors of each partition in a count-min sketch.  The
 merged sketch never counts an anchor, and so a window, too low.  A second pass
 takes only segments whose windows may repeat by that estimate, and groups them
 exactly: equal segments first, then the single windows of segments that are
-equal only in part.  The sketch has a fixed size; a corpus that fills it only
-sends more segments to the exact step.
+equal only in part.  The sketch grows with the texts up to ``MOST_WIDTH``; a
+corpus that fills it beyond that only sends more segments to the exact step.
 
 Windows are told apart by 128 bits of hashes.
 """
@@ -18,7 +18,8 @@ Windows are told apart by 128 bits of hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +33,13 @@ from logstats.llm.word_hashes import RangeHashes, Words, mix
 from logstats.session import stored
 
 ANCHOR_WORDS = 12
-#: Rows of the sketch, and counters in each; a counter stops at two, so both take two bits a counter.
-SKETCH_ROWS, SKETCH_WIDTH = 2, 1 << 25
+#: Rows of the sketch, and bytes of text for each counter of a row: some five counters for every anchor.
+SKETCH_ROWS, BYTES_A_COUNTER = 2, 16
+#: Bounds of a row's counters.  One bit of each is sent to all executors: 256 MB at most, from 16 GB of text on.
+LEAST_WIDTH, MOST_WIDTH = 1 << 20, 1 << 30
 _BLOCK = 1 << 20
+#: Counters touched that a task gathers before it passes them on.
+_GATHERED = 1 << 22
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -80,52 +85,63 @@ class _Segments:
         return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(hashes.view(np.int64)))
 
 
-def _cells(anchors: np.ndarray) -> Iterator[np.ndarray]:
+def sketch_width(text_bytes: int) -> int:
+    """Counters in each row of the sketch for texts of so many bytes; a power of two."""
+    return min(max(1 << (text_bytes // BYTES_A_COUNTER).bit_length(), LEAST_WIDTH), MOST_WIDTH)
+
+
+def _cells(anchors: np.ndarray, width: int) -> Iterator[np.ndarray]:
     """The counter of each anchor in each row of the sketch."""
     for row in range(SKETCH_ROWS):
-        yield (mix(anchors + np.uint64(row + 1)) % np.uint64(SKETCH_WIDTH)).astype(np.int64) + row * SKETCH_WIDTH
+        yield (mix(anchors + np.uint64(row + 1)) % np.uint64(width)).astype(np.int64) + row * width
 
 
-def _partition_sketch(window: int):
+def _partition_sketch(window: int, width: int):
+    """The counters that a partition's anchors touch, by blocks: twice the place in the block, plus one if touched again."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(SKETCH_ROWS * SKETCH_WIDTH, np.uint8)
+        gathered: list[np.ndarray] = []
         for batch in batches:
             for _, texts in pieces(batch, "text"):
-                for cells in _cells(_Segments(texts, window).anchor):
-                    cell, n = np.unique(cells, return_counts=True)
-                    counters[cell] = np.minimum(counters[cell] + np.minimum(n, 2), 2)
-        for block in range(len(counters) // _BLOCK):
-            part = counters[block * _BLOCK:(block + 1) * _BLOCK]
-            if part.any():
-                yield _block_row(block, np.packbits(part > 0), np.packbits(part > 1))
+                gathered += _cells(_Segments(texts, window).anchor, width)
+                if sum(map(len, gathered)) > _GATHERED:
+                    yield _by_block(gathered)
+                    gathered = []
+        if gathered:
+            yield _by_block(gathered)
     return count
 
 
-def _block_row(block: int, once: np.ndarray, twice: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([once.tobytes()], pa.binary()),
-                                       pa.array([twice.tobytes()], pa.binary())], names=["block", "once", "twice"])
+def _by_block(gathered: list[np.ndarray]) -> pa.RecordBatch:
+    cell, n = np.unique(np.concatenate(gathered), return_counts=True)
+    marks = (cell % _BLOCK * 2 + (n > 1)).astype(np.uint32)
+    block, first = np.unique(cell // _BLOCK, return_index=True)
+    return pa.RecordBatch.from_arrays([pa.array(block, pa.int32()), pa.array([m.tobytes() for m in np.split(marks, first[1:])]
+                                                                             if len(block) else [], pa.binary())],
+                                      names=["block", "marks"])
 
 
 def _merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the counters of equal blocks, one row at a time."""
-    merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    for batch in batches:
-        for row in batch.to_pylist():
-            once, twice = (np.frombuffer(row[k], np.uint8) for k in ("once", "twice"))
-            if row["block"] in merged:
-                old_once, old_twice = merged[row["block"]]
-                once, twice = once | old_once, twice | old_twice | once & old_once
-            merged[row["block"]] = once, twice
-    for block, (once, twice) in merged.items():
-        yield _block_row(block, once, twice)
+    """Add up the counters of equal blocks, which come one after another; yields a bit for each that reached two."""
+    rows = ((block.as_py(), marks.as_py()) for batch in batches for block, marks in zip(*batch.columns, strict=True))
+    for block, parts in groupby(rows, key=itemgetter(0)):
+        counters = np.zeros(_BLOCK, np.uint8)
+        for _, part in parts:
+            marks = np.frombuffer(part, np.uint32)
+            at = marks >> 1
+            counters[at] = np.minimum(counters[at] + 1 + (marks & 1), 2)
+        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([np.packbits(counters > 1).tobytes()], pa.binary())],
+                                         names=["block", "twice"])
 
 
 def _repeated_cells(docs: DataFrame, window: int) -> bytes:
-    """The merged sketch of all partitions: a bit for each counter that reached two (8 MB at any size of input)."""
-    layout = "block int, once binary, twice binary"
-    parts = docs.select("text").mapInArrow(_partition_sketch(window), layout)
-    merged = parts.repartition("block").mapInArrow(_merge_blocks, layout).select("block", "twice")
-    sketch = bytearray(SKETCH_ROWS * SKETCH_WIDTH // 8)
+    """The merged sketch of all partitions: a bit for each counter that reached two.
+
+    The blocks to merge grow in number with the texts, so no task gets the sketches of all partitions.
+    """
+    width = sketch_width(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    parts = docs.select("text").mapInArrow(_partition_sketch(window, width), "block int, marks binary")
+    merged = parts.repartition("block").sortWithinPartitions("block").mapInArrow(_merge_blocks, "block int, twice binary")
+    sketch = bytearray(SKETCH_ROWS * width // 8)
     for block, twice in merged.toLocalIterator():
         sketch[block * _BLOCK // 8:(block + 1) * _BLOCK // 8] = twice
     return bytes(sketch)
@@ -133,7 +149,7 @@ def _repeated_cells(docs: DataFrame, window: int) -> bytes:
 
 def _may_repeat(sketch: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     found = np.ones(len(anchors), bool)
-    for cells in _cells(anchors):
+    for cells in _cells(anchors, len(sketch) * 8 // SKETCH_ROWS):
         found &= sketch[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1 == 1
     return found
 

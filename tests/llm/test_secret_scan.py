@@ -38,7 +38,9 @@ def test_known_and_learnt_credentials(spark):
     for r in got:
         assert [s for s in r.secrets if not s.startswith("format:")] == plain_spans(r.text)
     learnt = {r.doc_id: [s for s in r.secrets if s.startswith("format:")] for r in got}
-    assert {i for i, s in learnt.items() if s} == {105}  # hexadecimal like the known ones, but shorter
+    # Hexadecimal like the known ones, but shorter; and what the patterns pass over after "token=token:".
+    assert {i for i, s in learnt.items() if s} == {100, 105}
+    assert learnt[100] == [f"format:{rows[80][1].index('abcdefgh')}:{len(rows[80][1])}"]
     assert learnt[105] == ["format:0:22"]
 
 
@@ -57,6 +59,27 @@ def test_many_bare_credentials():
         assert not any(formats.spans(t) for t in ordinary)
 
 
+def test_bare_credentials_in_prose(spark):
+    pick = random.Random(4)
+
+    def key(n: int) -> str:
+        return ".".join("".join(pick.choices("QXZJKVWY01234567", k=n)) for _ in range(2))
+
+    words = ["".join(pick.choices(WORD, k=pick.randrange(2, 12))) for _ in range(3000)]
+    rows = []
+    for i in range(400):
+        said = pick.choices(words, k=40)
+        said.insert(pick.randrange(40), f"token={key(6)}" if i % 2 else key(pick.choice([4, 5, 6])))
+        rows.append((i, " ".join(said) + f". On 2024-01-{i % 28 + 1:02} {pick.randrange(10**7)} came."))
+    found = {r.doc_id: (r.text, r.secrets) for r in add_secrets(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    right = wrong = 0
+    for i, (text, spans) in found.items():
+        for a, b in (map(int, s.split(":")[1:]) for s in spans if s.startswith("format:")):
+            whole = i % 2 == 0 and re.fullmatch(r"[QXZJKVWY0-7]+\.[QXZJKVWY0-7]+", text[a:b]) is not None
+            right, wrong = right + whole, wrong + (not whole)
+    assert right >= 180 and wrong <= 4
+
+
 def test_without_examples_the_patterns_stand_alone(spark):
     docs = spark.createDataFrame([(None, "token: abcdef0123"), (None, None)], "doc_id bigint, text string")
     assert sorted(r.secrets for r in add_secrets(docs).collect()) == [[], ["assign:0:17"]]

@@ -6,9 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from logstats.llm.substring_dedup import remove_repeated_passages
+from logstats.llm.substring_dedup import LEAST_WIDTH, MOST_WIDTH, _may_repeat, _repeated_cells, remove_repeated_passages, sketch_width
 
 
 def plain_removal(texts: list[str | None], window: int) -> list[tuple[int, int, str]]:
@@ -54,3 +56,21 @@ def test_equal_rows_without_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, text), (None, text), (None, None)], "doc_id bigint, text string")
     assert sorted(r.n_removed for r in remove_repeated_passages(docs).collect()) == [0, 40, 40]
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_sketch_tells_apart_as_well_in_longer_corpora(spark):
+    assert sketch_width(0) == LEAST_WIDTH and sketch_width(10**15) == MOST_WIDTH
+    anchors = np.random.Generator(np.random.PCG64(3)).integers(0, 2**63, 200_000).astype(np.uint64)
+    passed = []
+    for texts in (200, 1600):  # 5 and 40 MB of words in an order that never comes again
+        words = F.expr("transform(sequence(1, 5000), i -> substr(hex(xxhash64(id, i)), 1, 4))")
+        sketch = _repeated_cells(spark.range(texts).select(F.array_join(words, " ").alias("text")), 35)
+        passed.append(_may_repeat(np.frombuffer(sketch, np.uint8), anchors).mean())
+    assert len(sketch) * 4 > LEAST_WIDTH and max(passed) < 0.01
+
+
+def test_sketch_finds_what_comes_twice_in_any_partitions(spark):
+    texts = [" ".join(f"{i}-{j}" for j in range(35)) for i in range(300)]
+    for copies in (1, 2):
+        docs = spark.createDataFrame([(t,) for t in texts * copies], "text string").repartition(7)
+        assert sum(b.bit_count() for b in _repeated_cells(docs, 35)) // 590 == copies - 1
