@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from logstats.plans import (
+    changes,
     incidents,
     incremental,
     interval_analytics,
@@ -112,6 +113,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "error_incidents": incidents.error_incidents,
     "error_cascades_between_services": incidents.error_cascades_between_services,
     "state_at_error": incidents.state_at_error,
+    "error_rate_change_points": changes.error_rate_change_points,
     "search_log_lines": search.search_log_lines,
     "distinct_messages_in_period": sketches.distinct_messages_in_period,
     "stream_error_incidents": stream_incidents.stream_error_incidents,
