@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logstats.functions.times import idiv
+from logstats.session import stored
 
 DEFAULT_BLOCK_ROWS = 1 << 16
 
@@ -57,3 +58,21 @@ def running_max(lines: DataFrame, value: Column, out: str, inclusive: bool,
         per_block = per_block.withColumn(before, F.max(f"{tag}_bmax").over(earlier))
     joined = with_local.join(per_block.select(shard, blk, before), on=[shard, blk], how="left")
     return joined.withColumn(out, F.greatest(F.col(local), F.col(before))).drop(blk, v, local, before)
+
+
+def beside_heads(lines: DataFrame, head: Column, shard: str = "file_id", order: str = "line_no",
+                 block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Add ``_place``: the block of the nearest head at or before each line; null when there is none.
+
+    ``head`` is true for heads. A head and all lines that follow it share one
+    ``_place``, so a window or grouping over (shard, ``_place``) finds them
+    together. Only the first and last head of each block are looked up, one
+    row for ``block_rows`` lines; the lines themselves are not shuffled for it.
+    """
+    marked = lines.withColumns({"_blk": idiv(F.col(order), F.lit(block_rows)), "_head": F.when(head, F.col(order))})
+    blocks = marked.groupBy(shard, "_blk").agg(F.min("_head").alias("_first"), F.max("_head").alias("_last"))
+    earlier = Window.partitionBy(shard).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = stored(blocks.withColumn("_before", idiv(F.max("_last").over(earlier), F.lit(block_rows))), "block_heads")
+    placed = marked.join(blocks.drop("_last"), on=[shard, "_blk"], how="left")
+    return placed.withColumn("_place", F.when(F.col(order) >= F.col("_first"), F.col("_blk")).otherwise(F.col("_before"))) \
+        .drop("_blk", "_head", "_first", "_before")

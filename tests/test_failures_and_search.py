@@ -9,6 +9,8 @@ import os
 import pytest
 
 from logstats.plans import incidents, rewrites, search, sketches
+from logstats.session import shared_root
+from logstats.sources import fs
 from logstats.streaming import incidents as stream_incidents
 
 DAY = dt.date(2026, 2, 1)
@@ -111,6 +113,20 @@ def test_timeline_of_a_service_reads_in_order(spark, scratch):
     assert "".join(open(f).read() for f in written).splitlines() == in_order
 
 
+def copies_of_text(spark, job, folder, out) -> int:
+    """How many tables between its steps ``job`` fills with the text of the lines."""
+    root = f"{shared_root(spark)}/logstats"
+    before = set(fs.list_names(spark, root))
+    job(spark, folder, out)
+    made = [f"{root}/{name}" for name in fs.list_names(spark, root) if name not in before and f"{root}/{name}" != out]
+    return sum(bool({"value", "line"} & set(spark.read.parquet(path).columns)) for path in made)
+
+
+def test_records_are_built_without_storing_the_text_between_steps(spark, scratch):
+    folder = write_tables(spark, scratch, {1: ["10:00 [main] ERROR app.Db - it broke", "\tat x"]})
+    assert copies_of_text(spark, rewrites.build_log_records_table, folder, f"{scratch}-out") == 0
+
+
 def test_masked_copies(spark, scratch):
     secret = "ce2" * 5
     folder = write_tables(spark, scratch, {1: [f"a {secret} b {secret}!", "plain"]})

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from logstats.operators.ranking import rank_scores, top_k_with_ties
-from logstats.operators.sequence import distinct_lines_in_blocks, running_max
+from logstats.operators.sequence import beside_heads, distinct_lines_in_blocks, running_max
 
 _rows = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.one_of(st.none(), st.integers(0, 6))),
                  min_size=0, max_size=40)
@@ -74,3 +74,13 @@ def test_without_redeliveries_keeps_one_copy(spark):
 def test_ranks_past_the_range_of_an_int(spark):
     hist = spark.createDataFrame([("a", 5, 1), ("a", 4, 3_000_000_000), ("a", 3, 7), ("b", 1, 2)], "g string, s int, n_rows long")
     assert sorted(map(tuple, rank_scores(hist, ["g"], "s", 2).collect())) == [("a", 4, 2), ("a", 5, 1), ("b", 1, 1)]
+
+
+def test_lines_stand_with_the_head_they_follow(spark):
+    # Blocks of two lines: a head's followers may lie blocks behind it, and the first lines follow none.
+    heads = {1: [3, 4, 9], 2: [1]}
+    lines = spark.createDataFrame([(f, n, n in heads[f]) for f in heads for n in range(1, 11)], "file_id long, line_no long, is_head boolean")
+    placed = beside_heads(lines, F.col("is_head"), block_rows=2).collect()
+    nearest = {(r.file_id, r.line_no): max((h for h in heads[r.file_id] if h <= r.line_no), default=None) for r in placed}
+    assert {(r.file_id, r.line_no): r._place for r in placed} == {k: None if h is None else h // 2 for k, h in nearest.items()}
+    assert len(placed) == 20
