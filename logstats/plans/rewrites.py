@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logstats import functions as LF
-from logstats.operators.sequence import beside_heads, distinct_lines_in_blocks, running_max
+from logstats.operators.sequence import beside_heads
 from logstats.plans.shards import MICROS_PER_DAY, without_redeliveries
 from logstats.session import fresh_path, stored
 from logstats.settings import DEFAULT_PATTERN
@@ -98,28 +98,37 @@ def merge_service_timelines(spark: SparkSession, data_dir: str, output_path: str
     """
     path = output_path or fresh_path(spark, "service_timelines")
     time = F.regexp_replace(F.substring_index("value", " ", 1), r"\r\z", "")
-    lines = log_lines(spark, data_dir, ["file_id", "line_no", "value"]).withColumn("ns", LF.times.time_of_day_ns(time))
-    blocked = stored(distinct_lines_in_blocks(lines), "timed_lines")
-    headed = running_max(blocked, F.when(F.col("ns").isNotNull(), F.struct("line_no", "ns")), "head", inclusive=True)
-    first = blocked.groupBy("file_id").agg(F.min("line_no").alias("first_line"))
+    lines = without_redeliveries(log_lines(spark, data_dir, ["file_id", "line_no", "value"]))
+    first = stored(lines.groupBy("file_id").agg(F.min("line_no").alias("first_line")), "first_lines")
+    timed = lines.join(first, "file_id").withColumn("ns", LF.times.time_of_day_ns(time))
+    has_time = F.col("ns").isNotNull()
+    placed = beside_heads(timed, has_time)
+    # A head knows its own place in the order, and so do lines before any head. The others look theirs up
+    # among the heads of their place, for which the heads' text isn't needed.
+    known = placed.filter(has_time | F.col("_place").isNull()).select(
+        "file_id", "line_no", "value", F.coalesce("ns", F.lit(0).cast("long")).alias("at"),
+        F.coalesce(F.when(has_time, F.col("line_no")), "first_line").alias("head_line"))
+    so_far = Window.partitionBy("file_id", "_place").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    followers = placed.filter(F.col("_place").isNotNull()) \
+        .select("file_id", "_place", "line_no", "ns", F.when(~has_time, F.col("value")).alias("value")) \
+        .withColumn("head", F.max(F.when(has_time, F.struct("line_no", "ns"))).over(so_far)).filter(~has_time) \
+        .select("file_id", "line_no", "value", F.col("head.ns").alias("at"), F.col("head.line_no").alias("head_line"))
     files = log_files(spark, data_dir, ["file_id", "log_date", "service"])
     order = ["log_date", "service", "at", "file_id", "head_line", "line_no"]
-    placed = stored(headed.join(first, "file_id").join(files, "file_id", "left").select(
-        "file_id", "line_no", "value", "log_date", "service", F.coalesce("head.ns", F.lit(0).cast("long")).alias("at"),
-        F.coalesce("head.line_no", "first_line").alias("head_line")), "placed_lines")
+    ordered = known.unionByName(followers).join(files, "file_id", "left")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    row = placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order) \
+    row = ordered.repartitionByRange(tasks, *order).sortWithinPartitions(*order) \
         .withColumn("row", F.monotonically_increasing_id()).withColumn("task", F.spark_partition_id())
     row = stored(row, "sorted_lines")
     log = ["log_date", "service"]
     parts = row.groupBy(*log, "task").agg(F.min("row").alias("from_row"), F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy(*log).orderBy("task").rowsBetween(Window.unboundedPreceding, -1)  # a row for each task
     parts = parts.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    parts = parts.select(F.col("log_date").alias("of_date"), F.col("service").alias("of_service"), F.col("task").alias("of_task"),
-                         (F.col("before") - F.col("from_row") + 1).alias("shift"))
+    parts = stored(parts.select(F.col("log_date").alias("of_date"), F.col("service").alias("of_service"), F.col("task").alias("of_task"),
+                                (F.col("before") - F.col("from_row") + 1).alias("shift")), "log_parts")
     same = F.col("log_date").eqNullSafe(F.col("of_date")) & F.col("service").eqNullSafe(F.col("of_service"))
-    numbered = stored(row.join(parts, same & (F.col("task") == F.col("of_task"))).select(
-        *log, (F.col("row") + F.col("shift")).alias("position"), "file_id", "line_no", "value"), "timelines")
+    numbered = row.join(parts, same & (F.col("task") == F.col("of_task"))).select(
+        *log, (F.col("row") + F.col("shift")).alias("position"), "file_id", "line_no", "value")
     numbered.repartitionByRange(tasks, *log, "position").sortWithinPartitions(*log, "position") \
         .select(*log, "value").write.partitionBy(*log).option("lineSep", "\n").text(path)
     return numbered

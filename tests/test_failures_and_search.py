@@ -127,6 +127,11 @@ def test_records_are_built_without_storing_the_text_between_steps(spark, scratch
     assert copies_of_text(spark, rewrites.build_log_records_table, folder, f"{scratch}-out") == 0
 
 
+def test_timelines_store_the_text_once_between_steps(spark, scratch):
+    folder = write_tables(spark, scratch, {1: ["10:00 a", "  more of a", "10:09 d"]})
+    assert copies_of_text(spark, rewrites.merge_service_timelines, folder, f"{scratch}-out") == 1
+
+
 def test_masked_copies(spark, scratch):
     secret = "ce2" * 5
     folder = write_tables(spark, scratch, {1: [f"a {secret} b {secret}!", "plain"]})
