@@ -4,6 +4,7 @@ and the shape of the physical plans."""
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 
 import pytest
@@ -107,6 +108,15 @@ def test_shards_keep_every_line(spark, odd_dir, scratch):
         shard_log_lines(lines, scratch, 500)
 
 
+def test_tiny_shards_are_written_by_all_tasks(spark, small_dir, scratch):
+    sizes = [r.n_lines for r in run_reports.shard_log_lines(spark, small_dir, 40, scratch).collect()]
+    assert max(sizes) <= 40 and sum(sizes) == log_lines(spark, small_dir).count()
+    written = [name for name in os.listdir(scratch) if name.endswith(".txt")]
+    assert len(written) == len(sizes)
+    assert len({name.split("-")[1] for name in written}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert not [name for name in os.listdir(scratch) if name.endswith(".txt.crc")]
+
+
 def test_write_refuses_existing_path(spark, scratch):
     df = spark.createDataFrame([("a,1",)], "line string")
     write_text(df, scratch)
