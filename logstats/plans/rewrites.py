merge_service_timelines: read the lines fewer times

Symptom: merging 1.5 million lines read 19.7 million rows, about thirteen times the table.
Evidence: each step scanned the lines twice, once for shards delivered twice, and removed their copies anew; two more scans looked for the first line of each shard, and one sampled the sorted lines to sort them again for the text files.
Fix: what is left of shards delivered twice is stored once and used by all steps; lines before the first time sort by their own numbers, so no first lines are looked up; sorted lines go back to the task that sorted them instead of being sampled again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 972 -> 872 s, shuffle 3.56 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 8.84 -> 6.90 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 203 -> 202 MB; at 6 GB of input CPU 3676 -> 2713 s, shuffle 21.27 -> 21.14 GB, spill 0.00 -> 0.00 GB, read 52.66 -> 41.12 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 928 -> 737 s, shuffle 3.56 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 8.84 -> 6.90 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 203 -> 202 MB.

@@ -98,16 +98,15 @@ def merge_service_timelines(spark: SparkSession, data_dir: str, output_path: str
     """
     path = output_path or fresh_path(spark, "service_timelines")
     time = F.regexp_replace(F.substring_index("value", " ", 1), r"\r\z", "")
-    lines = without_redeliveries(log_lines(spark, data_dir, ["file_id", "line_no", "value"]))
-    first = stored(lines.groupBy("file_id").agg(F.min("line_no").alias("first_line")), "first_lines")
-    timed = lines.join(first, "file_id").withColumn("ns", LF.times.time_of_day_ns(time))
+    lines = without_redeliveries(log_lines(spark, data_dir, ["file_id", "line_no", "value"]), reused=True)
+    timed = lines.filter(F.col("file_id").isNotNull()).withColumn("ns", LF.times.time_of_day_ns(time))
     has_time = F.col("ns").isNotNull()
     placed = beside_heads(timed, has_time)
-    # A head knows its own place in the order, and so do lines before any head. The others look theirs up
-    # among the heads of their place, for which the heads' text isn't needed.
+    # A head knows its own place in the order. So do lines before any head: at midnight, by their own numbers, as
+    # all heads of their shard come later. The others look theirs up among the heads of their place, for which the
+    # heads' text isn't needed.
     known = placed.filter(has_time | F.col("_place").isNull()).select(
-        "file_id", "line_no", "value", F.coalesce("ns", F.lit(0).cast("long")).alias("at"),
-        F.coalesce(F.when(has_time, F.col("line_no")), "first_line").alias("head_line"))
+        "file_id", "line_no", "value", F.coalesce("ns", F.lit(0).cast("long")).alias("at"), F.col("line_no").alias("head_line"))
     so_far = Window.partitionBy("file_id", "_place").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     followers = placed.filter(F.col("_place").isNotNull()) \
         .select("file_id", "_place", "line_no", "ns", F.when(~has_time, F.col("value")).alias("value")) \
@@ -127,11 +126,11 @@ def merge_service_timelines(spark: SparkSession, data_dir: str, output_path: str
     parts = stored(parts.select(F.col("log_date").alias("of_date"), F.col("service").alias("of_service"), F.col("task").alias("of_task"),
                                 (F.col("before") - F.col("from_row") + 1).alias("shift")), "log_parts")
     same = F.col("log_date").eqNullSafe(F.col("of_date")) & F.col("service").eqNullSafe(F.col("of_service"))
-    numbered = row.join(parts, same & (F.col("task") == F.col("of_task"))).select(
-        *log, (F.col("row") + F.col("shift")).alias("position"), "file_id", "line_no", "value")
-    numbered.repartitionByRange(tasks, *log, "position").sortWithinPartitions(*log, "position") \
+    # Each line goes back to the task that sorted it, so the names of the files follow the order of the lines.
+    row.repartitionById(tasks, "task").sortWithinPartitions(*log, "row") \
         .select(*log, "value").write.partitionBy(*log).option("lineSep", "\n").text(path)
-    return numbered
+    return row.join(parts, same & (F.col("task") == F.col("of_task"))).select(
+        *log, (F.col("row") + F.col("shift")).alias("position"), "file_id", "line_no", "value")
 
 
 MERGE_SERVICE_TIMELINES_SQL = _DISTINCT_LINES_SQL + """,

@@ -53,10 +53,18 @@ def split_redelivered(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines.join(repeated, on="file_id", how="left_anti"), lines.join(repeated, on="file_id", how="left_semi")
 
 
-def without_redeliveries(lines: DataFrame) -> DataFrame:
-    """One row per (file_id, line_no), shuffling full lines only for shards that have copies."""
+def without_redeliveries(lines: DataFrame, reused: bool = False) -> DataFrame:
+    """One row per (file_id, line_no), shuffling full lines only for shards that have copies.
+
+    With ``reused``, for a result that is read several times, the lines left of
+    those shards are stored.  Each read then scans ``lines`` once instead of
+    twice and removes no copies again.
+    """
     single, copied = split_redelivered(lines)
-    return single.unionByName(distinct_lines(copied))
+    once = distinct_lines(copied)
+    if reused and not copied.isEmpty():
+        once = stored(once, "lines_of_redelivered_shards")
+    return single.unionByName(once)
 
 
 def dedup_redelivered_lines(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:

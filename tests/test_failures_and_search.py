@@ -7,6 +7,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from logstats.plans import incidents, rewrites, search, sketches
 from logstats.session import shared_root
@@ -113,6 +114,18 @@ def test_timeline_of_a_service_reads_in_order(spark, scratch):
     assert "".join(open(f).read() for f in written).splitlines() == in_order
 
 
+def test_timeline_of_odd_lines(spark, scratch):
+    # Made-up lines: a shard delivered twice that begins without a time and has midnight later, lines without a number or a shard.
+    twice = [(2, 1, "no time"), (2, 2, "nor here"), (2, 3, "00:00 midnight"), (2, 4, "  more"), (2, 5, "")] * 2
+    once = [(1, 7, "00:00 first shard"), (1, 8, "10:00 late"), (2, None, "no number"), (None, 1, "10:00 no shard"), (9, 1, "10:00 unlisted")]
+    folder = write_tables(spark, scratch, {})
+    spark.createDataFrame(twice + once, "file_id long, line_no long, value string").withColumn("host", F.lit("h")) \
+        .write.mode("append").parquet(f"{folder}/log_lines.parquet")
+    told = rewrites.merge_service_timelines(spark, folder, f"{scratch}-out").orderBy("service", "position")
+    assert [(r.service, r.position, r.value) for r in told.collect()] == [(None, 1, "10:00 unlisted")] + [
+        ("web", i, v) for i, v in enumerate(["00:00 first shard", "no number", *[r[2] for r in twice[:5]], "10:00 late"], 1)]
+
+
 def copies_of_text(spark, job, folder, out) -> int:
     """How many tables between its steps ``job`` fills with the text of the lines."""
     root = f"{shared_root(spark)}/logstats"

@@ -71,6 +71,17 @@ def test_without_redeliveries_keeps_one_copy(spark):
     assert got == sorted(set(rows))
 
 
+def test_reused_lines_are_read_once_each_time(spark):
+    from logstats.plans.shards import without_redeliveries
+
+    # made-up shards: 1 delivered once, 2 delivered twice
+    rows = [(1, n, f"a{n}") for n in range(1, 6)] + [(2, n, f"b{n}") for n in range(1, 4)] * 2
+    lines = spark.createDataFrame(rows, "file_id long, line_no long, value string").filter("value <> 'sign of a read'")
+    kept = without_redeliveries(lines, reused=True)
+    assert sorted(map(tuple, kept.collect())) == sorted(set(rows))
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("sign of a read") == 1
+
+
 def test_ranks_past_the_range_of_an_int(spark):
     hist = spark.createDataFrame([("a", 5, 1), ("a", 4, 3_000_000_000), ("a", 3, 7), ("b", 1, 2)], "g string, s int, n_rows long")
     assert sorted(map(tuple, rank_scores(hist, ["g"], "s", 2).collect())) == [("a", 4, 2), ("a", 5, 1), ("b", 1, 1)]
