@@ -30,7 +30,7 @@ def build_log_records_table(spark: SparkSession, data_dir: str, output_path: str
     checkpoint folder); the write fails if the path exists.
     """
     path = output_path or fresh_path(spark, "log_records")
-    lines = without_redeliveries(log_lines(spark, data_dir))
+    lines = without_redeliveries(log_lines(spark, data_dir), reused=True)
     is_record = _clean_line(F.col("value")).rlike(RECORD_LAYOUT)
     placed = beside_heads(lines, is_record)
     placed.filter(F.col("_place").isNull()).select("file_id", "line_no", "host", "value").write.parquet(f"{path}/quarantine")
@@ -42,12 +42,11 @@ def build_log_records_table(spark: SparkSession, data_dir: str, output_path: str
     records = owned.groupBy("file_id", "_place", F.col("owner").alias("line_no")).agg(
         F.max(F.when(F.col("is_head"), F.struct("host", "line"))).alias("head"),
         F.sort_array(F.collect_list(F.when(~F.col("is_head"), F.struct("line_no", "line")))).alias("rest"))
-    part = {name: F.regexp_extract("head.line", RECORD_LAYOUT, i)
-            for i, name in enumerate(("time", "thread", "level", "logger", "text"), 1)}
+    part = {name: F.regexp_extract("head.line", RECORD_LAYOUT, i) for i, name in enumerate(("thread", "level", "logger", "text"), 2)}
     files = log_files(spark, data_dir, ["file_id", "log_date", "service"])
     midnight = F.unix_date("log_date").cast("long") * MICROS_PER_DAY
-    since = LF.times.idiv(LF.times.time_of_day_ns(part["time"]), F.lit(1000))
-    typed = records.join(files, "file_id", "left").select(
+    since = LF.times.idiv(LF.times.time_of_day_ns(F.col("time")), F.lit(1000))
+    typed = records.withColumn("time", F.substring_index("head.line", " ", 1)).join(files, "file_id", "left").select(
         "file_id", "line_no", "log_date", F.timestamp_micros(midnight + since).alias("ts"), F.col("head.host").alias("host"),
         "service", *[part[c].alias(c) for c in ("thread", "level", "logger", "text")],
         F.col("rest.line").alias("continuation"))

@@ -140,6 +140,22 @@ def test_records_are_built_without_storing_the_text_between_steps(spark, scratch
     assert copies_of_text(spark, rewrites.build_log_records_table, folder, f"{scratch}-out") == 0
 
 
+def test_records_of_odd_lines(spark, scratch):
+    # Made-up lines: a shard delivered twice that begins without a record, records without a number or a shard, and a wrong time.
+    twice = [(2, 1, "lost line"), (2, 2, "10:00 [a b] INFO x.Y - said \r"), (2, 3, "\tat x"), (2, 4, "24:00 [] WARN z - w")] * 2
+    once = [(1, 1, "10:00:01.5 [m]  INFO   x.Y - a - b"), (2, None, "10:00 [t] INFO a - x"), (None, 1, "10:00 [t] INFO a - x"), (9, 1, "?")]
+    folder = write_tables(spark, scratch, {})
+    spark.createDataFrame(twice + once, "file_id long, line_no long, value string").withColumn("host", F.lit("h")) \
+        .write.mode("append").parquet(f"{folder}/log_lines.parquet")
+    # Only what is left of the shard delivered twice is stored between the steps, once for all of them.
+    assert copies_of_text(spark, rewrites.build_log_records_table, folder, f"{scratch}-out") == 1
+    columns = ["file_id", "line_no", "thread", "level", "logger", "text", "continuation", "ts"]
+    assert rows(spark.read.parquet(f"{scratch}-out/records").select(columns)) == [
+        (1, 1, "m", "INFO", "x.Y", "a - b", [], at("10:00:01.500000")), (2, 2, "a b", "INFO", "x.Y", "said", ["\tat x"], at("10:00")),
+        (2, 4, "", "WARN", "z", "w", [], None)]
+    assert rows(spark.read.parquet(f"{scratch}-out/quarantine").select("file_id", "line_no")) == [(2, 1), (2, None), (9, 1), (None, 1)]
+
+
 def test_timelines_store_the_text_once_between_steps(spark, scratch):
     folder = write_tables(spark, scratch, {1: ["10:00 a", "  more of a", "10:09 d"]})
     assert copies_of_text(spark, rewrites.merge_service_timelines, folder, f"{scratch}-out") == 1
