merge_service_timelines: cut the time from each line once

Symptom: scanning the lines took several times longer where their times were read.
Evidence: the pattern that cuts off a carriage return ran again for hours, minutes, seconds and fraction, in each of four scans; alone, reading the times of 1.5 million lines took 2.4 s with it and 1.4 s without.
Fix: the text of the time is a column of its own, from which its parts are read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 972 -> 872 s, shuffle 3.56 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 8.84 -> 6.90 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 203 -> 202 MB; at 6 GB of input CPU 3676 -> 2713 s, shuffle 21.27 -> 21.14 GB, spill 0.00 -> 0.00 GB, read 52.66 -> 41.12 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 928 -> 737 s, shuffle 3.56 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 8.84 -> 6.90 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 203 -> 202 MB.

@@ -98,7 +98,8 @@ def merge_service_timelines(spark: SparkSession, data_dir: str, output_path: str
     path = output_path or fresh_path(spark, "service_timelines")
     time = F.regexp_replace(F.substring_index("value", " ", 1), r"\r\z", "")
     lines = without_redeliveries(log_lines(spark, data_dir, ["file_id", "line_no", "value"]), reused=True)
-    timed = lines.filter(F.col("file_id").isNotNull()).withColumn("ns", LF.times.time_of_day_ns(time))
+    # A column of its own, so that the text is cut once for a line and not for each part of the time.
+    timed = lines.filter(F.col("file_id").isNotNull()).withColumn("time", time).withColumn("ns", LF.times.time_of_day_ns(F.col("time")))
     has_time = F.col("ns").isNotNull()
     placed = beside_heads(timed, has_time)
     # A head knows its own place in the order. So do lines before any head: at midnight, by their own numbers, as
