op7_secret_scans: look at each common word once

Symptom: finding credentials took 694 CPU seconds a GB, nearly all of it in Python.
Evidence: in a profile of 134 MB of text, learning formats took 49 s and scanning 36 s. Common words were sorted out as examples again and again and scored whenever they had been forgotten; the pattern for named values tried every letter of every text.
Fix: words already sorted out or scored are remembered, up to a limit, and dropped from each text at once; the patterns run only on texts that hold one of their names or a long enough token; scoring stops when a word is sure to be no credential.
Effect: at 0.6 GB of input CPU 808 -> 419 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 5499 -> 2936 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 72 -> 35 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 333 -> 242 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -9,7 +9,7 @@ known state itself if there is none.
 from __future__ import annotations
 
 from heapq import heappop, heappush
-from math import log, sqrt
+from math import inf, log, sqrt
 
 #: Chance to tell two equal states apart; smallest chance of a character that a state never saw.
 DOUBT, UNSEEN = 0.01, 1e-3
@@ -97,11 +97,19 @@ class Automaton:
         self.states = [(log(max(s.ends / max(s.seen, 1), UNSEEN)),
                         {c: (log(n / s.seen), number[id(f)]) for c, (n, f) in s.next.items()}) for s in known]
 
-    def score(self, text: str) -> float:
-        """Mean log chance of the characters of ``text`` and of its end there; unseen characters leave the state as it is."""
-        at, total = 0, 0.0
-        unseen = log(UNSEEN)
+    def score(self, text: str, least: float = -inf) -> float:
+        """Mean log chance of the characters of ``text`` and of its end there; unseen characters leave the state as it is.
+
+        Minus infinity as soon as it's sure to be below ``least``: chances only lower the sum.
+        """
+        at, total, unseen = 0, 0.0, log(UNSEEN)
+        lowest = least * (len(text) + 1) - 1e-6  # rounding must not count
         for c in text:
-            chance, at = self.states[at][1].get(c, (unseen, at))
-            total += chance
+            if step := self.states[at][1].get(c):
+                total += step[0]
+                at = step[1]
+            else:
+                total += unseen
+            if total < lowest:
+                return -inf
         return (total + self.states[at][0]) / (len(text) + 1)

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from math import inf, log
 from zlib import crc32
 
@@ -29,6 +28,8 @@ PATTERNS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),  # a shorter run can't hold a match
 }
+#: In lower case, what a text with a match of "assign" has in it. Looking for these words takes far less time than the pattern.
+NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 #: Kind of what only its format gives away, after the others in lists of spans.
 LEARNT = "format"
 KINDS = [*PATTERNS, LEARNT]
@@ -39,6 +40,8 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-][A-Za-z0-9+/_.=-]{4,}[A-Za-z0-9+/_=-]"
 MOST_EXAMPLES, LEAST_EXAMPLES = 2000, 20
 #: Longer values teach nothing about formats; tokens of any length are scored.
 LONGEST_EXAMPLE = 200
+#: Most tokens are words that come again and again; so many are remembered at most and not looked at again.
+MOST_REMEMBERED = 1 << 18
 #: Differences that count between two models of a token, per character in natural logarithms.
 MARGIN = 0.1
 #: How much likelier a whole token must be as a credential, in natural logarithms: a thousand times.
@@ -47,9 +50,15 @@ EVIDENCE = log(1000)
 SLACK = 0.5
 
 
-def known_spans(text: str) -> list[tuple[int, int, str, str]]:
-    """(start, end, kind, value) of what the patterns find, leftmost first for each kind."""
-    return [(m.start(), m.end(), kind, m[group]) for kind, (pattern, group, least) in PATTERNS.items()
+def known_spans(text: str, longest: float = inf) -> list[tuple[int, int, str, str]]:
+    """(start, end, kind, value) of what the patterns find, leftmost first for each kind.
+
+    ``longest`` is the length of the longest candidate, if known: shorter ones hold no value of a longer kind.
+    """
+    lower = text.lower()
+    possible = {kind: any(name in lower for name in NAMES) if kind == "assign" else longest >= least
+                for kind, (_, _, least) in PATTERNS.items()}
+    return [(m.start(), m.end(), kind, m[group]) for kind, (pattern, group, least) in PATTERNS.items() if possible[kind]
             for m in pattern.finditer(text) if len(m[group]) >= least]
 
 
@@ -64,9 +73,12 @@ def _candidates(text: str, known: list[tuple[int, int, str, str]]) -> Iterator[r
             yield token
 
 
+_CLASSES = [(name, re.compile(c)) for name, c in (("a", "[a-z]"), ("A", "[A-Z]"), ("0", "[0-9]"), (".", "[^a-zA-Z0-9]"))]
+
+
 def _classes(token: str) -> str:
     """Which of lower case, upper case, digits and other characters a token has."""
-    return "".join(name for name, c in (("a", "[a-z]"), ("A", "[A-Z]"), ("0", "[0-9]"), (".", "[^a-zA-Z0-9]")) if re.search(c, token))
+    return "".join([name for name, c in _CLASSES if c.search(token)])
 
 
 def _by_classes(tokens: Iterable[str]) -> dict[str, list[str]]:
@@ -82,21 +94,46 @@ def _chosen(values: set[str], most: int) -> list[tuple[str, str]]:
             for v in sorted(group, key=lambda v: (crc32(v.encode()), v))[:most]]
 
 
+class _Remembered:
+    """Tokens that need no further look; those that came up longest ago are forgotten first."""
+
+    def __init__(self):
+        self._recent: set[str] = set()
+        self._older: set[str] = set()
+
+    def new_among(self, tokens: Iterable[str]) -> set[str]:
+        new = set(tokens) - self._recent
+        again = new & self._older
+        self.add(again)
+        return new - again
+
+    def add(self, tokens: set[str]) -> None:
+        if len(self._recent) + len(tokens) > MOST_REMEMBERED // 2:
+            self._recent, self._older = set(), self._recent
+        if len(tokens) <= MOST_REMEMBERED // 2:
+            self._recent.update(t for t in tokens if len(t) <= LONGEST_EXAMPLE)
+
+
 def _examples(most: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, set[str]] = {kind: set() for kind in KINDS}
+        passed_over = _Remembered()  # tokens with larger hashes than enough others
         for batch in batches:
             for _, texts in pieces(batch, "text"):
                 for text in texts.to_pylist():
-                    known = known_spans(text)
+                    tokens = _CANDIDATE.findall(text)
+                    known = known_spans(text, max(map(len, tokens), default=0))
                     for _, _, kind, value in known:
                         if len(value) <= LONGEST_EXAMPLE:
                             found[kind].add(value)
-                    tokens = (m[0] for m in _candidates(text, known)) if known else _CANDIDATE.findall(text)
-                    found[LEARNT].update(t for t in tokens if len(t) <= LONGEST_EXAMPLE)
+                    if known:
+                        tokens = [m[0] for m in _candidates(text, known)]
+                    found[LEARNT].update(t for t in passed_over.new_among(tokens) if len(t) <= LONGEST_EXAMPLE)
                 for kind, values in found.items():
-                    if len(values) > 50 * most:
+                    if len(values) > 20 * most:
                         found[kind] = {v for _, v in _chosen(values, most)}
+                        if kind == LEARNT:
+                            passed_over.add(values - found[kind])
         rows = [(kind, *chosen) for kind, values in found.items() for chosen in _chosen(values, most)]
         columns = zip(*rows, strict=True) if rows else ((), (), ())
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], names=["kind", "classes", "value"])
@@ -117,6 +154,7 @@ class Formats:
         labelled = [v for k, v in sorted(examples.items()) if k != LEARNT and len(v) >= LEAST_EXAMPLES]
         self._kinds = [(Automaton(v), min(map(Automaton(v[::2]).score, v[1::2])) - SLACK) for v in labelled]
         self._ordinary: list[Automaton] = []
+        self._passed_over = _Remembered()  # tokens that are no credentials
         if self.ready:
             groups = map(self._without_credentials, _ordinary_groups(examples.get(LEARNT, [])))
             self._ordinary = [Automaton(g) for g in groups if g]
@@ -139,7 +177,7 @@ class Formats:
 
     def _as_credential(self, token: str) -> float:
         """How likely a token is as a credential; minus infinity if it is like none."""
-        return max((chance for a, least in self._kinds if (chance := a.score(token)) >= least), default=-inf)
+        return max((chance for a, least in self._kinds if (chance := a.score(token, least)) >= least), default=-inf)
 
     def is_credential(self, token: str) -> bool:
         """Whether a token is much likelier as a credential than as an ordinary one, per character and as a whole."""
@@ -149,17 +187,18 @@ class Formats:
         more = chance - max((a.score(token) for a in self._ordinary), default=log(UNSEEN))
         return more > MARGIN and more * (len(token) + 1) > EVIDENCE
 
-    #: Most tokens are words that come again and again.
-    _is_credential_again = lru_cache(1 << 18)(is_credential)
+    def _credentials(self, tokens: Iterable[str]) -> set[str]:
+        new = self._passed_over.new_among(tokens)
+        found = {t for t in new if self.is_credential(t)}
+        self._passed_over.add(new - found)
+        return found
 
     def spans(self, text: str) -> list[tuple[int, int, str]]:
-        known = known_spans(text)
+        tokens = _CANDIDATE.findall(text) if self.ready else []
+        known = known_spans(text, max(map(len, tokens), default=0) if self.ready else inf)
         spans = [(a, b, kind) for a, b, kind, _ in known]
-        if self.ready:
-            found = {t for t in set(_CANDIDATE.findall(text))
-                     if (self._is_credential_again if len(t) <= LONGEST_EXAMPLE else self.is_credential)(t)}
-            if found:
-                spans += [(m.start(), m.end(), LEARNT) for m in _candidates(text, known) if m[0] in found]
+        if found := self._credentials(tokens):
+            spans += [(m.start(), m.end(), LEARNT) for m in _candidates(text, known) if m[0] in found]
         return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

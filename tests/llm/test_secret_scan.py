@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import random
 import re
-from math import exp
+from math import exp, inf
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from logstats.llm import secret_scan
 from logstats.llm.automata import UNSEEN, Automaton
 from logstats.llm.secret_scan import KINDS, Formats, add_secrets
 
 HEX, WORD = "0123456789abcdef", "etaoinshrdlu"
+READY = Formats({"hex": [f"{i * 7919:032x}" for i in range(1, 60)]})
 
 
 def plain_spans(text: str | None) -> list[str]:
@@ -44,6 +46,26 @@ def test_known_and_learnt_credentials(spark):
     assert learnt[105] == ["format:0:22"]
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(["PassWord", "passwd", "api_KEY", "aPikey", "toKen", "secreT", '"', "'", " ", ":", "=", "AKIA", "ABCDEFGH2345",
+                                 "0123456789ab", "cdef", ".", "/x", "\u0130", "\u212a", "\n"]), max_size=14))
+def test_patterns_in_made_up_texts(parts):
+    text = "".join(parts)
+    for formats in (Formats({}), READY):
+        assert [f"{k}:{a}:{b}" for a, b, k in formats.spans(text) if k != "format"] == plain_spans(text)
+
+
+def test_tokens_are_remembered_up_to_a_limit(monkeypatch):
+    monkeypatch.setattr(secret_scan, "MOST_REMEMBERED", 8)
+    seen = secret_scan._Remembered()
+    for pair in ("ab", "cd", "ef"):
+        assert seen.new_among(["a", *pair]) == {"a", *pair} - ({"a"} if pair != "ab" else set())
+        seen.add({"a", *pair})
+    assert seen.new_among("abcdefg") >= {"g"} and "a" not in seen.new_among("a")
+    seen.add(set("0123456789"))  # too many at once
+    assert seen.new_among("0123456789") == set("0123456789")
+
+
 def test_many_bare_credentials():
     pick = random.Random(9)
 
@@ -86,6 +108,15 @@ def test_without_examples_the_patterns_stand_alone(spark):
     assert add_secrets(docs.limit(0)).count() == 0
 
 
+def test_scores_end_below_the_least():
+    learnt = Automaton(["ab" * n for n in range(1, 40)])
+    for text in ("", "abab", "abba", "xyz" * 5):
+        score = learnt.score(text)
+        assert learnt.score(text, score) == score == learnt.score(text, score - 1)
+        assert learnt.score(text, score + 0.5) in (score, -inf)
+    assert learnt.score("xyz" * 5, -1) == -inf
+
+
 def test_automaton_learns_a_loop():
     pick = random.Random(2)
     examples = ["id-" + "".join(pick.choices("01", k=pick.randrange(1, 12))) for _ in range(3000)]
